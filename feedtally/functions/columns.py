@@ -120,7 +120,7 @@ def normalized_day(c: Column | str) -> Column:
     m = F.lpad(F.regexp_extract(c, LOOSE_DAY, 2), 2, "0")
     d = F.lpad(F.regexp_extract(c, LOOSE_DAY, 3), 2, "0")
     return F.when(c.rlike(LOOSE_DAY),
-                  F.try_to_date(F.concat_ws("-", y, m, d), F.lit("yyyy-MM-dd")))
+                  F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
 def day_of_epoch_millis(ms: Column | str) -> Column:
