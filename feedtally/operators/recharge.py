@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from feedtally.functions import columns as C
 from feedtally.operators.lookups import CheckedLookup, UNKNOWN_PROVINCE, with_province
 from feedtally.operators.records import decode_json, distinct_records, first_reason
-from feedtally.schemas import RECHARGE_EXTRA_FIELDS, RECHARGE_FIELDS, RECORD_KEY
+from feedtally.schemas import RECHARGE_FIELDS, RECORD_KEY
 
 #: The serviceName of a recharge notification (case-sensitive).
 RECHARGE_SERVICE = "reChargeNotifyReq"
@@ -86,14 +86,22 @@ def fact_rows(feed: DataFrame, dictionary: CheckedLookup, extra: list[str] | Non
     reports that need them. Facts are filtered before deduplication, so only
     narrow fact rows are shuffled.
     """
+    checked = classify(decode(feed, extra_fields))
+    return facts_from_checked(checked, dictionary, extra)
+
+
+def facts_from_checked(checked: DataFrame, dictionary: CheckedLookup,
+                       extra: list[str] | None = None, dedup: bool = True) -> DataFrame:
+    """Facts from classified rows (see ``classify``); ``dedup`` drops repeated records."""
     extra = list(extra or [])
-    checked = classify(decode(feed, extra_fields)).where(F.col("outcome") == "fact")
-    facts = with_outcome(checked).select(
+    usable = checked.where(F.col("outcome") == "fact")
+    facts = with_outcome(usable).select(
         *RECORD_KEY,
         C.time_key("requestId", 8).alias("day"),
         C.time_key("requestId", 10).alias("hour"),
         "provinceCode", "amount", "success", *[c for c in extra if c != "provinceCode"])
-    facts = distinct_records(facts)
+    if dedup:
+        facts = distinct_records(facts)
     facts = with_province(facts, dictionary, "provinceCode", "province", UNKNOWN_PROVINCE)
     keep = ["day", "hour", "province", "amount", "success"] + extra
     return facts.select(*RECORD_KEY, *keep)
