@@ -106,14 +106,20 @@ class SnapshotTable:
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
         prev_version = self._latest(spark, below=batch_id)
-        merged = updates
-        if prev_version is not None:
-            prev = spark.read.parquet(f"{self.path}/version={prev_version}")
-            merged = prev.join(updates.select(*self.keys), self.keys, "left_anti") \
-                .unionByName(updates)
-        (merged.withColumn("version", F.lit(batch_id).cast("long"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("version").parquet(self.path))
+        # The batch is read twice below; cache it so its plan (which may hold
+        # stateful streaming steps) runs once.
+        updates = updates.persist()
+        try:
+            merged = updates
+            if prev_version is not None:
+                prev = spark.read.parquet(f"{self.path}/version={prev_version}")
+                merged = prev.join(updates.select(*self.keys), self.keys, "left_anti") \
+                    .unionByName(updates)
+            (merged.withColumn("version", F.lit(batch_id).cast("long"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("version").parquet(self.path))
+        finally:
+            updates.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame | None:
         latest = self._latest(spark)
