@@ -16,8 +16,10 @@ DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 INTEGER_TEXT = r"^-?[0-9]+$"
 #: Digits only, the form of the numeric fields of the IP range file.
 DIGITS_TEXT = r"^[0-9]+$"
-#: A dotted IPv4 address: four groups of decimal digits.
-DOTTED_QUAD = r"^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$"
+#: One group of decimal digits worth 0 to 255 (leading zeros allowed).
+_OCTET = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
+#: A dotted IPv4 address whose four numbers are each 0 to 255.
+IPV4_TEXT = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
 #: A leading year-month-day with one- or two-digit month and day, followed by
 #: the end of the text or a blank.
 LOOSE_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( |$)"
@@ -69,25 +71,15 @@ def percent_half_up(part: Column | str, whole: Column | str) -> Column:
     return (tenths.cast("decimal(20,0)") / 10).cast("decimal(4,1)")
 
 
-def ip_parts(c: Column | str) -> list[Column]:
-    """The four numbers of a dotted quad as longs (NULL when not a dotted quad)."""
-    c = col_of(c)
-    return [F.regexp_extract(c, DOTTED_QUAD, i).try_cast("bigint") for i in range(1, 5)]
-
-
 def is_ipv4(c: Column | str) -> Column:
-    """Four dot-separated decimal numbers, each 0 to 255."""
-    c = col_of(c)
-    parts = ip_parts(c)
-    ok = c.rlike(DOTTED_QUAD)
-    for p in parts:
-        ok = ok & p.isNotNull() & (p <= 255)
-    return F.coalesce(ok, F.lit(False))
+    """Four dot-separated decimal numbers, each 0 to 255 (one anchored regex)."""
+    return F.coalesce(col_of(c).rlike(IPV4_TEXT), F.lit(False))
 
 
 def ip_number(c: Column | str) -> Column:
-    """a*16777216 + b*65536 + c*256 + d for a dotted quad a.b.c.d."""
-    a, b, cc, d = ip_parts(c)
+    """a*16777216 + b*65536 + c*256 + d for a checked dotted quad a.b.c.d."""
+    parts = F.split(col_of(c), r"\.", 4)
+    a, b, cc, d = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     return F.shiftleft(a, 24) + F.shiftleft(b, 16) + F.shiftleft(cc, 8) + d
 
 
@@ -138,7 +130,7 @@ def tokens_of(c: Column | str) -> Column:
     empty token and a line of spaces none.
     """
     c = col_of(c)
-    trimmed = F.regexp_replace(c, " +$", "")
+    trimmed = F.rtrim(c)
     return F.when((trimmed == "") & (c != ""), F.array().cast("array<string>")) \
         .otherwise(F.split(trimmed, " ", -1))
 

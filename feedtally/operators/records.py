@@ -28,9 +28,16 @@ JSON_OPTIONS = {
 }
 
 
-def distinct_records(df: DataFrame, key: list[str] | None = None) -> DataFrame:
-    """One row per record key. Map-side partial aggregation drops copies early."""
-    return df.dropDuplicates(key or RECORD_KEY)
+def distinct_records(df: DataFrame) -> DataFrame:
+    """One row per record.
+
+    Copies of a record are identical rows, and every column here is derived
+    from the record alone, so a plain ``distinct`` over the (narrow) columns
+    is the same as keeping one row per record key. It plans as a hash
+    aggregation with map-side partial deduplication; keeping "any row per
+    key" instead would need a sort-based aggregate over string buffers.
+    """
+    return df.distinct()
 
 
 def json_fields(value: Column, fields: list[str]) -> tuple[Column, Column]:

@@ -24,9 +24,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-#: Bucket shifts for 63-bit keys (IP numbers, offsets): the top level orders at
+#: Bucket shifts for 63-bit keys (IP numbers, offsets): level 0 windows run per
+#: 2**24-wide block, level 1 per 2**48-wide block, and the top level orders at
 #: most 2**15 summaries per group.
-WIDE_SHIFTS = (16, 32, 48)
+WIDE_SHIFTS = (24, 48)
 #: Bucket shifts for epoch seconds: about 68 minutes, 12 days and 8.5 years.
 SECOND_SHIFTS = (12, 20, 28)
 
