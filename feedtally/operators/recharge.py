@@ -175,6 +175,16 @@ def recharge_hourly(facts: DataFrame) -> DataFrame:
     return _measures(facts, "hour").select("hour", "orders", "amount")
 
 
+def recharge_channel_success(facts_with_channel: DataFrame) -> DataFrame:
+    """Attempts, successes, fee total and success percentage per payment channel.
+
+    ``channelCode`` is taken as sent; a missing code is its own (NULL) row.
+    """
+    m = _measures(facts_with_channel, "channelCode")
+    return m.select("channelCode", "orders", "successes", "amount",
+                    C.percent_half_up("successes", "orders").alias("success_pct"))
+
+
 def recharge_daily_province(facts: DataFrame) -> DataFrame:
     m = _measures(facts, "day", "province")
     return m.select("day", "province", "orders", "successes", "amount",

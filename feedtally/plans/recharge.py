@@ -78,6 +78,12 @@ def recharge_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.recharge_hourly(facts(spark, tables_dir))
 
 
+def recharge_channel_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Success rate per payment channel, to spot failing channels."""
+    rows = facts(spark, tables_dir, ["channelCode"], extra_fields=["channelCode"])
+    return R.recharge_channel_success(rows)
+
+
 def recharge_daily_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.recharge_daily_province(facts(spark, tables_dir))
 

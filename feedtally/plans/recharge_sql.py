@@ -20,7 +20,8 @@ WITH feed AS (
     CASE WHEN ok THEN json_extract_string(value, '$.chargefee') END AS chargefee,
     CASE WHEN ok THEN json_extract_string(value, '$.provinceCode') END AS provinceCode,
     CASE WHEN ok THEN json_extract_string(value, '$.requestId') END AS requestId,
-    CASE WHEN ok THEN json_extract_string(value, '$.receiveNotifyTime') END AS receiveNotifyTime
+    CASE WHEN ok THEN json_extract_string(value, '$.receiveNotifyTime') END AS receiveNotifyTime,
+    CASE WHEN ok THEN json_extract_string(value, '$.channelCode') END AS channelCode
   FROM dec
 ), cls AS (
   SELECT *, CASE
@@ -38,7 +39,7 @@ WITH feed AS (
   SELECT DISTINCT code, province FROM province_codes
 ), facts AS (
   SELECT c.topic, c.part_no, c.record_offset, c.record_ts, c.requestId, c.receiveNotifyTime,
-         c.provinceCode,
+         c.provinceCode, c.channelCode,
          substr(c.requestId, 1, 8) AS day, substr(c.requestId, 1, 10) AS hour,
          coalesce(d.province, '无') AS province,
          CASE WHEN c.bussinessRst = '0000' THEN CAST(trim(c.chargefee) AS DECIMAL(18,2))
@@ -190,3 +191,10 @@ SELECT make_timestamp(s * 300000 * 1000) AS window_start,
        CAST(sum(amount) AS DECIMAL(38,2)) AS amount
 FROM w GROUP BY s
 """
+
+RECHARGE_CHANNEL_SUCCESS_SQL = RECHARGE_FACTS_CTE + """
+SELECT channelCode, count(*) AS orders, CAST(sum(success) AS BIGINT) AS successes,
+       CAST(sum(amount) AS DECIMAL(38,2)) AS amount,
+       CAST(((2000 * sum(success) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(4,1)) AS success_pct
+FROM f GROUP BY channelCode
+"""
