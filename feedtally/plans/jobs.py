@@ -39,7 +39,8 @@ def recharge_hourly_per_batch(spark: SparkSession, tables_dir: str) -> DataFrame
     job = _run(J.recharge_per_batch_job(read_table_stream(spark, tables_dir, "recharge_feed"),
                                         load_dictionary(spark, tables_dir),
                                         work_dir(spark, "recharge-hourly-per-batch"),
-                                        R.recharge_hourly, J.AVAILABLE_NOW))
+                                        R.recharge_hourly, J.AVAILABLE_NOW,
+                                        schema=J.HOURLY_SCHEMA))
     return job.stores["report"].read(spark).select("batch_id", "hour", "orders", "amount")
 
 
@@ -48,7 +49,8 @@ def recharge_failures_per_batch(spark: SparkSession, tables_dir: str) -> DataFra
     job = _run(J.recharge_per_batch_job(read_table_stream(spark, tables_dir, "recharge_feed"),
                                         load_dictionary(spark, tables_dir),
                                         work_dir(spark, "recharge-failures-per-batch"),
-                                        R.recharge_failures, J.AVAILABLE_NOW))
+                                        R.recharge_failures, J.AVAILABLE_NOW,
+                                        schema=J.FAILURES_SCHEMA))
     return job.stores["report"].read(spark).select("batch_id", "hour", "province", "failures")
 
 
@@ -121,7 +123,7 @@ def feed_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
              for name in ("recharge_feed", "topup_feed", "order_feed")]
     stream = feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
     job = _run(J.feed_archive_job(stream, work_dir(spark, "feed-archive"), J.AVAILABLE_NOW))
-    archived = spark.read.parquet(job.stores["archive"])
+    archived = spark.read.schema(J.ARCHIVE_SCHEMA).parquet(job.stores["archive"])
     return archived.select("topic", "part_no", "record_offset", "record_ts", "day", "value")
 
 

@@ -47,6 +47,14 @@ DEDUP_HORIZON = "1 hour"
 #: Trigger value that processes everything available, then stops (backfills, tests).
 AVAILABLE_NOW = "available-now"
 
+#: Columns of the quarantine tables and of the hourly report.
+REJECTS_SCHEMA = "topic string, part_no int, record_offset bigint, reason string, value string"
+HOURLY_SCHEMA = "hour string, orders bigint, amount decimal(38,2)"
+FAILURES_SCHEMA = "hour string, province string, failures bigint"
+#: Columns of the feed archive (partition columns last).
+ARCHIVE_SCHEMA = ("part_no int, record_offset bigint, record_ts timestamp, value string, "
+                  "topic string, day date")
+
 #: Counter names of the recharge control counters: orders, fee total, successes.
 ORDERS_FIELD = "订单数"
 AMOUNT_FIELD = "充值金额"
@@ -98,7 +106,7 @@ def start(writer, checkpoint: str, trigger: str | None, name: str | None = None)
 def _quarantine(stream: DataFrame, classify: Callable[[DataFrame], DataFrame], reasons: list[str],
                 out_dir: str, trigger: str | None) -> tuple[StreamingQuery, BatchTable]:
     """A stateless query storing rejected records with their reason, per batch."""
-    table = BatchTable(f"{out_dir}/rejects")
+    table = BatchTable(f"{out_dir}/rejects", REJECTS_SCHEMA)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rejected = classify(batch).where(F.col("outcome").isin(*reasons))
@@ -128,8 +136,8 @@ def recharge_hourly_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: s
     Rows are stored under the batch id, so a replayed batch replaces its rows;
     summing the table over batches gives the running hourly report.
     """
-    report = BatchTable(f"{out_dir}/report")
-    rejects = BatchTable(f"{out_dir}/rejects")
+    report = BatchTable(f"{out_dir}/report", HOURLY_SCHEMA)
+    rejects = BatchTable(f"{out_dir}/rejects", REJECTS_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = _recharge_checked(batch).persist()
@@ -155,9 +163,14 @@ def hourly_from_batches(report: DataFrame) -> DataFrame:
 def recharge_per_batch_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
                            report: Callable[[DataFrame], DataFrame],
                            trigger: str | None = TRIGGER,
-                           dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
-    """Any recharge report computed per micro-batch and appended under the batch id."""
-    table = BatchTable(f"{out_dir}/report")
+                           dedup_horizon: str | None = DEDUP_HORIZON,
+                           schema: str | None = None) -> RunningJob:
+    """Any recharge report computed per micro-batch and appended under the batch id.
+
+    ``schema`` (DDL of the report's columns) is what the table reads back as
+    before any batch wrote rows.
+    """
+    table = BatchTable(f"{out_dir}/report", schema)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         facts = R.facts_from_checked(_recharge_checked(batch), dictionary, dedup=False)
@@ -193,7 +206,7 @@ def recharge_control_counters_job(stream: DataFrame, dictionary: CheckedLookup,
     deduped = dedup_stream(stream, dedup_horizon)
     facts = R.facts_from_checked(_recharge_checked(deduped), dictionary, dedup=False)
     counters = sum_counters(control_counter_rows(facts), ["field"], "decimal(38,2)")
-    store = CounterStore(f"{out_dir}/counters", ["field"])
+    store = CounterStore(f"{out_dir}/counters", ["field"], schema="field string, value decimal(38,2)")
     q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
               f"{out_dir}/checkpoint", trigger)
     rq, rejects = _quarantine(dedup_stream(stream, dedup_horizon), _recharge_checked,
@@ -227,8 +240,11 @@ def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir:
     via state), failures per hour and province, province success and hourly
     volume (per batch, stored under the batch id), and the quarantine.
     """
-    tables = {name: BatchTable(f"{out_dir}/{name}")
-              for name in ("failures", "province_success", "hourly", "rejects", "control")}
+    tables = {name: BatchTable(f"{out_dir}/{name}", ddl) for name, ddl in (
+        ("failures", FAILURES_SCHEMA),
+        ("province_success", "province string, orders bigint, success_pct decimal(4,1)"),
+        ("hourly", HOURLY_SCHEMA), ("rejects", REJECTS_SCHEMA),
+        ("control", "field string, value decimal(38,2)"))}
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = _recharge_checked(batch).persist()
@@ -268,7 +284,8 @@ def recharge_hourly_watermarked(stream: DataFrame, dictionary: CheckedLookup, ou
         F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
     closed = hourly.select(F.date_format("w.start", "yyyyMMddHH").alias("hour"),
                            F.col("w.start").alias("hour_start"), "orders", "amount")
-    table = BatchTable(f"{out_dir}/closed")
+    table = BatchTable(f"{out_dir}/closed",
+                       "hour string, hour_start timestamp, orders bigint, amount decimal(38,2)")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
@@ -297,7 +314,8 @@ def topup_counters_job(stream: DataFrame, out_dir: str, trigger: str | None = TR
     facts = checked.select(F.col("phoneNum").alias("phone"), C.to_money("money").alias("money"),
                            C.time_key("date", 10).alias("day"), C.time_key("date", 7).alias("month"))
     counters = sum_counters(topup_counter_rows(facts), ["hash", "field"], "decimal(38,2)")
-    store = CounterStore(f"{out_dir}/counters", ["hash", "field"])
+    store = CounterStore(f"{out_dir}/counters", ["hash", "field"],
+                         schema="hash string, field string, value decimal(38,2)")
     q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
               f"{out_dir}/checkpoint", trigger)
     rq, rejects = _quarantine(dedup_stream(stream, dedup_horizon),
@@ -331,7 +349,8 @@ def order_sales_counters_job(stream: DataFrame, index: RangeIndex, out_dir: str,
                           F.get(f, 4).cast("bigint").alias("money"))
     located = with_ip_province(facts, index)
     counters = sum_counters(order_counter_rows(located), ["hash", "field"], "bigint")
-    store = CounterStore(f"{out_dir}/counters", ["hash", "field"])
+    store = CounterStore(f"{out_dir}/counters", ["hash", "field"],
+                         schema="hash string, field string, value bigint")
     q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
               f"{out_dir}/checkpoint", trigger)
     rq, rejects = _quarantine(dedup_stream(stream, dedup_horizon), O.classify, O.REJECT_REASONS,
@@ -349,7 +368,7 @@ def word_count_job(lines: DataFrame, out_dir: str, trigger: str | None = None,
     the current result); ``console=True`` also prints it, as a development aid.
     """
     counts = X.word_count(X.word_tokens(lines))
-    table = BatchTable(f"{out_dir}/counts")
+    table = BatchTable(f"{out_dir}/counts", "word string, count bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
@@ -371,8 +390,10 @@ def topic_tap_job(stream: DataFrame, out_dir: str, group_id: str = "topic-tap",
                   trigger: str | None = TRIGGER,
                   dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
     """Pass raw records through and save the next position of each partition per batch."""
-    tap = BatchTable(f"{out_dir}/records")
-    positions = CounterStore(f"{out_dir}/positions", ["group_id", "topic", "part_no"], "next_offset")
+    tap = BatchTable(f"{out_dir}/records",
+                     "topic string, part_no int, record_offset bigint, value string")
+    positions = CounterStore(f"{out_dir}/positions", ["group_id", "topic", "part_no"], "next_offset",
+                             "group_id string, topic string, part_no int, next_offset bigint")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

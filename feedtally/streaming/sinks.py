@@ -47,10 +47,18 @@ def partition_values(spark: SparkSession, path: str, column: str) -> list[int]:
     return sorted(out)
 
 
+def _has_batches(spark: SparkSession, path: str) -> bool:
+    return bool(partition_values(spark, path, "batch_id"))
+
+
 class BatchTable:
-    """Rows of each micro-batch, stored under ``batch_id=N``; a rewrite replaces the batch."""
+    """Rows of each micro-batch, stored under ``batch_id=N``; a rewrite replaces the batch.
+
+    ``schema`` (a DDL string or StructType, without ``batch_id``) is what an
+    empty table reads back as, before any batch has written rows.
+    """
 
-    def __init__(self, path: str, schema: T.StructType | None = None):
+    def __init__(self, path: str, schema: T.StructType | str | None = None):
         self.path = path
         self.schema = schema
 
@@ -62,18 +70,20 @@ class BatchTable:
          .partitionBy("batch_id").parquet(self.path))
 
     def read(self, spark: SparkSession) -> DataFrame:
-        if path_exists(spark, self.path):
+        if _has_batches(spark, self.path):
             return spark.read.parquet(self.path)
-        schema = T.StructType(list((self.schema or T.StructType()).fields)
-                              + [T.StructField("batch_id", T.LongType())])
-        return spark.createDataFrame([], schema)
+        schema = self.schema
+        if isinstance(schema, str):
+            return spark.createDataFrame([], f"{schema}, batch_id bigint")
+        fields = list((schema or T.StructType()).fields) + [T.StructField("batch_id", T.LongType())]
+        return spark.createDataFrame([], T.StructType(fields))
 
 
 class CounterStore:
     """Keyed counters holding absolute values, written as each batch changes them."""
 
     def __init__(self, path: str, keys: list[str], value: str = "value",
-                 schema: T.StructType | None = None):
+                 schema: T.StructType | str | None = None):
         self.table = BatchTable(path, schema)
         self.keys = keys
         self.value = value
