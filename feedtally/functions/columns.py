@@ -115,11 +115,17 @@ def normalized_day(c: Column | str) -> Column:
                   F.try_to_date(F.concat_ws("-", y, m, d), "yyyy-MM-dd"))
 
 
+#: Milliseconds since 1970 of 0001-01-01 and of the end of 9999-12-31 (UTC),
+#: the range of calendar dates.
+MIN_DATE_MILLIS = -62135596800000
+MAX_DATE_MILLIS = 253402300799999
+
+
 def day_of_epoch_millis(ms: Column | str) -> Column:
-    """The UTC date of a count of milliseconds since 1970."""
+    """The UTC date of a count of milliseconds since 1970 (NULL outside years 1-9999)."""
     ms = col_of(ms).cast("long")
     days = ((ms - F.pmod(ms, F.lit(86400000))) / 86400000).cast("int")
-    return F.date_from_unix_date(days)
+    return F.when(ms.between(MIN_DATE_MILLIS, MAX_DATE_MILLIS), F.date_from_unix_date(days))
 
 
 def tokens_of(c: Column | str) -> Column:

@@ -109,3 +109,12 @@ def test_word_count_rules(spark):
     df = lines(spark, ["a b a", "a  b ", "", "  ", "A\tb", " x"])
     assert as_set(X.word_count(X.word_tokens(df))) == {
         ("a", 3), ("b", 2), ("", 3), ("A\tb", 1), ("x", 1)}
+
+
+def test_order_day_from_millis(spark):
+    values = ["1772967975970 1.2.3.4 phone p 1", "-1 1.2.3.4 phone p 1", "abc 1.2.3.4 phone p 1",
+              "9223372036854775807 1.2.3.4 phone p 1", "0 1.2.3.4 phone p 1"]
+    facts = O.order_fact_rows(feed(spark, "order-log", values), with_day=True)
+    got = {r["record_offset"]: r["day"] for r in facts.collect()}
+    assert got == {0: dt.date(2026, 3, 8), 1: dt.date(1969, 12, 31), 2: None, 3: None,
+                   4: dt.date(1970, 1, 1)}
