@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -19,11 +18,9 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="feedtally-tests-")
-    session = build_session(
-        "feedtally-tests", master="local[8]", shuffle_partitions=8,
-        extra={"spark.checkpoint.dir": scratch,
-               "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true"})
+    # The checkpoint folder comes from the Spark configuration; only when none
+    # is configured does the package fall back to a private temporary folder.
+    session = build_session("feedtally-tests", master="local[8]", shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -4,9 +4,8 @@ publishing on files."""
 
 from __future__ import annotations
 
-import tempfile
-
 from feedtally.plans import jobs
+from feedtally.session import work_dir
 from feedtally.streaming.sinks import hash_writer
 from feedtally.streaming.sources import kafka_options
 from tests.helpers import as_set, lines
@@ -40,7 +39,7 @@ def test_hash_writer_sets_absolute_values(spark):
 
 
 def test_publish_lines_keeps_every_line(spark):
-    folder = tempfile.mkdtemp(prefix="pub-") + "/t"
+    folder = work_dir(spark, "test-publish")
     src = lines(spark, ["a", "", "a", "  x "])
     jobs.publish_lines(src, "chat-lines", folder=folder)
     out = spark.read.parquet(folder)
@@ -50,7 +49,7 @@ def test_publish_lines_keeps_every_line(spark):
 
 
 def test_named_query_export_appends(spark, tiny_dir):
-    target = tempfile.mkdtemp(prefix="mart-") + "/dm"
+    target = work_dir(spark, "test-mart")
     first = jobs.mart_export(spark, tiny_dir, "feed_records_per_topic", target).count()
     second = jobs.mart_export(spark, tiny_dir, "feed_records_per_topic", target).count()
     assert second == 2 * first

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from feedtally.operators import recharge as R
 from feedtally.operators.lookups import province_dictionary
+from feedtally.session import work_dir
 from feedtally.streaming import jobs as J
 from feedtally.streaming.sinks import BatchTable, CounterStore, SnapshotTable
 from feedtally.streaming.sources import read_topic_files
 from tests.helpers import as_set, feed, lines, provinces
-from tests.test_recharge_golden import BATCH0, BATCH1, REJECTED
+from tests.test_recharge_golden import BATCH0, BATCH1
 
 
 def write_batches(spark, folder, frames):
@@ -47,7 +48,7 @@ def dictionary(spark):
 def test_hourly_job_per_batch_and_running(spark):
     src = tempfile.mkdtemp(prefix="src-")
     write_batches(spark, src, golden_frames(spark))
-    out = tempfile.mkdtemp(prefix="job-")
+    out = work_dir(spark, "test-job")
     stream = read_topic_files(spark, src, max_files_per_trigger=1)
     job = J.recharge_hourly_job(stream, dictionary(spark), out, J.AVAILABLE_NOW)
     job.await_all()
@@ -71,7 +72,7 @@ def test_hourly_job_per_batch_and_running(spark):
 def test_restart_continues_and_replay_is_idempotent(spark):
     frames = golden_frames(spark)
     src = tempfile.mkdtemp(prefix="src-")
-    out = tempfile.mkdtemp(prefix="job-")
+    out = work_dir(spark, "test-job")
     write_batches(spark, src, frames[:1])
     job = J.recharge_control_counters_job(read_topic_files(spark, src, max_files_per_trigger=1),
                                           dictionary(spark), out, J.AVAILABLE_NOW)
@@ -97,7 +98,7 @@ def test_restart_continues_and_replay_is_idempotent(spark):
 
 
 def test_batch_table_replay_replaces(spark):
-    table = BatchTable(tempfile.mkdtemp(prefix="bt-") + "/t")
+    table = BatchTable(work_dir(spark, "test-batch-table"))
     df = spark.createDataFrame([("h", 1)], "hour string, orders long")
     table.write(df, 0)
     table.write(df, 1)
@@ -106,7 +107,7 @@ def test_batch_table_replay_replaces(spark):
 
 
 def test_snapshot_table_merge(spark):
-    t = SnapshotTable(tempfile.mkdtemp(prefix="snap-") + "/t", ["hour"])
+    t = SnapshotTable(work_dir(spark, "test-snapshot"), ["hour"])
     t.merge(spark.createDataFrame([("a", 1), ("b", 2)], "hour string, orders long"), 0)
     t.merge(spark.createDataFrame([("b", 5), ("c", 1)], "hour string, orders long"), 1)
     t.merge(spark.createDataFrame([("b", 5), ("c", 1)], "hour string, orders long"), 1)
@@ -114,7 +115,7 @@ def test_snapshot_table_merge(spark):
 
 
 def test_counter_store_latest_value(spark):
-    s = CounterStore(tempfile.mkdtemp(prefix="cs-") + "/c", ["field"])
+    s = CounterStore(work_dir(spark, "test-counters"), ["field"])
     s.write(spark.createDataFrame([("x", 1), ("y", 1)], "field string, value long"), 0)
     s.write(spark.createDataFrame([("x", 4)], "field string, value long"), 1)
     assert as_set(s.read(spark)) == {("x", 4), ("y", 1)}
@@ -123,7 +124,7 @@ def test_counter_store_latest_value(spark):
 def test_upsert_job_equals_batch(spark):
     src = tempfile.mkdtemp(prefix="src-")
     write_batches(spark, src, golden_frames(spark))
-    out = tempfile.mkdtemp(prefix="job-")
+    out = work_dir(spark, "test-job")
     job = J.recharge_hourly_upsert_job(read_topic_files(spark, src, max_files_per_trigger=1),
                                        dictionary(spark), out, J.AVAILABLE_NOW)
     job.await_all()
@@ -137,7 +138,7 @@ def test_upsert_job_equals_batch(spark):
 def test_word_count_job_complete_and_restart(spark):
     src = tempfile.mkdtemp(prefix="lines-")
     write_batches(spark, src, [lines(spark, ["a b a", "a  b "]), lines(spark, ["", "  ", "a b a"])])
-    out = tempfile.mkdtemp(prefix="wc-")
+    out = work_dir(spark, "test-word-count")
     from feedtally.schemas import CHAT_LINES_SCHEMA
     stream = read_topic_files(spark, src, max_files_per_trigger=1, schema=CHAT_LINES_SCHEMA)
     job = J.word_count_job(stream, out, J.AVAILABLE_NOW)
