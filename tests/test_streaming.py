@@ -146,3 +146,59 @@ def test_word_count_job_complete_and_restart(spark):
     table = job.stores["counts"].read(spark)
     assert table.select("batch_id").distinct().count() == 2
     assert as_set(J.latest_batch(table)) == {("a", 5), ("b", 3), ("", 2)}
+
+
+def _note(request_id):
+    import json
+    return json.dumps({"serviceName": "reChargeNotifyReq", "bussinessRst": "0000", "chargefee": "100",
+                       "provinceCode": "100", "requestId": request_id,
+                       "receiveNotifyTime": request_id})
+
+
+def test_watermarked_hours_close_and_drop_late_records(spark):
+    # Spark drops a row older than the watermark of the previous batch, and
+    # emits an hour once the current watermark passes its end.
+    frames = [
+        feed(spark, "recharge-notify", [_note("20260301100500000"), _note("20260301111000000")], 0, 0),
+        feed(spark, "recharge-notify", [_note("20260301150000000")], 0, 10),
+        feed(spark, "recharge-notify", [_note("20260301160000000")], 0, 20),
+        # made-up late record for 10:45, arriving after hour 10 was emitted
+        feed(spark, "recharge-notify", [_note("20260301104500000"), _note("20260301170000000")], 0, 30),
+    ]
+    src = tempfile.mkdtemp(prefix="src-")
+    write_batches(spark, src, frames)
+    job = J.recharge_hourly_watermarked(read_topic_files(spark, src, max_files_per_trigger=1),
+                                        dictionary(spark), work_dir(spark, "test-watermark"),
+                                        lateness="2 hours", trigger=J.AVAILABLE_NOW)
+    job.await_all()
+    closed = job.stores["closed"].read(spark)
+    # hour 15 ends at 16:00, after the final watermark (17:00 - 2 hours)
+    assert as_set(closed, "hour", "orders") == {("2026030110", 1), ("2026030111", 1)}
+    assert closed.count() == closed.select("hour").distinct().count()
+
+
+def test_tap_saves_next_positions(spark):
+    b0 = feed(spark, "recharge-notify", ["a", None, ""], part_no=0, first_offset=5)
+    b1 = feed(spark, "recharge-notify", ["b", "c"], part_no=1, first_offset=40).unionByName(b0.limit(1))
+    src = tempfile.mkdtemp(prefix="src-")
+    write_batches(spark, src, [b0, b1])
+    job = J.topic_tap_job(read_topic_files(spark, src, max_files_per_trigger=1),
+                          work_dir(spark, "test-tap"), trigger=J.AVAILABLE_NOW)
+    job.await_all()
+    records = job.stores["records"].read(spark)
+    assert records.count() == 5
+    assert as_set(J.saved_positions(job.stores["positions"], spark)) == {
+        ("topic-tap", "recharge-notify", 0, 8), ("topic-tap", "recharge-notify", 1, 42)}
+
+
+def test_archive_restart_stores_each_record_once(spark):
+    frames = golden_frames(spark)
+    src = tempfile.mkdtemp(prefix="src-")
+    out = work_dir(spark, "test-archive")
+    write_batches(spark, src, frames[:1])
+    J.feed_archive_job(read_topic_files(spark, src, max_files_per_trigger=1), out, J.AVAILABLE_NOW).await_all()
+    write_batches(spark, src + "-next", frames[1:])
+    os.replace(os.path.join(src + "-next", "batch-000.parquet"), os.path.join(src, "batch-001.parquet"))
+    J.feed_archive_job(read_topic_files(spark, src, max_files_per_trigger=1), out, J.AVAILABLE_NOW).await_all()
+    archived = spark.read.schema(J.ARCHIVE_SCHEMA).parquet(f"{out}/archive")
+    assert archived.count() == archived.select("topic", "part_no", "record_offset").distinct().count() == 9
