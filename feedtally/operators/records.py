@@ -15,7 +15,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedtally.schemas import RECORD_KEY
 
 #: Strict JSON: no single quotes, NaN, leading zeros or raw control characters.
 JSON_OPTIONS = {
