@@ -96,11 +96,39 @@ def millis_of_text(c: Column | str) -> Column:
     date and time.
     """
     head = F.substring(col_of(c), 1, 17)
-    seconds = F.try_to_timestamp(F.substring(head, 1, 14), F.lit("yyyyMMddHHmmss"))
+    seconds = utc_timestamp(F.substring(head, 1, 14), "yyyyMMddHHmmss")
     millis = F.unix_millis(seconds) + F.substring(head, 15, 3).cast("long")
     return F.when(head.rlike(MILLIS_TEXT), millis)
 
 
+def utc_timestamp(text: Column | str, pattern: str) -> Column:
+    """Text in ``pattern`` read as a UTC time, whatever the session time zone.
+
+    NULL when the text does not match or names no real time.
+    """
+    return F.try_to_timestamp(F.concat(col_of(text), F.lit(" +0000")), F.lit(pattern + " Z"))
+
+
+def utc_floor(ts: Column | str, seconds: int) -> Column:
+    """``ts`` cut down to a multiple of ``seconds`` since 1970 (UTC hours, minutes)."""
+    us = F.unix_micros(col_of(ts))
+    step = seconds * 1_000_000
+    return F.timestamp_micros(us - F.pmod(us, F.lit(step)))
+
+
+def utc_hour_key(ts: Column | str) -> Column:
+    """The yyyyMMddHH text of a timestamp's UTC hour."""
+    return F.date_format(F.convert_timezone(F.current_timezone(), F.lit("UTC"),
+                                            col_of(ts).cast("timestamp_ntz")), "yyyyMMddHH")
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp."""
+    us = F.unix_micros(col_of(ts))
+    day = 86_400 * 1_000_000
+    return F.date_from_unix_date(((us - F.pmod(us, F.lit(day))) / day).cast("int"))
+
+
 def micros_of(ts: Column | str) -> Column:
     return F.unix_micros(col_of(ts))
 

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedtally.functions import columns as C
 from feedtally.operators.lookups import MAX_BROADCAST_ROWS
 from feedtally.operators.records import distinct_records
 from feedtally.schemas import RECORD_KEY
@@ -42,7 +43,7 @@ def duplicate_deliveries(records: DataFrame) -> DataFrame:
 def feed_arrival_per_minute(records: DataFrame) -> DataFrame:
     """Distinct records and partitions per topic and arrival minute (UTC)."""
     distinct = distinct_records(records.select(*RECORD_KEY, "record_ts"))
-    return distinct.groupBy("topic", F.date_trunc("minute", "record_ts").alias("minute")).agg(
+    return distinct.groupBy("topic", C.utc_floor("record_ts", 60).alias("minute")).agg(
         F.count(F.lit(1)).alias("records"), F.countDistinct("part_no").alias("partitions"))
 
 

@@ -30,7 +30,7 @@ def word_count(tokens: DataFrame) -> DataFrame:
 
 def word_count_hourly(lines: DataFrame) -> DataFrame:
     """Token counts per hour of arrival (``received_ts`` cut to the hour, UTC)."""
-    hourly = lines.select(F.date_trunc("hour", "received_ts").alias("hour_start"),
+    hourly = lines.select(C.utc_floor("received_ts", 3600).alias("hour_start"),
                           F.explode(C.tokens_of("value")).alias("word"))
     return hourly.groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("count"))
 

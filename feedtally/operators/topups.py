@@ -100,8 +100,7 @@ def topup_sessions(facts_with_date: DataFrame, gap_seconds: int = 1800) -> DataF
     starts after a longer gap), the second carries the latest session start
     forward.
     """
-    ts = F.when(F.col("date").rlike(FULL_TIME),
-                F.try_to_timestamp(F.col("date"), F.lit("yyyy-MM-dd HH:mm:ss")))
+    ts = F.when(F.col("date").rlike(FULL_TIME), C.utc_timestamp("date", "yyyy-MM-dd HH:mm:ss"))
     timed = facts_with_date.select("phone", "money", *RECORD_KEY, ts.alias("ts")) \
         .where(F.col("ts").isNotNull()).withColumn("sec", F.unix_seconds("ts"))
     first = ordered_scan(timed, "sec", by=["phone"], ties=RECORD_KEY, prev_max="sec",

@@ -282,7 +282,7 @@ def recharge_hourly_watermarked(stream: DataFrame, dictionary: CheckedLookup, ou
         .withWatermark("request_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
     hourly = timed.groupBy(F.window("request_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
-    closed = hourly.select(F.date_format("w.start", "yyyyMMddHH").alias("hour"),
+    closed = hourly.select(C.utc_hour_key("w.start").alias("hour"),
                            F.col("w.start").alias("hour_start"), "orders", "amount")
     table = BatchTable(f"{out_dir}/closed",
                        "hour string, hour_start timestamp, orders bigint, amount decimal(38,2)")
@@ -425,7 +425,7 @@ def feed_archive_job(stream: DataFrame, out_dir: str, trigger: str | None = TRIG
     only.
     """
     rows = dedup_stream(stream, dedup_horizon).select(
-        *RECORD_KEY, "record_ts", F.to_date("record_ts").alias("day"), "value")
+        *RECORD_KEY, "record_ts", C.utc_date("record_ts").alias("day"), "value")
     writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/archive") \
         .partitionBy("topic", "day").outputMode("append")
     q = start(writer, f"{out_dir}/checkpoint", trigger)

@@ -173,3 +173,22 @@ def test_failure_model_beats_base_rate(spark, small_dir):
     flat = sum(loss(base, r["success"]) for r in rows) / len(rows)
     assert all(0 <= r["p_success"] <= 1 for r in rows)
     assert model < flat
+
+
+def test_time_expressions_ignore_session_zone(spark):
+    import datetime as dt
+    from feedtally.functions import columns as C
+    before = spark.conf.get("spark.sql.session.timeZone")
+    rows = []
+    try:
+        for zone in ("UTC", "Asia/Kolkata", "America/New_York"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            df = spark.createDataFrame([("20260301120000123", "2026-03-01 12:30:00")], "r string, d string")
+            t = C.utc_timestamp("d", "yyyy-MM-dd HH:mm:ss")
+            rows.append(df.select(C.millis_of_text("r"), F.unix_seconds(t),
+                                  F.unix_seconds(C.utc_floor(t, 3600)), C.utc_date(t),
+                                  C.utc_hour_key(t)).first())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert all(tuple(r) == (1772366400123, 1772368200, 1772366400, dt.date(2026, 3, 1), "2026030112")
+               for r in rows)
