@@ -28,10 +28,10 @@ from pyspark.sql import functions as F
 #: 2**24-wide block, level 1 per 2**48-wide block, and the top level orders at
 #: most 2**15 summaries per group.
 WIDE_SHIFTS = (24, 48)
-#: Bucket shifts for epoch seconds: about 4 minutes, 18 hours and 194 days, so
-#: a key holding a large share of all rows is still cut into small level-0
-#: windows, and the top level orders at most 2**7 summaries per key until 2038.
-SECOND_SHIFTS = (8, 16, 24)
+#: Bucket shifts for epoch seconds: about 4 minutes and 12 days, so a key
+#: holding a large share of all rows is still cut into small level-0 windows,
+#: and the top level orders at most 2**11 summaries per key until 2038.
+SECOND_SHIFTS = (8, 20)
 
 
 def ordered_scan(df: DataFrame, key: str, *, by: Sequence[str] = (), ties: Sequence[str] = (),
