@@ -101,25 +101,54 @@ class SnapshotTable:
     """A keyed table kept current by merging each batch into the previous version.
 
     Version N holds every key once: rows of batch N replace the same keys of
-    version N-1, other keys are carried over. Readers take the newest version.
+    the version before, other keys are carried over. A small pointer file
+    names the newest version and the one it was built from, so a merge never
+    lists old versions, and a replayed batch rebuilds its version from the
+    same base. Batches without changes write nothing.
     """
 
+    POINTER = "_latest"
+
     def __init__(self, path: str, keys: list[str]):
         self.path = path
         self.keys = keys
 
-    def _latest(self, spark: SparkSession, below: int | None = None) -> int | None:
-        versions = [v for v in partition_values(spark, self.path, "version")
-                    if below is None or v < below]
-        return versions[-1] if versions else None
+    def _read_pointer(self, spark: SparkSession) -> tuple[int | None, int | None]:
+        p, fs = _fs_path(spark, f"{self.path}/{self.POINTER}")
+        if not fs.exists(p):
+            return None, None
+        stream = fs.open(p)
+        try:
+            reader = spark.sparkContext._jvm.java.io.BufferedReader(
+                spark.sparkContext._jvm.java.io.InputStreamReader(stream))
+            latest, base = (reader.readLine() or "").split(",")
+        finally:
+            stream.close()
+        return int(latest), (int(base) if base else None)
+
+    def _write_pointer(self, spark: SparkSession, latest: int, base: int | None) -> None:
+        p, fs = _fs_path(spark, f"{self.path}/{self.POINTER}")
+        out = fs.create(p, True)
+        try:
+            out.write(bytearray(f"{latest},{'' if base is None else base}\n", "ascii"))
+        finally:
+            out.close()
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
-        prev_version = self._latest(spark, below=batch_id)
-        # The batch is read twice below; cache it so its plan (which may hold
-        # stateful streaming steps) runs once.
+        latest, base = self._read_pointer(spark)
+        if latest is not None and latest >= batch_id:
+            # batch_id was written before and is being replayed: rebuild it
+            # from the version it was built from
+            prev_version = base
+        else:
+            prev_version = latest
+        # The batch is read more than once below; cache it so its plan (which
+        # may hold stateful streaming steps) runs once.
         updates = updates.persist()
         try:
+            if updates.isEmpty():
+                return
             merged = updates
             if prev_version is not None:
                 prev = spark.read.parquet(f"{self.path}/version={prev_version}")
@@ -128,11 +157,12 @@ class SnapshotTable:
             (merged.withColumn("version", F.lit(batch_id).cast("long"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("version").parquet(self.path))
+            self._write_pointer(spark, batch_id, prev_version)
         finally:
             updates.unpersist()
 
     def read(self, spark: SparkSession) -> DataFrame | None:
-        latest = self._latest(spark)
+        latest, _ = self._read_pointer(spark)
         if latest is None:
             return None
         return spark.read.parquet(f"{self.path}/version={latest}")
