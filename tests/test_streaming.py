@@ -202,3 +202,40 @@ def test_archive_restart_stores_each_record_once(spark):
     J.feed_archive_job(read_topic_files(spark, src, max_files_per_trigger=1), out, J.AVAILABLE_NOW).await_all()
     archived = spark.read.schema(J.ARCHIVE_SCHEMA).parquet(f"{out}/archive")
     assert archived.count() == archived.select("topic", "part_no", "record_offset").distinct().count() == 9
+
+
+def test_word_count_restart_keeps_counts(spark):
+    from feedtally.schemas import CHAT_LINES_SCHEMA
+    src = tempfile.mkdtemp(prefix="lines-")
+    out = work_dir(spark, "test-word-count-restart")
+    write_batches(spark, src, [lines(spark, ["a b a"])])
+    J.word_count_job(read_topic_files(spark, src, max_files_per_trigger=1, schema=CHAT_LINES_SCHEMA),
+                     out, J.AVAILABLE_NOW).await_all()
+    write_batches(spark, src + "-next", [lines(spark, ["b c"])])
+    os.replace(os.path.join(src + "-next", "batch-000.parquet"), os.path.join(src, "batch-001.parquet"))
+    job = J.word_count_job(read_topic_files(spark, src, max_files_per_trigger=1, schema=CHAT_LINES_SCHEMA),
+                           out, J.AVAILABLE_NOW)
+    job.await_all()
+    assert as_set(J.latest_batch(job.stores["counts"].read(spark))) == {("a", 2), ("b", 2), ("c", 1)}
+
+
+def test_backfill_rerun_replaces_only_its_days(spark):
+    from feedtally.plans.jobs import recharge_hourly_backfill
+    from tests.helpers import provinces as provinces_df
+    root = work_dir(spark, "test-backfill")
+
+    def tables(values, name):
+        d = f"{root}/{name}"
+        feed(spark, "recharge-notify", values).write.parquet(f"{d}/recharge_feed.parquet")
+        provinces_df(spark, [("100", "北京")]).write.parquet(f"{d}/province_codes.parquet")
+        return d
+
+    first = tables([_note("20260301100000000"), _note("20260302100000000")], "first")
+    second = tables([_note("20260302110000000"), _note("20260303100000000")], "second")
+    target = f"{root}/target"
+    recharge_hourly_backfill(spark, first, target)
+    out = recharge_hourly_backfill(spark, second, target)
+    assert as_set(out, "day", "hour", "orders") == {
+        ("20260301", "2026030110", 1), ("20260302", "2026030211", 1), ("20260303", "2026030310", 1)}
+    again = recharge_hourly_backfill(spark, second, target)
+    assert again.count() == 3
