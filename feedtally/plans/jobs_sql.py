@@ -50,7 +50,8 @@ SELECT DISTINCT topic, part_no, record_offset, value FROM recharge_feed
 """
 
 FEED_ARCHIVE_JOB_SQL = """
-SELECT DISTINCT topic, part_no, record_offset, record_ts, CAST(record_ts AS DATE) AS day, value
+SELECT DISTINCT topic, part_no, record_offset, timezone('UTC', record_ts) AS record_ts,
+       CAST(timezone('UTC', record_ts) AS DATE) AS day, value
 FROM (SELECT * FROM recharge_feed UNION ALL SELECT * FROM topup_feed UNION ALL SELECT * FROM order_feed)
 """
 

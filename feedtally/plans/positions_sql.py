@@ -40,7 +40,7 @@ GROUP BY topic, part_no, record_offset HAVING count(*) > 1
 
 FEED_ARRIVAL_PER_MINUTE_SQL = _RECORDS + """
 , d AS (SELECT DISTINCT topic, part_no, record_offset, record_ts FROM rec)
-SELECT topic, date_trunc('minute', record_ts) AS minute, count(*) AS records,
+SELECT topic, timezone('UTC', date_trunc('minute', record_ts)) AS minute, count(*) AS records,
        count(DISTINCT part_no) AS partitions
 FROM d GROUP BY 1, 2
 """

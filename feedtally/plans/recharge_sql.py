@@ -178,7 +178,7 @@ FROM dl GROUP BY 1
 """
 
 DUPLICATE_REQUEST_IDS_SQL = RECHARGE_FACTS_CTE + """
-SELECT requestId, count(*) AS records, min(record_ts) AS first_offset_ts
+SELECT requestId, count(*) AS records, timezone('UTC', min(record_ts)) AS first_offset_ts
 FROM f GROUP BY requestId HAVING count(*) >= 2
 """
 

@@ -15,6 +15,6 @@ WORD_TOKENS_SQL = _TOKENS + "SELECT word FROM w"
 WORD_COUNT_SQL = _TOKENS + "SELECT word, count(*) AS count FROM w GROUP BY word"
 
 CHAT_WORD_COUNT_HOURLY_SQL = _TOKENS + """
-SELECT date_trunc('hour', received_ts) AS hour_start, word, count(*) AS count
+SELECT timezone('UTC', date_trunc('hour', received_ts)) AS hour_start, word, count(*) AS count
 FROM w GROUP BY 1, 2
 """
