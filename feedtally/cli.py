@@ -24,7 +24,7 @@ def reports() -> dict:
     for mod in PLAN_MODULES:
         m = importlib.import_module(f"feedtally.plans.{mod}")
         for name, f in inspect.getmembers(m, inspect.isfunction):
-            if f.__module__ == m.__name__ and name not in HELPERS and \
+            if f.__module__ == m.__name__ and name not in HELPERS and not name.startswith("_") and \
                     list(inspect.signature(f).parameters) == ["spark", "tables_dir"]:
                 out[name] = f
     return out
@@ -42,7 +42,8 @@ def main(argv: list[str] | None = None) -> int:
     available = reports()
     if args.list:
         for name in sorted(available):
-            print(name)
+            doc = (available[name].__doc__ or "").strip().splitlines()
+            print(f"{name:34s} {doc[0] if doc else ''}")
         return 0
     if not args.report or not args.tables_dir or args.report not in available:
         parser.error(f"give a report ({', '.join(sorted(available))}) and a tables folder")

@@ -55,6 +55,7 @@ def recharge_failures_per_batch(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def recharge_control_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: all-time recharge counters and attempts per day, as keyed counters."""
     job = _run(J.recharge_control_counters_job(
         read_table_stream(spark, tables_dir, "recharge_feed"), load_dictionary(spark, tables_dir),
         work_dir(spark, "recharge-control-counters"), J.AVAILABLE_NOW))
@@ -62,6 +63,7 @@ def recharge_control_counters_job(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def recharge_hourly_upsert_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: a keyed hourly table kept current by merging each batch."""
     job = _run(J.recharge_hourly_upsert_job(
         read_table_stream(spark, tables_dir, "recharge_feed"), load_dictionary(spark, tables_dir),
         work_dir(spark, "recharge-hourly-upsert"), J.AVAILABLE_NOW))
@@ -94,12 +96,14 @@ def recharge_hourly_watermarked(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def topup_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: daily top-up totals and monthly whole-yuan sums per phone."""
     job = _run(J.topup_counters_job(read_table_stream(spark, tables_dir, "topup_feed"),
                                     work_dir(spark, "topup-counters"), J.AVAILABLE_NOW))
     return job.stores["counters"].read(spark).select("hash", "field", "value")
 
 
 def order_sales_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: total sales, sales per category and per buyer province."""
     job = _run(J.order_sales_counters_job(read_table_stream(spark, tables_dir, "order_feed"),
                                           load_index(spark, tables_dir),
                                           work_dir(spark, "order-sales-counters"), J.AVAILABLE_NOW))
@@ -107,18 +111,21 @@ def order_sales_counters_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def word_count_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: running token counts, complete table after each trigger."""
     job = _run(J.word_count_job(read_table_stream(spark, tables_dir, "chat_lines"),
                                 work_dir(spark, "word-count"), J.AVAILABLE_NOW))
     return J.latest_batch(job.stores["counts"].read(spark)).select("word", "count")
 
 
 def topic_tap_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: raw records passed through, with saved positions per partition."""
     job = _run(J.topic_tap_job(read_table_stream(spark, tables_dir, "recharge_feed"),
                                work_dir(spark, "topic-tap"), trigger=J.AVAILABLE_NOW))
     return job.stores["records"].read(spark).select("topic", "part_no", "record_offset", "value")
 
 
 def feed_archive_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: every record archived once per topic and arrival day."""
     feeds = [read_table_stream(spark, tables_dir, name)
              for name in ("recharge_feed", "topup_feed", "order_feed")]
     stream = feeds[0].unionByName(feeds[1]).unionByName(feeds[2])
@@ -145,6 +152,7 @@ def recharge_hourly_backfill(spark: SparkSession, tables_dir: str, target: str)
 
 
 def recharge_hourly_backfill_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch job: hourly report recomputed from history, split by day."""
     return recharge_hourly_backfill(spark, tables_dir, work_dir(spark, "recharge-hourly-backfill"))
 
 
@@ -195,6 +203,7 @@ def mart_export(spark: SparkSession, tables_dir: str, name: str, target: str,
 
 
 def mart_export_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch job: a named warehouse query appended to a reporting table."""
     return mart_export(spark, tables_dir, "topup_daily_phone_counts",
                        work_dir(spark, "mart-export") + "/dm_topup_daily")
 
@@ -212,6 +221,7 @@ def publish_lines(lines: DataFrame, topic: str, servers: str | None = None,
 
 
 def publish_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch job: text lines loaded into a topic as keyless records."""
     folder = work_dir(spark, "publish-lines") + "/chat-lines"
     publish_lines(read_table(spark, tables_dir, "chat_lines"), "chat-lines", folder=folder)
     return spark.read.parquet(folder).select("topic", "value")

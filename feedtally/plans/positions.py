@@ -21,23 +21,28 @@ def all_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumed_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: next offset after a full pass and records read."""
     return P.consumed_positions(all_records(spark, tables_dir))
 
 
 def duplicate_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records present in more than one row of the feeds."""
     return P.duplicate_deliveries(all_records(spark, tables_dir))
 
 
 def feed_arrival_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records and partitions per topic and arrival minute."""
     return P.feed_arrival_per_minute(all_records(spark, tables_dir))
 
 
 def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where each consumer group resumes each partition."""
     saves = read_table(spark, tables_dir, "stream_positions")
     return P.resume_positions(saves, all_records(spark, tables_dir))
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records each consumer group still has to read per partition."""
     records = all_records(spark, tables_dir)
     saves = read_table(spark, tables_dir, "stream_positions")
     return P.consumer_lag(P.resume_positions(saves, records), records)
@@ -57,5 +62,6 @@ def record_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records per feed that were used, filtered out or rejected, by reason."""
     return P.feed_quality_summary(record_outcomes(spark, tables_dir)) \
         .where(F.col("records") > 0)

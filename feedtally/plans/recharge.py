@@ -46,30 +46,37 @@ def province_dictionary_table(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def recharge_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, successful fee total and successes per request day, hour and province."""
     return R.recharge_measures(facts(spark, tables_dir))
 
 
 def recharge_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All-time attempts, successful fee total and successes, in one row."""
     return R.recharge_totals(facts(spark, tables_dir))
 
 
 def recharge_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recharge attempts per request day, failures included."""
     return R.recharge_daily_orders(facts(spark, tables_dir))
 
 
 def recharge_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts per request hour and province."""
     return R.recharge_failures(facts(spark, tables_dir))
 
 
 def province_success(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts and success percentage per province."""
     return R.province_success(facts(spark, tables_dir))
 
 
 def provinces_by_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provinces ranked by attempts, busiest first, with success percentage."""
     return R.provinces_by_volume(R.province_success(facts(spark, tables_dir)))
 
 
 def top_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten busiest provinces with their success percentage."""
     return R.top_provinces(R.province_success(facts(spark, tables_dir)), 10)
 
 
@@ -85,18 +92,22 @@ def recharge_channel_success(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recharge_daily_province(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per request day and province: attempts, successes, fee total, success percentage."""
     return R.recharge_daily_province(facts(spark, tables_dir))
 
 
 def province_hourly_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Provinces ranked by attempts within each request hour."""
     return R.province_hourly_rank(facts(spark, tables_dir))
 
 
 def recharge_failure_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour and province groups whose failure share needs attention."""
     return R.recharge_failure_alerts(facts(spark, tables_dir))
 
 
 def unknown_province_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts per province code that the dictionary does not know."""
     dictionary = load_dictionary(spark, tables_dir)
     feed = read_feed(spark, tables_dir, "recharge_feed")
     rows = R.fact_rows(feed, dictionary, extra=["provinceCode"])
@@ -104,24 +115,30 @@ def unknown_province_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recharge_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request-to-notification time of each fact, in milliseconds."""
     return R.recharge_latency(facts(spark, tables_dir, ["requestId", "receiveNotifyTime"]))
 
 
 def recharge_latency_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Latency count, mean, minimum and maximum per request hour."""
     return R.recharge_latency_by_hour(recharge_latency(spark, tables_dir))
 
 
 def late_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts that reached the feed more than an hour after their request."""
     return R.late_notifications(facts(spark, tables_dir, ["requestId", "record_ts"]))
 
 
 def lateness_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Facts per band of arrival delay after the request."""
     return R.lateness_profile(facts(spark, tables_dir, ["requestId", "record_ts"]))
 
 
 def duplicate_request_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request ids carried by more than one record."""
     return R.duplicate_request_ids(facts(spark, tables_dir, ["requestId", "record_ts"]))
 
 
 def recharge_sliding_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, successes and fee total in 10-minute windows sliding by 5 minutes."""
     return R.recharge_sliding_volume(facts(spark, tables_dir, ["requestId"]))

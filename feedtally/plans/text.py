@@ -23,8 +23,10 @@ def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def chat_word_count_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Token counts per hour of arrival."""
     return X.word_count_hourly(_lines(spark, tables_dir))
 
 
 def frequent_words_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tokens making up at least 0.1% of all tokens, with estimated counts."""
     return X.frequent_words_approx(X.word_tokens(_lines(spark, tables_dir)))
