@@ -11,12 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.operators import recharge as R
-from feedtally.operators.lookups import CheckedLookup, province_dictionary
+from feedtally.operators import lookups as L
+from feedtally.operators.lookups import CheckedLookup
 from feedtally.sources.tables import read_feed, read_table
 
 
 def load_dictionary(spark: SparkSession, tables_dir: str) -> CheckedLookup:
-    return province_dictionary(read_table(spark, tables_dir, "province_codes"))
+    return L.province_dictionary(read_table(spark, tables_dir, "province_codes"))
 
 
 def facts(spark: SparkSession, tables_dir: str, extra: list[str] | None = None,
@@ -40,7 +41,7 @@ def recharge_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts(spark, tables_dir)
 
 
-def province_dictionary_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def province_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The checked province dictionary (fails on a code with two names)."""
     return load_dictionary(spark, tables_dir).df
 
