@@ -171,16 +171,20 @@ def recharge_per_batch_job(stream: DataFrame, dictionary: CheckedLookup, out_dir
     before any batch wrote rows.
     """
     table = BatchTable(f"{out_dir}/report", schema)
+    rejects = BatchTable(f"{out_dir}/rejects", REJECTS_SCHEMA)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = R.facts_from_checked(_recharge_checked(batch), dictionary, dedup=False)
-        table.write(report(facts), batch_id)
+        checked = _recharge_checked(batch).persist()
+        try:
+            rejects.write(checked.where(F.col("outcome").isin(*R.REJECT_REASONS))
+                          .select(*RECORD_KEY, F.col("outcome").alias("reason"), "value"), batch_id)
+            table.write(report(R.facts_from_checked(checked, dictionary, dedup=False)), batch_id)
+        finally:
+            checked.unpersist()
 
     q = start(dedup_stream(stream, dedup_horizon).writeStream.foreachBatch(per_batch),
               f"{out_dir}/checkpoint", trigger)
-    rq, rejects = _quarantine(dedup_stream(stream, dedup_horizon), _recharge_checked,
-                              R.REJECT_REASONS, out_dir, trigger)
-    return RunningJob([q, rq], {"report": table, "rejects": rejects})
+    return RunningJob([q], {"report": table, "rejects": rejects})
 
 
 def control_counter_rows(facts: DataFrame) -> DataFrame:
