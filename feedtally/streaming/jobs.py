@@ -15,9 +15,12 @@ double counting.
   function, or by a stateless companion query where the main query is an
   aggregation.
 
-A record read twice is recognised by its key. The deduplication state keeps
-keys for ``dedup_horizon`` of arrival time (``record_ts``), which bounds the
-state; ``None`` keeps every key (exact for any arrival order, unbounded state).
+A record read twice is recognised by its key. By default the deduplication
+state keeps every key (RocksDB, on executor disk and in the checkpoint), which
+is exact for any arrival order. A ``dedup_horizon`` such as "1 day" bounds the
+state by forgetting keys that much arrival time (``record_ts``) behind the
+newest record; Spark then also drops records older than that watermark, so it
+is only safe where no partition lags the others by more than the horizon.
 """
 
 from __future__ import annotations
@@ -42,8 +45,8 @@ from feedtally.streaming.sources import TRIGGER_SECONDS
 
 #: Default trigger of the live jobs.
 TRIGGER = f"{TRIGGER_SECONDS} seconds"
-#: Default time a record key is remembered for deduplication.
-DEDUP_HORIZON = "1 hour"
+#: Default time a record key is remembered for deduplication: always (exact).
+DEDUP_HORIZON = None
 #: Trigger value that processes everything available, then stops (backfills, tests).
 AVAILABLE_NOW = "available-now"
 
@@ -86,7 +89,12 @@ class RunningJob:
 
 
 def dedup_stream(stream: DataFrame, horizon: str | None = DEDUP_HORIZON) -> DataFrame:
-    """Drop records seen before (same topic, partition and offset)."""
+    """Drop records seen before (same topic, partition and offset).
+
+    Copies are identical rows; with no horizon every key seen is kept in the
+    state store, otherwise keys expire ``horizon`` of arrival time behind the
+    newest record.
+    """
     if horizon is None:
         return stream.dropDuplicates(RECORD_KEY)
     return stream.withWatermark("record_ts", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)

@@ -239,3 +239,20 @@ def test_backfill_rerun_replaces_only_its_days(spark):
         ("20260301", "2026030110", 1), ("20260302", "2026030211", 1), ("20260303", "2026030310", 1)}
     again = recharge_hourly_backfill(spark, second, target)
     assert again.count() == 3
+
+
+def test_lagging_partition_is_not_dropped(spark):
+    import datetime as dt
+    from feedtally.schemas import FEED_SCHEMA
+    ahead = feed(spark, "recharge-notify", [_note("20260301120000000")] * 3, part_no=0)
+    # partition 1 is read later but arrived two hours earlier (a consumer catching up)
+    lag_rows = [("recharge-notify", 1, i, dt.datetime(2026, 3, 1, 10, 0, i), _note("20260301100000000"))
+                for i in range(4)]
+    lagging = spark.createDataFrame(lag_rows + lag_rows[:1], FEED_SCHEMA)
+    src = tempfile.mkdtemp(prefix="src-")
+    write_batches(spark, src, [ahead, lagging])
+    job = J.recharge_hourly_job(read_topic_files(spark, src, max_files_per_trigger=1),
+                                dictionary(spark), work_dir(spark, "test-lag"), J.AVAILABLE_NOW)
+    job.await_all()
+    running = as_set(J.hourly_from_batches(job.stores["report"].read(spark)), "hour", "orders")
+    assert running == {("2026030112", 3), ("2026030110", 4)}
