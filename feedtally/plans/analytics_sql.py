@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the exact analytic reports in ``analytics.py``."""
+"""Check SQL (DuckDB dialect) for the exact analytic reports in ``analytics.py``."""
 
 from feedtally.plans.recharge_sql import RECHARGE_FACTS_CTE
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the final state of the jobs in ``jobs.py``.
+"""Check SQL (DuckDB dialect) for the final state of the jobs in ``jobs.py``.
 
 A stream job's final state must equal the batch report over the whole table,
 so these reuse the report SQL.

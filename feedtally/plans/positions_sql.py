@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the feed bookkeeping reports in ``positions.py``."""
+"""Check SQL (DuckDB dialect) for the feed bookkeeping reports in ``positions.py``."""
 
 from feedtally.plans.recharge_sql import RECHARGE_FACTS_CTE
 from feedtally.plans.sales_sql import ORDER_FACTS_CTE

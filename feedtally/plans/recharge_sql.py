@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the recharge reports.
+"""Check SQL (DuckDB dialect) for the recharge reports.
 
 Each constant states, in plain SQL over the stored tables registered as views
 under their own names, what the matching report in ``recharge.py`` returns.

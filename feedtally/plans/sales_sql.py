@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the order and IP range reports in ``sales.py``."""
+"""Check SQL (DuckDB dialect) for the order and IP range reports in ``sales.py``."""
 
 #: Split, classified, distinct order lines and their facts.
 ORDER_FACTS_CTE = r"""

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the word-count reports in ``text.py``."""
+"""Check SQL (DuckDB dialect) for the word-count reports in ``text.py``."""
 
 _TOKENS = r"""
 WITH t AS (

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the top-up reports in ``topups.py``."""
+"""Check SQL (DuckDB dialect) for the top-up reports in ``topups.py``."""
 
 #: Decoded, classified, distinct top-up records and their facts.
 TOPUP_FACTS_CTE = r"""
