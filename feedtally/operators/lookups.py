@@ -20,7 +20,7 @@ MAX_BROADCAST_ROWS = 2_000_000
 UNKNOWN_PROVINCE = "无"
 
 
-class LookupError_(ValueError):
+class LookupCheckError(ValueError):
     """A lookup table failed its load-time check."""
 
 
@@ -58,7 +58,7 @@ def province_dictionary(codes: DataFrame, max_broadcast_rows: int = MAX_BROADCAS
         F.min(F.when(bad, F.col("code"))).alias("first_bad"),
     ).first()
     if summary["bad_codes"]:
-        raise LookupError_(
+        raise LookupCheckError(
             f"province dictionary: code {summary['first_bad']!r} has two names or none "
             f"({summary['bad_codes']} such codes)")
     return CheckedLookup(pairs, int(summary["rows"]), max_broadcast_rows)

@@ -79,15 +79,16 @@ def with_outcome(df: DataFrame) -> DataFrame:
 
 
 def fact_rows(feed: DataFrame, dictionary: CheckedLookup, extra: list[str] | None = None,
-              extra_fields: list[str] | None = None) -> DataFrame:
+              extra_fields: list[str] | None = None, dedup: bool = True) -> DataFrame:
     """Usable notifications, one per record, with day, hour, province, amount, success.
 
     ``extra`` keeps more decoded columns (requestId, record_ts, ...) for
     reports that need them. Facts are filtered before deduplication, so only
-    narrow fact rows are shuffled.
+    narrow fact rows are shuffled. ``dedup=False`` skips that shuffle for a
+    source that already holds each record once (such as the feed archive).
     """
     checked = classify(decode(feed, extra_fields))
-    return facts_from_checked(checked, dictionary, extra)
+    return facts_from_checked(checked, dictionary, extra, dedup=dedup)
 
 
 def facts_from_checked(checked: DataFrame, dictionary: CheckedLookup,

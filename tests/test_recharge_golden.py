@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from feedtally.operators import recharge as R
-from feedtally.operators.lookups import LookupError_, province_dictionary
+from feedtally.operators.lookups import LookupCheckError, province_dictionary
 from tests.helpers import as_set, feed, provinces
 
 
@@ -104,9 +104,9 @@ def test_percent_half_up(spark):
 
 
 def test_dictionary_conflict_stops(spark):
-    with pytest.raises(LookupError_, match="'7'"):
+    with pytest.raises(LookupCheckError, match="'7'"):
         province_dictionary(provinces(spark, [("7", "A"), ("7", "B"), ("8", "C")]))
-    with pytest.raises(LookupError_):
+    with pytest.raises(LookupCheckError):
         province_dictionary(provinces(spark, [("9", None)]))
 
 
