@@ -39,3 +39,20 @@ def test_scan_reads_only_needed_columns(spark, tiny_dir):
 def test_top_k_limits_before_shuffle(spark, tiny_dir):
     plan = plan_of(topups.topup_top_phones_monthly(spark, tiny_dir))
     assert "WindowGroupLimit" in plan
+
+
+def test_bucketed_feed_deduplicates_without_shuffle(spark, tiny_dir):
+    from feedtally.operators import recharge as R
+    from feedtally.session import work_dir
+    path = work_dir(spark, "test-bucketed-feed")
+    name = "bucketed_recharge_feed_" + path.rsplit("-", 1)[1]
+    spark.read.parquet(f"{tiny_dir}/recharge_feed.parquet").write \
+        .bucketBy(8, "topic", "part_no", "record_offset").option("path", path).saveAsTable(name)
+    facts = R.fact_rows(spark.table(name), recharge.load_dictionary(spark, tiny_dir))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        facts.explain()
+    lines = buf.getvalue().splitlines()
+    exchanges = [x for x in lines if "Exchange" in x and "Broadcast" not in x]
+    # the only non-broadcast exchange left is the one inside the dictionary check
+    assert all("code" in x for x in exchanges)
