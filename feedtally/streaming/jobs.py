@@ -248,9 +248,10 @@ def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir:
                          dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
     """Decode the topic once per batch and feed all five recharge reports.
 
-    The batch's facts are cached once and feed: the control counters (running,
-    via state), failures per hour and province, province success and hourly
-    volume (per batch, stored under the batch id), and the quarantine.
+    The batch's facts are cached once and feed, each stored under the batch
+    id: the control counters (the batch's contribution; their sum over
+    batches is the all-time value), failures per hour and province, province
+    success and hourly volume, and the quarantine.
     """
     tables = {name: BatchTable(f"{out_dir}/{name}", ddl) for name, ddl in (
         ("failures", FAILURES_SCHEMA),
@@ -261,16 +262,18 @@ def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir:
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         checked = _recharge_checked(batch).persist()
         try:
-            facts = R.facts_from_checked(checked, dictionary, dedup=False).persist()
             tables["rejects"].write(checked.where(F.col("outcome").isin(*R.REJECT_REASONS))
                                     .select(*RECORD_KEY, F.col("outcome").alias("reason"), "value"),
                                     batch_id)
-            tables["control"].write(sum_counters(control_counter_rows(facts), ["field"],
-                                                 "decimal(38,2)"), batch_id)
-            tables["failures"].write(R.recharge_failures(facts), batch_id)
-            tables["province_success"].write(R.province_success(facts), batch_id)
-            tables["hourly"].write(R.recharge_hourly(facts), batch_id)
-            facts.unpersist()
+            facts = R.facts_from_checked(checked, dictionary, dedup=False).persist()
+            try:
+                tables["control"].write(sum_counters(control_counter_rows(facts), ["field"],
+                                                     "decimal(38,2)"), batch_id)
+                tables["failures"].write(R.recharge_failures(facts), batch_id)
+                tables["province_success"].write(R.province_success(facts), batch_id)
+                tables["hourly"].write(R.recharge_hourly(facts), batch_id)
+            finally:
+                facts.unpersist()
         finally:
             checked.unpersist()
 
