@@ -256,3 +256,25 @@ def test_lagging_partition_is_not_dropped(spark):
     job.await_all()
     running = as_set(J.hourly_from_batches(job.stores["report"].read(spark)), "hour", "orders")
     assert running == {("2026030112", 3), ("2026030110", 4)}
+
+
+def test_fan_out_stores_sum_to_batch_reports(spark):
+    src = tempfile.mkdtemp(prefix="src-")
+    write_batches(spark, src, golden_frames(spark))
+    job = J.recharge_reports_job(read_topic_files(spark, src, max_files_per_trigger=1),
+                                 dictionary(spark), work_dir(spark, "test-fan-out"), J.AVAILABLE_NOW)
+    job.await_all()
+    whole = golden_frames(spark)[0].unionByName(golden_frames(spark)[1])
+    facts = R.recharge_facts(whole, dictionary(spark))
+    hourly = job.stores["hourly"].read(spark)
+    assert as_set(J.hourly_from_batches(hourly)) == as_set(R.recharge_hourly(facts))
+    control = job.stores["control"].read(spark).groupBy("field").agg(F.sum("value").alias("v"))
+    got = {r["field"]: r["v"] for r in control.collect()}
+    totals = R.recharge_totals(facts).first()
+    assert (got["订单数"], got["充值金额"], got["充值成功数"]) == (
+        totals["orders"], totals["amount"], totals["successes"])
+    failures = job.stores["failures"].read(spark).groupBy("hour", "province") \
+        .agg(F.sum("failures").alias("failures"))
+    assert as_set(failures) == as_set(R.recharge_failures(facts))
+    assert job.stores["province_success"].read(spark).select("batch_id").distinct().count() == 2
+    assert as_set(job.stores["rejects"].read(spark), "record_offset", "reason") == {(4, "unparsable")}
