@@ -13,11 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtally.operators import recharge as R
 from feedtally.operators import lookups as L
 from feedtally.operators.lookups import CheckedLookup
-from feedtally.sources.tables import read_feed, read_table
+from feedtally.session import LoadedOnce
+from feedtally.sources.tables import read_feed, read_table, table_path
+
+
+_DICTIONARIES = LoadedOnce()
 
 
 def load_dictionary(spark: SparkSession, tables_dir: str) -> CheckedLookup:
-    return L.province_dictionary(read_table(spark, tables_dir, "province_codes"))
+    """The checked province dictionary, loaded once per application and file version."""
+    return _DICTIONARIES.get(
+        spark, table_path(tables_dir, "province_codes"),
+        lambda: L.province_dictionary(read_table(spark, tables_dir, "province_codes")))
 
 
 def facts(spark: SparkSession, tables_dir: str, extra: list[str] | None = None,

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.operators import ipranges as I
 from feedtally.operators import orders as O
-from feedtally.sources.tables import read_feed, read_table
+from feedtally.session import LoadedOnce
+from feedtally.sources.tables import read_feed, read_table, table_path
 
 
 def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,9 +18,14 @@ def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "ip_ranges")
 
 
+_INDEXES = LoadedOnce()
+
+
 def load_index(spark: SparkSession, tables_dir: str) -> I.RangeIndex:
-    """Check the range file and build the /16 block index once."""
-    return I.block_index(I.ip_range_table(_lines(spark, tables_dir)))
+    """Check the range file and build the /16 block index, once per application
+    and file version (the index is checkpointed, so later reports reuse it)."""
+    return _INDEXES.get(spark, table_path(tables_dir, "ip_ranges"),
+                        lambda: I.block_index(I.ip_range_table(_lines(spark, tables_dir))))
 
 
 def order_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

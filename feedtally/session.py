@@ -72,3 +72,30 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def file_signature(spark: SparkSession, path: str) -> tuple:
+    """(path, modification time, length) of a file or folder, to notice changes."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
+    return path, status.getModificationTime(), status.getLen()
+
+
+class LoadedOnce:
+    """Keeps one loaded value per Spark application and input signature.
+
+    Lookup tables are loaded and checked once at the start of a job; when an
+    application runs several reports over the same lookup file, they share
+    that load. A changed file (new modification time or length) or a new
+    application loads again.
+    """
+
+    def __init__(self):
+        self._values: dict = {}
+
+    def get(self, spark: SparkSession, path: str, load):
+        key = (spark.sparkContext.applicationId,) + file_signature(spark, path)
+        if key not in self._values:
+            self._values[key] = load()
+        return self._values[key]

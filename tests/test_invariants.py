@@ -192,3 +192,17 @@ def test_time_expressions_ignore_session_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
     assert all(tuple(r) == (1772366400123, 1772368200, 1772366400, dt.date(2026, 3, 1), "2026030112")
                for r in rows)
+
+
+def test_lookup_reloads_when_file_changes(spark):
+    import time
+    from feedtally.session import work_dir
+    from tests.helpers import provinces
+    d = work_dir(spark, "test-lookup-reload")
+    provinces(spark, [("100", "A")]).write.parquet(f"{d}/province_codes.parquet")
+    first = recharge.load_dictionary(spark, d)
+    assert recharge.load_dictionary(spark, d) is first
+    time.sleep(1.1)
+    provinces(spark, [("100", "A"), ("200", "B")]).write.mode("overwrite").parquet(f"{d}/province_codes.parquet")
+    second = recharge.load_dictionary(spark, d)
+    assert second is not first and second.rows == 2
