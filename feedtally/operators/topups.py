@@ -73,6 +73,14 @@ def topup_daily_normalized_total(facts_with_date: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("topups"), F.sum("money").cast("decimal(38,2)").alias("amount"))
 
 
+def topup_hourly_total(facts_with_date: DataFrame) -> DataFrame:
+    """Top-ups and exact total per hour key (first 13 characters of the date
+    text, 'yyyy-MM-dd HH'). Dates without an hour part give a shorter key and
+    form their own rows."""
+    return facts_with_date.groupBy(C.time_key("date", 13).alias("hour")).agg(
+        F.count(F.lit(1)).alias("topups"), F.sum("money").cast("decimal(38,2)").alias("amount"))
+
+
 def topup_monthly_sum(facts: DataFrame) -> DataFrame:
     """Per (month, phone) the sum of amounts each truncated toward zero to whole yuan."""
     return facts.groupBy("month", "phone").agg(

@@ -97,3 +97,8 @@ SELECT phone, min(ts) AS session_start, max(ts) AS session_end, count(*) AS topu
        CAST(sum(money) AS DECIMAL(38,2)) AS amount
 FROM t3 GROUP BY phone, sid
 """
+
+TOPUP_HOURLY_TOTAL_SQL = TOPUP_FACTS_CTE + """
+SELECT substr(date, 1, 13) AS hour, count(*) AS topups, CAST(sum(money) AS DECIMAL(38,2)) AS amount
+FROM f GROUP BY 1
+"""
