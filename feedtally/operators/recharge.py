@@ -186,6 +186,16 @@ def recharge_channel_success(facts_with_channel: DataFrame) -> DataFrame:
                     C.percent_half_up("successes", "orders").alias("success_pct"))
 
 
+def recharge_failure_messages(facts_with_message: DataFrame) -> DataFrame:
+    """Failed attempts per result message (``retMsg`` as sent, whole text) and province.
+
+    Distinct messages are few, so map-side partial aggregation reduces even
+    long message texts to one row per task before the shuffle.
+    """
+    failed = facts_with_message.where(F.col("success") == 0)
+    return failed.groupBy("retMsg", "province").agg(F.count(F.lit(1)).alias("failures"))
+
+
 def recharge_daily_province(facts: DataFrame) -> DataFrame:
     m = _measures(facts, "day", "province")
     return m.select("day", "province", "orders", "successes", "amount",

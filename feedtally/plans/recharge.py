@@ -99,6 +99,12 @@ def recharge_channel_success(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.recharge_channel_success(rows)
 
 
+def recharge_failure_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts per result message and province, to group failures by cause."""
+    rows = facts(spark, tables_dir, ["retMsg"], extra_fields=["retMsg"])
+    return R.recharge_failure_messages(rows)
+
+
 def recharge_daily_province(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per request day and province: attempts, successes, fee total, success percentage."""
     return R.recharge_daily_province(facts(spark, tables_dir))

@@ -21,7 +21,8 @@ WITH feed AS (
     CASE WHEN ok THEN json_extract_string(value, '$.provinceCode') END AS provinceCode,
     CASE WHEN ok THEN json_extract_string(value, '$.requestId') END AS requestId,
     CASE WHEN ok THEN json_extract_string(value, '$.receiveNotifyTime') END AS receiveNotifyTime,
-    CASE WHEN ok THEN json_extract_string(value, '$.channelCode') END AS channelCode
+    CASE WHEN ok THEN json_extract_string(value, '$.channelCode') END AS channelCode,
+    CASE WHEN ok THEN json_extract_string(value, '$.retMsg') END AS retMsg
   FROM dec
 ), cls AS (
   SELECT *, CASE
@@ -39,7 +40,7 @@ WITH feed AS (
   SELECT DISTINCT code, province FROM province_codes
 ), facts AS (
   SELECT c.topic, c.part_no, c.record_offset, c.record_ts, c.requestId, c.receiveNotifyTime,
-         c.provinceCode, c.channelCode,
+         c.provinceCode, c.channelCode, c.retMsg,
          substr(c.requestId, 1, 8) AS day, substr(c.requestId, 1, 10) AS hour,
          coalesce(d.province, '无') AS province,
          CASE WHEN c.bussinessRst = '0000' THEN CAST(trim(c.chargefee) AS DECIMAL(18,2))
@@ -198,3 +199,7 @@ SELECT channelCode, count(*) AS orders, CAST(sum(success) AS BIGINT) AS successe
        CAST(((2000 * sum(success) + count(*)) // (2 * count(*))) / 10 AS DECIMAL(4,1)) AS success_pct
 FROM f GROUP BY channelCode
 """
+
+RECHARGE_FAILURE_MESSAGES_SQL = RECHARGE_FACTS_CTE + """
+SELECT retMsg, province, count(*) AS failures FROM f WHERE success = 0 GROUP BY retMsg, province
+"""
