@@ -18,8 +18,9 @@ log = logging.getLogger(__name__)
 
 #: Settings every job relies on. Time keys are cut from UTC text, adaptive
 #: execution coalesces small shuffles and splits skewed join partitions, and
-#: stream state lives in RocksDB so that unbounded keys (hours, phones) spill
-#: to disk instead of executor memory.
+#: stream state lives in RocksDB so that unbounded keys (hours, phones, record
+#: keys) spill to disk instead of executor memory; changelog checkpointing
+#: uploads only each batch's changes.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -27,6 +28,7 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
