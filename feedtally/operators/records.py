@@ -50,8 +50,10 @@ def json_fields(value: Column, fields: list[str]) -> tuple[Column, Column]:
     schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
                           + [T.StructField("_corrupt", T.StringType())])
     parsed = F.from_json(value, schema, JSON_OPTIONS)
+    # Spark's parser stops after the first complete object, so text after it
+    # (other than JSON whitespace) is checked for separately.
     ok = F.coalesce(parsed.isNotNull() & parsed["_corrupt"].isNull()
-                    & F.rtrim(value).endswith("}"), F.lit(False))
+                    & F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
     return parsed, ok
 
 

@@ -125,3 +125,10 @@ def test_latency_and_lateness(spark, dictionary):
     assert bands == {("under_1m", 1), ("1h_to_1d", 1), ("unparsed", 1)}
     late = as_set(R.late_notifications(facts), "record_offset", "lag_seconds")
     assert late == {(1, 7201)}
+
+
+def test_json_whitespace_and_trailing_text(spark):
+    values = ['{"serviceName":"x"}\n', '\t{"serviceName":"x"} \r\n', '{"serviceName":"x"} junk',
+              '{"serviceName":"x",}', '[{"serviceName":"x"}]']
+    got = {r["record_offset"]: r["ok"] for r in R.recharge_decode(feed(spark, "t", values)).collect()}
+    assert got == {0: True, 1: True, 2: False, 3: False, 4: False}
