@@ -15,6 +15,7 @@ def test_kafka_options_cap_intake_per_partition():
     opts = kafka_options("broker:9092", ["recharge-notify", "phone-topup"], partitions=4)
     assert opts["subscribe"] == "recharge-notify,phone-topup"
     assert opts["startingOffsets"] == "earliest"
+    assert opts["failOnDataLoss"] == "true"
     assert opts["maxOffsetsPerTrigger"] == str(100 * 3 * 4)
     assert "maxOffsetsPerTrigger" not in kafka_options("b:1", ["t"])
 
