@@ -64,13 +64,15 @@ def feed_partitions(records: DataFrame) -> DataFrame:
         F.min("record_offset").alias("first_offset"), F.max("record_offset").alias("last_offset"))
 
 
-def resume_positions(saves: DataFrame, records: DataFrame) -> DataFrame:
+def resume_positions(saves: DataFrame, records: DataFrame | None = None,
+                     parts: DataFrame | None = None) -> DataFrame:
     """Where each group resumes each partition of the topics it saves.
 
     A saved partition resumes at its latest save; a partition present in the
     feed but never saved by the group starts at the smallest offset present.
+    ``parts`` (from ``feed_partitions``) may be given instead of ``records``.
     """
-    parts = feed_partitions(records)
+    parts = parts if parts is not None else feed_partitions(records)
     saved = latest_saves(saves)
     group_topics = saves.select("group_id", "topic").distinct()
     known = group_topics.join(parts, "topic").select("group_id", "topic", "part_no") \
@@ -84,15 +86,18 @@ def resume_positions(saves: DataFrame, records: DataFrame) -> DataFrame:
 
 
 def consumer_lag(positions: DataFrame, records: DataFrame,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+                 parts: DataFrame | None = None) -> DataFrame:
     """Records still to read after each group's resume position.
 
     The positions table has one row per group and partition, so it is
     broadcast (after a size check) and the records are never shuffled by
     partition: each task counts its own records per group and partition.
+    ``positions`` should be materialized (checkpointed) by the caller, as it
+    is both counted and joined; ``parts`` reuses a per-partition summary.
     """
-    parts = feed_partitions(records).select(
-        "topic", "part_no", (F.col("last_offset") + 1).alias("end_offset"))
+    parts = parts if parts is not None else feed_partitions(records)
+    parts = parts.select("topic", "part_no", (F.col("last_offset") + 1).alias("end_offset"))
     offsets = records.select("topic", "part_no", "record_offset").distinct()
     rows = positions.count()
     pos = positions.select("group_id", "topic", "part_no", "start_offset")

@@ -11,6 +11,7 @@ from feedtally.operators import recharge as R
 from feedtally.operators import topups as T
 from feedtally.operators.records import distinct_records
 from feedtally.schemas import RECORD_KEY
+from feedtally.session import checkpoint_root
 from feedtally.sources.tables import read_feed, read_table
 
 FEEDS = ["recharge_feed", "topup_feed", "order_feed"]
@@ -42,10 +43,18 @@ def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records each consumer group still has to read per partition."""
+    """Records each consumer group still has to read per partition.
+
+    The per-partition summary and the resume positions (one row per group
+    and partition) are checkpointed once, so the feeds are read twice in all:
+    once for the summary and once to count the records still pending.
+    """
+    checkpoint_root(spark)
     records = all_records(spark, tables_dir)
     saves = read_table(spark, tables_dir, "stream_positions")
-    return P.consumer_lag(P.resume_positions(saves, records), records)
+    parts = P.feed_partitions(records).checkpoint(eager=True)
+    positions = P.resume_positions(saves, parts=parts).checkpoint(eager=True)
+    return P.consumer_lag(positions, records, parts=parts)
 
 
 def record_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
