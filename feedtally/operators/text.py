@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedtally.functions import columns as C
+from feedtally.session import checkpoint_root
 
 
 def word_tokens(lines: DataFrame, value_col: str = "value") -> DataFrame:
@@ -87,7 +88,13 @@ def frequent_words_approx(tokens: DataFrame, support: float = 0.001,
     eps = 1.0 / (k + 1)
     summaries = tokens.select("word").mapInPandas(_misra_gries(k), _SUMMARY)
     merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
-    n = merged.where(F.col("word").isNull()).select("total").scalar()
+    # The merged summaries (at most k counters per input partition, summed per
+    # token) are written once to the checkpoint folder, so the token total and
+    # the estimates come from one pass over the tokens.
+    checkpoint_root(tokens.sparkSession)
+    merged = merged.checkpoint(eager=True)
+    n = merged.where(F.col("word").isNull()).select("total").first()
+    total = int(n[0]) if n is not None and n[0] is not None else 0
     est = merged.where(F.col("word").isNotNull())
-    return est.where(F.col("cnt") >= (F.lit(support) - F.lit(eps)) * n) \
+    return est.where(F.col("cnt") >= F.lit((support - eps) * total)) \
         .select("word", F.col("cnt").cast("long").alias("count_est"))
