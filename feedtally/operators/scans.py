@@ -24,6 +24,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedtally.session import checkpoint_root
+
 #: Bucket shifts for 63-bit keys (IP numbers, offsets): level 0 windows run per
 #: 2**24-wide block, level 1 per 2**48-wide block, and the top level orders at
 #: most 2**15 summaries per group.
@@ -37,17 +39,24 @@ SECOND_SHIFTS = (8, 20)
 def ordered_scan(df: DataFrame, key: str, *, by: Sequence[str] = (), ties: Sequence[str] = (),
                  prev_max: str | None = None, next_min: str | None = None,
                  out_prev: str = "prev_max", out_next: str = "next_min",
-                 shifts: Sequence[int] = WIDE_SHIFTS) -> DataFrame:
+                 shifts: Sequence[int] = WIDE_SHIFTS, materialize: bool = True) -> DataFrame:
     """Add ``out_prev`` (max of ``prev_max`` over strictly earlier rows) and
     ``out_next`` (min of ``next_min`` over strictly later rows).
 
     Rows are ordered within each ``by`` group by ``key`` (a long) and then by
     ``ties``; give ties that make the order total for repeatable results.
+
+    Every level reads the input again, so by default the input is written
+    once to the session's checkpoint folder (``checkpoint``), which also cuts
+    its lineage; the levels then read that copy instead of recomputing it.
     """
     by = list(by)
     ties = list(ties)
     buckets = [f"_b{j}" for j in range(len(shifts))]
     base = df
+    if materialize:
+        checkpoint_root(df.sparkSession)
+        base = base.checkpoint(eager=True)
     for name, s in zip(buckets, shifts):
         base = base.withColumn(name, F.shiftright(F.col(key).cast("long"), s))
 
