@@ -37,9 +37,15 @@ def feed_arrival_per_minute(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def resume_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Where each consumer group resumes each partition."""
+    """Where each consumer group resumes each partition.
+
+    The per-partition summary of the feeds is used twice, so it is
+    checkpointed once and the feeds are read a single time.
+    """
+    checkpoint_root(spark)
     saves = read_table(spark, tables_dir, "stream_positions")
-    return P.resume_positions(saves, all_records(spark, tables_dir))
+    parts = P.feed_partitions(all_records(spark, tables_dir)).checkpoint(eager=True)
+    return P.resume_positions(saves, parts=parts)
 
 
 def consumer_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
