@@ -35,8 +35,8 @@ from feedtally.llm.common import corpus_table, row_id, sized_for_join, stored
 from feedtally.llm.spans import without
 
 SEED = 16  # bytes
-SEGMENTS_PER_SHARD = 10_000
-SHARD_BYTES = 4 << 20
+SEGMENTS_PER_SHARD = 5_000
+SHARD_BYTES = 1 << 20
 
 
 def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,27 +87,43 @@ def text_segments(docs: DataFrame, length: int, contents: bool) -> DataFrame:
 def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
     """Positions of ``data`` in the order of their next ``depth`` bytes or more (Larsson-Sadakane)."""
     n = len(data)
+    place = np.arange(n, dtype=np.uint64)
     words = np.lib.stride_tricks.as_strided(np.concatenate((data, np.zeros(7, np.uint8))), (n, 8), (1, 1)).copy().view(">u8").ravel()
-    order = np.argsort(words, kind="stable")
-    fresh = np.append(True, np.diff(words[order].astype("<u8")) != 0)
+    order, fresh = sort_packed(words.astype("<u8") >> np.uint64(24), 40)
     rank = np.empty(n, np.int64)
-    rank[order] = np.maximum.accumulate(np.where(fresh, np.arange(n), 0))
-    known = 8
+    rank[order] = np.maximum.accumulate(np.where(fresh, place.view(np.int64), 0))
+    known = 5
     tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))  # slots of groups with more than one position
     while known < depth and len(tied):
         at = order[tied]
-        following = np.where(at + known < n, rank[np.minimum(at + known, n - 1)] + 1, 0)
         group = rank[at]
-        sort = np.lexsort((following, group))
-        at, following, group = at[sort], following[sort], group[sort]
+        following = np.where(at + known < n, rank[np.minimum(at + known, n - 1)] + 1, 0)
+        number = np.cumsum(np.append(False, np.diff(group) != 0))  # groups stand in order already
+        bits = n.bit_length()
+        sort, fresh = sort_packed((number.astype(np.uint64) << np.uint64(bits)) | following.astype(np.uint64), int(number[-1]).bit_length() + bits)
+        at = at[sort]
         order[tied] = at
-        fresh = np.append(True, (np.diff(group) != 0) | (np.diff(following) != 0))
         rank[at] = tied[np.maximum.accumulate(np.where(fresh, np.arange(len(at)), 0))]
         tied = tied[~(fresh & np.append(fresh[1:], True))]
         known *= 2
     return order
 
 
+def sort_packed(keys: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order of ``keys`` of so many bits, and which of the sorted ones differ from the one before.
+
+    Where key and position fit in 64 bits together, sorting them as one number is many times faster.
+    """
+    room = np.uint64(len(keys).bit_length())
+    if bits + int(room) <= 64:
+        both = np.sort((keys << room) | np.arange(len(keys), dtype=np.uint64))
+        order, keys = (both & np.uint64((1 << int(room)) - 1)).astype(np.int64), both >> room
+    else:
+        order = np.argsort(keys)
+        keys = keys[order]
+    return order, np.append(True, keys[1:] != keys[:-1])
+
+
 def common_prefixes(data: np.ndarray, before: np.ndarray, first: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Bytes, up to ``length``, that each position shares with the position ``before`` it in order (Kasai).
 
