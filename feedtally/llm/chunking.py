@@ -24,7 +24,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table, row_id, sized_for_join, stored
+from feedtally.llm.common import corpus_table, row_id, sized_for_join, small_batches, stored
 from feedtally.llm.spans import without
 
 #: One random 32-bit number for each byte value.
@@ -74,6 +74,7 @@ def chunks(docs: DataFrame) -> DataFrame:
                        np.array(starts, np.int32), np.array(ends, np.int32), both[:, 0], both[:, 1]]
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=[f.split()[0] for f in CHUNKS.split(", ")])
 
+    small_batches(docs.sparkSession)
     filled = docs.where(F.octet_length("text") > 0)
     return filled.select(*row_id(), F.col("text").cast("binary")).mapInArrow(run, CHUNKS)
 

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table
+from feedtally.llm.common import corpus_table, small_batches
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 
@@ -127,6 +127,7 @@ def scan(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 8, types)],
                                              names=[f.split()[0] for f in RESULT.split(", ")])
 
+    small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, RESULT)
 
 

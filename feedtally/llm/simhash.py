@@ -26,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table, stored
+from feedtally.llm.common import corpus_table, small_batches, stored
 from feedtally.llm.components import smallest_reachable
 
 #: Fingerprints of one key that are compared with all others of it; more are first split by the other segment's bytes.
@@ -51,6 +51,7 @@ def fingerprint(text: str, width: int = 3) -> int:
 
 def with_fingerprint(docs: DataFrame, width: int = 3) -> DataFrame:
     """Each document as ``row`` (all its columns) with its fingerprint as a long."""
+    small_batches(docs.sparkSession)
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text").alias("text"))
 
     @F.pandas_udf("long")

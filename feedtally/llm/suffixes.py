@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table, row_id, sized_for_join, stored
+from feedtally.llm.common import corpus_table, row_id, sized_for_join, small_batches, stored
 from feedtally.llm.spans import without
 
 SEED = 16  # bytes
@@ -80,6 +80,7 @@ def text_segments(docs: DataFrame, length: int, contents: bool) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types)],
                                              names=[f.split()[0] for f in schema.split(", ")])
 
+    small_batches(docs.sparkSession)
     long_enough = docs.where(F.octet_length("text") >= length)
     return long_enough.select(*row_id(), F.col("text").cast("binary")).mapInArrow(run, schema)
 

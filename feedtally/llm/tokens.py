@@ -27,10 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table
+from feedtally.llm.common import corpus_table, small_batches
 
 #: Entries that a task's table of known words may hold before it starts anew.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 150_000
 
 #: Characters of a text that are read at a time.
 CHUNK = 1 << 20
@@ -160,6 +160,7 @@ def count_tokens(docs: DataFrame, model: str, limit: int = 4096) -> DataFrame:
             counts = pa.array([count(text.as_py() or "") for text in batch.column(2)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts], names=["doc_id", "n_bytes", "n_tokens"])
 
+    small_batches(docs.sparkSession)
     sized = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text")
     counted = sized.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)

@@ -32,7 +32,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table, sized_for_join, stored
+from feedtally.llm.common import corpus_table, sized_for_join, small_batches, stored
 from feedtally.session import work_dir
 
 #: Inflated bytes after which a task begins another archive.
@@ -73,6 +73,7 @@ def _files(found: list[tuple[str, int]]) -> pa.RecordBatch:
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Writes ``pages`` (page_id, url, html) as archives of one gzip stream each; returns their names and sizes."""
+    small_batches(pages.sparkSession)
     payload = F.coalesce("html", F.lit(""))
     hashed = pages.select(F.col("page_id").cast("long"), "url", payload.alias("html"), F.sha1(payload.cast("binary")).alias("sha1"))
     shared = stored(hashed.groupBy("sha1").agg(F.count("*").alias("n"), F.max("page_id").alias("original")).where("n > 1").drop("n"))
