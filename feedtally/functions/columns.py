@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 #: A decimal number as the feeds write it: optional sign, digits, optional
 #: point with digits. Checked after trimming blanks.
-DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 #: A whole number: optional minus sign and digits (no blanks, no plus sign).
-INTEGER_TEXT = r"^-?[0-9]+$"
+INTEGER_TEXT = r"^-?[0-9]+\z"
 #: Digits only, the form of the numeric fields of the IP range file.
-DIGITS_TEXT = r"^[0-9]+$"
+DIGITS_TEXT = r"^[0-9]+\z"
 #: One group of decimal digits worth 0 to 255 (leading zeros allowed).
 _OCTET = r"0*(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 #: A dotted IPv4 address whose four numbers are each 0 to 255.
-IPV4_TEXT = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}$"
+IPV4_TEXT = rf"^{_OCTET}\.{_OCTET}\.{_OCTET}\.{_OCTET}\z"
 #: A leading year-month-day with one- or two-digit month and day, followed by
 #: the end of the text or a blank.
-LOOSE_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( |$)"
+LOOSE_DAY = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( |\z)"
 #: Seventeen digits: yyyyMMddHHmmssSSS.
-MILLIS_TEXT = r"^[0-9]{17}$"
+MILLIS_TEXT = r"^[0-9]{17}\z"
 
 IPV4_MAX = 4294967295
 

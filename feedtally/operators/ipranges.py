@@ -150,9 +150,9 @@ def consolidate(ranges: DataFrame) -> DataFrame:
     it. Ranges are disjoint, so the members of a chain are adjacent in address
     order, and the chain of a range is the last chain start at or before it.
     """
-    prior = ranges.select(F.col("province").alias("_p"), (F.col("hi") + 1).alias("_next"))
+    prior = ranges.select(F.col("province").alias("_p"), F.col("hi").alias("_hi"))
     heads = ranges.join(prior, (ranges["province"].eqNullSafe(prior["_p"]))
-                        & (ranges["lo"] == prior["_next"]), "left_anti") \
+                        & (ranges["lo"] - 1 == prior["_hi"]), "left_anti") \
         .select("lo", F.lit(True).alias("_head"))
     marked = ranges.join(heads, "lo", "left") \
         .withColumn("_head_lo", F.when(F.col("_head"), F.col("lo")))

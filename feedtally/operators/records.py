@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 #: Strict JSON: no single quotes, NaN, leading zeros or raw control characters.
 JSON_OPTIONS = {
     "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "_corrupt",
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "allowNumericLeadingZeros": "false",
@@ -39,21 +38,22 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
-def json_fields(value: Column, fields: list[str]) -> tuple[Column, Column]:
-    """Parse ``value`` as one JSON object and return (struct of text fields, ok flag).
+def json_fields(value: Column, fields: list[str]) -> tuple[dict[str, Column], Column]:
+    """Parse ``value`` as one JSON object and return (text of each field, ok flag).
 
     Fields are matched by exact, case-sensitive name. A JSON string comes back
     as is; a number, object or array as its JSON text; an absent or null field
     as NULL. ``ok`` is false for NULL, empty, cut-off or non-object values, and
     then every field is NULL.
     """
-    schema = T.StructType([T.StructField(f, T.StringType()) for f in fields]
-                          + [T.StructField("_corrupt", T.StringType())])
-    parsed = F.from_json(value, schema, JSON_OPTIONS)
-    # Spark's parser stops after the first complete object, so text after it
-    # (other than JSON whitespace) is checked for separately.
-    ok = F.coalesce(parsed.isNotNull() & parsed["_corrupt"].isNull()
+    # As the only element of an array, so that a second object or other text after the first is an error.
+    schema = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in fields]))
+    array = F.from_json(F.concat(F.lit("["), value, F.lit("\n]")), schema, JSON_OPTIONS)
+    found = F.get(array, F.lit(0))
+    ok = F.coalesce((F.size(array) == 1) & found.isNotNull()
                     & F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+    # Variants keep a number's digits; read as text it could turn into 1.0E-4.
+    parsed = {f: F.try_variant_get(found[f], F.lit("$"), "string") for f in fields}
     return parsed, ok
 
 

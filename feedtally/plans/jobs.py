@@ -162,13 +162,13 @@ MART_QUERIES = {
     "topup_daily_phone_counts": """
         SELECT substr(get_json_object(value, '$.date'), 1, 10) AS day,
                count(DISTINCT get_json_object(value, '$.phoneNum')) AS phones,
-               count(*) AS records
+               count(DISTINCT topic, part_no, record_offset) AS records
         FROM topup_feed GROUP BY 1
     """,
     "feed_records_per_topic": """
         SELECT topic, count(DISTINCT part_no) AS partitions, count(*) AS rows
-        FROM (SELECT topic, part_no FROM recharge_feed UNION ALL SELECT topic, part_no FROM topup_feed
-              UNION ALL SELECT topic, part_no FROM order_feed) GROUP BY topic
+        FROM (SELECT topic, part_no, record_offset FROM recharge_feed UNION SELECT topic, part_no, record_offset FROM topup_feed
+              UNION SELECT topic, part_no, record_offset FROM order_feed) GROUP BY topic
     """,
 }
 

@@ -62,6 +62,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors reach")
     if not root:
         root = tempfile.mkdtemp(prefix="feedtally-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
@@ -84,6 +86,12 @@ def file_signature(spark: SparkSession, path: str) -> tuple:
     return path, status.getModificationTime(), status.getLen()
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any file system that Spark reaches."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 class LoadedOnce:
     """Keeps one loaded value per Spark application and input signature.
 
