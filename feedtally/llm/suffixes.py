@@ -8,7 +8,8 @@ elsewhere, in the same text or another.
    equal seeds. A text thus falls into segments: neighbouring strings with the
    same seed. Seeds that occur once need no more work, and where all segments of
    a seed are equal, all of their strings repeat.
-2. The other segments are dealt to shards by seed. Each shard builds a suffix
+2. The other segments are dealt to shards by seed, one for each distinct content
+   (copies repeat as a whole). Each shard builds a suffix
    array over its distinct segments by Larsson-Sadakane refinement (ranks by 8
    bytes, doubled; only groups still tied are sorted again) and takes common
    prefixes with Kasai's method. Neighbours that share ``length`` bytes repeat.
@@ -62,21 +63,19 @@ def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.
 
 def text_segments(docs: DataFrame, length: int, contents: bool) -> DataFrame:
     """Segments of every text: row ids, at, starts and seed; or seed and content hash alone."""
-    schema = "seed long, content long" if contents else "row_doc long, row_text long, at int, starts int, seed long"
+    schema = "seed long, content long" if contents else "row_doc long, row_text long, at int, starts int, seed long, content long"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [[np.zeros(0, np.int64)] * (2 if contents else 5)]
+            rows = [[np.zeros(0, np.int64)] * (2 if contents else 6)]
             for row_doc, row_text, text in zip(*(batch.column(i).to_pylist() for i in range(3))):
                 at, starts, seeds = segments(np.frombuffer(text, np.uint8), length)
-                if contents:
-                    view = memoryview(text)
-                    hashes = [xxhash.xxh3_64_intdigest(view[a:a + n + length - 1]) for a, n in zip(at.tolist(), starts.tolist())]
-                    rows.append([seeds, np.array(hashes, np.uint64).view(np.int64)])
-                else:
-                    rows.append([np.full(len(at), row_doc), np.full(len(at), row_text), at, starts, seeds])
+                view = memoryview(text)
+                hashes = [xxhash.xxh3_64_intdigest(view[a:a + n + length - 1]) for a, n in zip(at.tolist(), starts.tolist())]
+                both = [seeds, np.array(hashes, np.uint64).view(np.int64)]
+                rows.append(both if contents else [np.full(len(at), row_doc), np.full(len(at), row_text), at, starts, *both])
             columns = [np.concatenate(c) for c in zip(*rows)]
-            types = [pa.int64()] * 2 if contents else [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64()]
+            types = [pa.int64()] * 2 if contents else [pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c.astype(t.to_pandas_dtype())) for c, t in zip(columns, types)],
                                              names=[f.split()[0] for f in schema.split(", ")])
 
@@ -179,9 +178,9 @@ def _found(rows: list[tuple]) -> pa.RecordBatch:
 
 
 def search_shards(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated starts in ``pieces`` (row ids, at, seed, shards, shard, segment), as row ids, at and number of starts.
+    """Repeated starts in ``pieces`` (row ids, at, seed, shards, shard, copied, segment), as row ids, at and number of starts.
 
-    For seeds in several shards also the hash of each distinct string, with its
+    A segment that is ``copied`` repeats as a whole; it is there as a partner for others. For seeds in several shards also the hash of each distinct string, with its
     row and start while it has no partner in the shard.
     """
     def search(owners: dict[bytes, list[tuple]]) -> pa.RecordBatch:
@@ -189,13 +188,13 @@ def search_shards(pieces: DataFrame, length: int) -> DataFrame:
         texts = list(owners)
         for text, same in zip(texts, repeated_starts(texts, length)):
             own = owners[text]
-            if len(own) > 1:
+            if len(own) > 1 or own[0][4]:
                 same = np.ones(len(same), bool)
             edges = np.flatnonzero(np.diff(np.concatenate(([0], same.view(np.int8), [0]))))
             runs = list(zip(edges[::2].tolist(), edges[1::2].tolist()))
-            rows += [(d, t, at + a, b - a, None) for d, t, at, _ in own for a, b in runs]
+            rows += [(d, t, at + a, b - a, None) for d, t, at, _, copied in own if not copied for a, b in runs]
             if own[0][3] > 1:
-                d, t, at, _ = own[0]
+                d, t, at = own[0][:3]
                 hashes = np.array([xxhash.xxh3_64_intdigest(text[i:i + length]) for i in range(len(same))], np.uint64).view(np.int64)
                 rows += [(None, None, None, None, h) if same[i] else (d, t, at + i, 1, h) for i, h in enumerate(hashes.tolist())]
         return _found(rows)
@@ -204,18 +203,18 @@ def search_shards(pieces: DataFrame, length: int) -> DataFrame:
         owners: dict[bytes, list[tuple]] = {}
         size, last = 0, None
         for batch in batches:
-            for d, t, at, shards, seed, shard, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for d, t, at, shards, copied, seed, shard, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if (seed, shard) != last and size > SHARD_BYTES:
                     yield search(owners)
                     owners, size = {}, 0
                 last = seed, shard
                 if text not in owners:
                     owners[text], size = [], size + len(text)
-                owners[text].append((d, t, at, shards))
+                owners[text].append((d, t, at, shards, copied))
         if owners:
             yield search(owners)
 
-    dealt = pieces.select("row_doc", "row_text", "at", "shards", "seed", "shard", "segment")
+    dealt = pieces.select("row_doc", "row_text", "at", "shards", "copied", "seed", "shard", "segment")
     return dealt.repartition("seed", "shard").sortWithinPartitions("seed", "shard").mapInArrow(run, FOUND)
 
 
@@ -239,15 +238,19 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     seeds = stored(seeds.select("seed", "equal", F.ceil(F.col("n") / SEGMENTS_PER_SHARD).cast("int").alias("shards")))
     # A row that is there twice repeats as a whole.
     live = stored(text_segments(docs, length, contents=False).join(sized_for_join(seeds), "seed")
-                  .groupBy("row_doc", "row_text", "at", "starts", "seed", "shards", "equal").count()
+                  .groupBy("row_doc", "row_text", "at", "starts", "seed", "content", "shards", "equal").count()
                   .withColumn("equal", F.col("equal") | (F.col("count") > 1)).drop("count"))
-    asked = live.where("not equal")
+    # One segment of each content is searched, however many copies there are.
+    place = F.struct("row_doc", "row_text", "at", "starts")
+    kinds = stored(live.where("not equal").groupBy("seed", "content", "shards").agg(F.min(place).alias("one"), (F.count("*") > 1).alias("copied")))
+    copied = live.where("not equal").join(sized_for_join(kinds.where("copied").select("seed", "content")), ["seed", "content"], "left_semi")
+    asked = kinds.select("one.*", "seed", "shards", "copied")
     texts = docs.select(*row_id(), F.col("text").cast("binary").alias("text"))
     pieces = texts.join(sized_for_join(asked), ["row_doc", "row_text"]).withColumn(
         "segment", F.expr(f"substring(text, at + 1, starts + {length - 1})")).withColumn(
         "shard", F.pmod(F.xxhash64("segment"), "shards"))
     found = stored(search_shards(pieces, length))
-    repeats = (live.where("equal").select("row_doc", "row_text", "at", "starts")
+    repeats = (live.where("equal").unionByName(copied).select("row_doc", "row_text", "at", "starts")
                .unionByName(found.where("string is null").drop("string"))
                .unionByName(merge_shards(found.where("string is not null")).drop("string")))
     span = F.struct(F.col("at").alias("start"), (F.col("at") + F.col("starts") + length - 1).alias("end"))
