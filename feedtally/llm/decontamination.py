@@ -81,7 +81,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, similar: float = 0.8) -> D
     found = stored(windows(docs, items).withColumn("print", simhash("window")))
     near = F.bit_count(F.expr("print ^ item_print"))
     pairs = (found.select("row_doc", "row_text", "start", "size", "print", F.inline(blocks("print", 0)))
-             .join(index.hint("merge"), ["size", "block", "value"])  # thousands of rows an item: not to be broadcast.where(near <= 4 * (BLOCK_RADIUS + 1) - 1)
+             .join(index.hint("merge"), ["size", "block", "value"])  # thousands of rows an item: not to be broadcast
+             .where(near <= 4 * (BLOCK_RADIUS + 1) - 1)
              .select("row_doc", "row_text", "start", "size", "item_id", near.alias("distance")).distinct())
     both = (pairs.join(found.drop("print"), ["row_doc", "row_text", "start", "size"])
             .join(items.drop("item_print"), "item_id").select("row_doc", "row_text", "item_id", F.col("start").cast("long").alias("first_word"), "distance",
