@@ -33,7 +33,8 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
     printed = simhash.with_fingerprint(docs)
     small = stored(printed.select(*[c.alias(n) for c, n in zip(row_id_of_row(), ("row_doc", "row_text"))], "row.doc_id", "fingerprint"))
     groups = simhash.near_groups(small.select("doc_id", "fingerprint"))
-    first = small.join(groups, "fingerprint").groupBy("component_id").agg(F.min(F.struct("row_doc", "row_text")).alias("first"))
+    first = (small.groupBy("fingerprint").agg(F.min(F.struct("row_doc", "row_text")).alias("first"))
+             .join(groups, "fingerprint").groupBy("root").agg(F.min("first").alias("first")))
     kept = stored(first.select("first.*").distinct())
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *row_id())
     return rows.join(sized_for_join(kept), ["row_doc", "row_text"], "left_semi").dropDuplicates(["row_doc", "row_text"]).select("row.*")

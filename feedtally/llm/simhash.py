@@ -139,12 +139,15 @@ def linked(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
 
 
 def near_groups(printed: DataFrame, radius: int = 3) -> DataFrame:
-    """fingerprint and component_id of each distinct fingerprint of ``printed`` (fingerprint, doc_id; stored)."""
+    """fingerprint, root and component_id of each distinct fingerprint of ``printed`` (fingerprint, doc_id; stored).
+
+    ``root`` tells groups apart, also those without any id, whose component_id is null.
+    """
     own = stored(printed.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     roots = smallest_reachable(linked(own.select("fingerprint"), radius))
     rooted = own.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
     groups = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(groups, "root").select("fingerprint", "component_id")
+    return rooted.join(groups, "root").select("fingerprint", "root", "component_id")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
