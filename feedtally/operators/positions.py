@@ -12,11 +12,10 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import columns as C
-from feedtally.operators.lookups import MAX_BROADCAST_ROWS
 from feedtally.operators.records import distinct_records
 from feedtally.schemas import RECORD_KEY
 
@@ -85,26 +84,35 @@ def resume_positions(saves: DataFrame, records: DataFrame | None = None,
         F.col("start_offset").isNotNull().alias("saved"))
 
 
-def consumer_lag(positions: DataFrame, records: DataFrame,
-                 max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                 parts: DataFrame | None = None) -> DataFrame:
+#: Offsets per block when pending records are counted.
+BLOCK_OFFSETS = 1 << 16
+
+
+def consumer_lag(positions: DataFrame, records: DataFrame, parts: DataFrame | None = None,
+                 block_offsets: int = BLOCK_OFFSETS) -> DataFrame:
     """Records still to read after each group's resume position.
 
-    The positions table has one row per group and partition, so it is
-    broadcast (after a size check) and the records are never shuffled by
-    partition: each task counts its own records per group and partition.
+    Records are counted once per block of offsets, for all groups together. A
+    group's pending records are those of the blocks after its position's, plus
+    the later ones in that block itself, which alone are compared one by one.
     ``positions`` should be materialized (checkpointed) by the caller, as it
-    is both counted and joined; ``parts`` reuses a per-partition summary.
+    is read several times; ``parts`` reuses a per-partition summary.
     """
     parts = parts if parts is not None else feed_partitions(records)
     parts = parts.select("topic", "part_no", (F.col("last_offset") + 1).alias("end_offset"))
-    offsets = records.select("topic", "part_no", "record_offset").distinct()
-    rows = positions.count()
-    pos = positions.select("group_id", "topic", "part_no", "start_offset")
-    pos_side = F.broadcast(pos) if rows <= max_broadcast_rows else pos
-    pending = offsets.join(pos_side, ["topic", "part_no"]) \
-        .where(F.col("record_offset") >= F.col("start_offset")) \
-        .groupBy("group_id", "topic", "part_no").agg(F.count(F.lit(1)).alias("pending"))
+    key = ["topic", "part_no", "_block"]
+    offsets = records.select("topic", "part_no", "record_offset").distinct() \
+        .withColumn("_block", F.floor(F.col("record_offset") / block_offsets))
+    starts = positions.where(F.col("start_offset").isNotNull()).select(
+        "group_id", "topic", "part_no", "start_offset", F.floor(F.col("start_offset") / block_offsets).alias("_block"))
+    same_block = offsets.join(starts, key).where(F.col("record_offset") >= F.col("start_offset")) \
+        .groupBy("group_id", "topic", "part_no").agg(F.count(F.lit(1)).alias("n"))
+    counts = offsets.groupBy(*key).agg(F.count(F.lit(1)).alias("n"))
+    later = Window.partitionBy("topic", "part_no").orderBy("_block").rangeBetween(1, Window.unboundedFollowing)
+    after = counts.unionByName(starts.select("group_id", *key), allowMissingColumns=True) \
+        .withColumn("n", F.sum("n").over(later)).where(F.col("group_id").isNotNull()) \
+        .select("group_id", "topic", "part_no", "n")
+    pending = same_block.unionByName(after).groupBy("group_id", "topic", "part_no").agg(F.sum("n").alias("pending"))
     return positions.join(parts, ["topic", "part_no"], "left") \
         .join(pending, ["group_id", "topic", "part_no"], "left") \
         .select("group_id", "topic", "part_no", "start_offset", "end_offset",

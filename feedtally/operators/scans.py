@@ -2,8 +2,7 @@
 
 ``ordered_scan`` gives each row the largest value of a column over all rows
 before it and the smallest over all rows after it, in the order of a numeric
-key. That is what overlap checks, gap-and-island merging and sessionization
-need. A plain window ordered by the key would send every row of a group to one
+key. That is what overlap checks and gap-and-island merging need. A plain window ordered by the key would send every row of a group to one
 task; here the key is cut into buckets at several widths:
 
 * level 0 windows run per finest bucket (rows of one narrow key span),
@@ -30,10 +29,6 @@ from feedtally.session import checkpoint_root
 #: 2**24-wide block, level 1 per 2**48-wide block, and the top level orders at
 #: most 2**15 summaries per group.
 WIDE_SHIFTS = (24, 48)
-#: Bucket shifts for epoch seconds: about 4 minutes and 12 days, so a key
-#: holding a large share of all rows is still cut into small level-0 windows,
-#: and the top level orders at most 2**11 summaries per key until 2038.
-SECOND_SHIFTS = (8, 20)
 
 
 def ordered_scan(df: DataFrame, key: str, *, by: Sequence[str] = (), ties: Sequence[str] = (),

@@ -9,12 +9,9 @@ empty token) is pre-counted in every task.
 from __future__ import annotations
 
 import math
-from collections import Counter
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from feedtally.functions import columns as C
 from feedtally.session import checkpoint_root
@@ -36,65 +33,24 @@ def word_count_hourly(lines: DataFrame) -> DataFrame:
     return hourly.groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("count"))
 
 
-_SUMMARY = T.StructType([
-    T.StructField("word", T.StringType()),
-    T.StructField("cnt", T.LongType()),
-    T.StructField("total", T.LongType()),
-])
-
-
-def _misra_gries(k: int):
-    """Per-partition Misra-Gries summary with at most ``k`` counters.
-
-    Whenever the table grows past 2k counters, every count is lowered by the
-    (k+1)-th largest and non-positive ones are dropped; each such step removes
-    at least k+1 units per unit of error, so a count is under-estimated by at
-    most (tokens in the partition) / (k+1).
-    """
-    def shrink(counts: Counter) -> Counter:
-        if len(counts) <= k:
-            return counts
-        cut = sorted(counts.values(), reverse=True)[k]
-        return Counter({w: c - cut for w, c in counts.items() if c > cut})
-
-    def run(batches):
-        counts: Counter = Counter()
-        total = 0
-        for pdf in batches:
-            words = pdf["word"]
-            total += len(words)
-            counts.update(words.value_counts(dropna=False).to_dict())
-            if len(counts) > 2 * k:
-                counts = shrink(counts)
-        counts = shrink(counts)
-        rows = [(w, int(c), 0) for w, c in counts.items()]
-        rows.append((None, 0, total))
-        yield pd.DataFrame(rows, columns=["word", "cnt", "total"])
-    return run
-
-
 def frequent_words_approx(tokens: DataFrame, support: float = 0.001,
                           tolerance: float = 0.0005) -> DataFrame:
-    """Tokens making up at least ``support`` of all tokens, with estimated counts.
-
-    Mergeable Misra-Gries summaries: every partition keeps at most k counters
-    (k = ceil(2 / tolerance)), the summaries are summed per token by a Spark
-    aggregation, and the total under-count of any token is at most N / (k+1)
-    < tolerance * N. Tokens whose estimate reaches (support - 1/(k+1)) * N are
-    returned, which includes every token at ``support`` and none below
-    ``support - tolerance``. Memory per task is O(k), whatever the data size.
+    """Tokens making up at least ``support`` less half of ``tolerance`` of all tokens, with their counts.
+
+    A mergeable frequent-items sketch, of a size that depends on ``tolerance``
+    (below ``support``) alone, names the candidates: its estimates are off by
+    at most a quarter of it, so fewer than 1 / (``support`` - ``tolerance``)
+    tokens can rank before one that qualifies. Only the candidates are then
+    counted, found by their hashes. No state grows with the number of distinct
+    tokens.
     """
-    k = math.ceil(2 / tolerance)
-    eps = 1.0 / (k + 1)
-    summaries = tokens.select("word").mapInPandas(_misra_gries(k), _SUMMARY)
-    merged = summaries.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("total").alias("total"))
-    # The merged summaries (at most k counters per input partition, summed per
-    # token) are written once to the checkpoint folder, so the token total and
-    # the estimates come from one pass over the tokens.
+    names = math.ceil(1 / (support - tolerance))
+    tracked = math.ceil(4 * 3.5 / tolerance)  # the sketch errs by at most 3.5 / size of all tokens
     checkpoint_root(tokens.sparkSession)
-    merged = merged.checkpoint(eager=True)
-    n = merged.where(F.col("word").isNull()).select("total").first()
-    total = int(n[0]) if n is not None and n[0] is not None else 0
-    est = merged.where(F.col("word").isNotNull())
-    return est.where(F.col("cnt") >= F.lit((support - eps) * total)) \
-        .select("word", F.col("cnt").cast("long").alias("count_est"))
+    sketch = tokens.agg(F.count(F.lit(1)).alias("total"),
+                        F.expr(f"approx_top_k(word, {names}, {tracked})").alias("top")).checkpoint(eager=True)
+    candidates = sketch.select("total", F.explode("top.item").alias("word")) \
+        .select("total", F.xxhash64("word").alias("_hash")).distinct()
+    counts = tokens.withColumn("_hash", F.xxhash64("word")).join(F.broadcast(candidates), "_hash") \
+        .groupBy("word", "total").agg(F.count(F.lit(1)).alias("count_est"))
+    return counts.where(F.col("count_est") >= F.lit(support - tolerance / 2) * F.col("total")).select("word", "count_est")

@@ -4,18 +4,18 @@ Day and month keys are prefixes of the date text as sent, as the running job
 keys them; ``topup_normalized_day`` gives the calendar day for reports that
 must group padded and unpadded dates together. A few phones carry a large
 share of the top-ups: per-phone sums use map-side partial aggregation, the
-monthly top-ten uses a partial window-group limit, and sessions use the
-bucketed ordered scan, so no phone's rows meet in a single task.
+monthly top-ten uses a partial window-group limit, and sessions sum each half
+hour of a phone first, so no phone's rows meet in a single task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedtally.functions import columns as C
 from feedtally.operators.records import decode_json, distinct_records, first_reason
-from feedtally.operators.scans import SECOND_SHIFTS, ordered_scan, top_k_per_group
+from feedtally.operators.scans import top_k_per_group
 from feedtally.schemas import RECORD_KEY, TOPUP_FIELDS
 
 REJECT_REASONS = ["unparsable", "no_phone", "bad_money", "bad_date"]
@@ -103,26 +103,23 @@ def topup_top_phones_monthly(facts: DataFrame, k: int = 10) -> DataFrame:
 def topup_sessions(facts_with_date: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Per phone, runs of top-ups with no quiet gap over ``gap_seconds``.
 
-    Only zero-padded 'yyyy-MM-dd HH:mm:ss' times that exist are used. Two
-    ordered scans: the first finds each top-up's previous time (a session
-    starts after a longer gap), the second carries the latest session start
-    forward.
+    Only zero-padded 'yyyy-MM-dd HH:mm:ss' times that exist are used. Top-ups
+    of a phone in the same block of ``gap_seconds`` always share a session, so
+    they are summed first, before any shuffle. The ordered comparison then
+    sees at most one row per phone and block, however busy a phone is.
     """
     ts = F.when(F.col("date").rlike(FULL_TIME), C.utc_timestamp("date", "yyyy-MM-dd HH:mm:ss"))
-    timed = facts_with_date.select("phone", "money", *RECORD_KEY, ts.alias("ts")) \
-        .where(F.col("ts").isNotNull()).withColumn("sec", F.unix_seconds("ts"))
-    first = ordered_scan(timed, "sec", by=["phone"], ties=RECORD_KEY, prev_max="sec",
-                         out_prev="_prev_sec", shifts=SECOND_SHIFTS)
-    starts = first.withColumn(
-        "_start", F.when(F.col("_prev_sec").isNull()
-                         | (F.col("sec") - F.col("_prev_sec") > gap_seconds), F.col("sec")))
-    second = ordered_scan(starts, "sec", by=["phone"], ties=RECORD_KEY, prev_max="_start",
-                          out_prev="_prev_start", shifts=SECOND_SHIFTS)
-    session = F.coalesce(F.col("_start"), F.col("_prev_start"))
-    return second.groupBy("phone", session.alias("_session")).agg(
-        F.min("ts").alias("session_start"), F.max("ts").alias("session_end"),
-        F.count(F.lit(1)).alias("topups"), F.sum("money").cast("decimal(38,2)").alias("amount")) \
-        .select("phone", "session_start", "session_end", "topups", "amount")
+    timed = facts_with_date.select("phone", "money", ts.alias("ts")).where(F.col("ts").isNotNull())
+    blocks = timed.groupBy("phone", F.floor(F.unix_seconds("ts") / gap_seconds).alias("_block")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"),
+        F.count(F.lit(1)).alias("n"), F.sum("money").alias("money"))
+    ordered = Window.partitionBy("phone").orderBy("_block")
+    quiet = F.unix_seconds("first") - F.unix_seconds(F.lag("last").over(ordered))
+    starts = blocks.withColumn("_start", F.when(quiet.isNull() | (quiet > gap_seconds), F.col("first")))
+    return starts.withColumn("session_start", F.max("_start").over(ordered)) \
+        .groupBy("phone", "session_start").agg(
+            F.max("last").alias("session_end"), F.sum("n").alias("topups"),
+            F.sum("money").cast("decimal(38,2)").alias("amount"))
 
 
 def distinct_phones_monthly_approx(facts: DataFrame, rsd: float = 0.01) -> DataFrame:

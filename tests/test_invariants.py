@@ -3,14 +3,18 @@ sketches against exact answers, and report identities."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedtally.operators import ipranges as I
 from feedtally.operators import orders as O
+from feedtally.operators import positions as P
 from feedtally.operators import text as X
+from feedtally.operators import topups as T
 from feedtally.operators.scans import ordered_scan
 from feedtally.plans import analytics, recharge, sales, text, topups
 from feedtally.schemas import IP_RANGES_SCHEMA
@@ -118,7 +122,7 @@ def test_frequent_words_law(spark, small_dir):
         assert exact[w] - 0.0005 * n <= est <= exact[w]
 
 
-def test_frequent_words_summary_shrinks(spark):
+def test_frequent_words_among_many_rare_ones(spark):
     rng = random.Random(1)
     words = [f"w{rng.randrange(5000)}" for _ in range(20000)] + ["hot"] * 3000 + ["warm"] * 1200
     rng.shuffle(words)
@@ -206,3 +210,32 @@ def test_lookup_reloads_when_file_changes(spark):
     provinces(spark, [("100", "A"), ("200", "B")]).write.mode("overwrite").parquet(f"{d}/province_codes.parquet")
     second = recharge.load_dictionary(spark, d)
     assert second is not first and second.rows == 2
+
+
+@pytest.mark.parametrize("block_offsets", [1, 3, 1 << 16])
+def test_consumer_lag_counts_each_record_once(spark, block_offsets):
+    rng = random.Random(6)
+    records = [("t", p, o) for p in (0, 1) for o in range(40) if rng.random() < 0.7]
+    positions = [(g, "t", p, rng.randrange(45)) for g in ("a", "b", "c") for p in (0, 1, 2)] + [("d", "t", 0, None)]
+    got = P.consumer_lag(
+        spark.createDataFrame(positions, "group_id string, topic string, part_no int, start_offset long"),
+        spark.createDataFrame(records + records[:9], "topic string, part_no int, record_offset long"), block_offsets=block_offsets)
+    assert {(r.group_id, r.part_no, r.pending) for r in got.collect()} == {
+        (g, p, sum(q == p and start is not None and o >= start for _, q, o in records)) for g, _, p, start in positions}
+
+
+def test_sessions_match_one_by_one_comparison(spark):
+    rng = random.Random(8)
+    day = dt.datetime(2026, 3, 1)
+    times = sorted((rng.choice("ab"), day + dt.timedelta(seconds=rng.choice([rng.randrange(90_000), 1800 * rng.randrange(50)]))) for _ in range(120))
+    want: list[list] = []
+    for phone, at in times:
+        if want and want[-1][0] == phone and (at - want[-1][2]).total_seconds() <= 1800:
+            want[-1][2:] = [at, want[-1][3] + 1]
+        else:
+            want.append([phone, at, at, 1])
+    facts = spark.createDataFrame([(p, f"{at:%Y-%m-%d %H:%M:%S}", 1) for p, at in times], "phone string, date string, money int") \
+        .withColumn("money", F.col("money").cast("decimal(18,2)"))
+    got = T.topup_sessions(facts).select("phone", F.unix_seconds("session_start"), F.unix_seconds("session_end"), "topups", "amount").collect()
+    seconds = lambda t: int(t.replace(tzinfo=dt.timezone.utc).timestamp())
+    assert sorted(map(tuple, got)) == [(p, seconds(a), seconds(b), n, n) for p, a, b, n in want]
