@@ -1,9 +1,8 @@
 """The live jobs as Structured Streaming queries.
 
-Every job reads a topic stream (``sources``), drops records delivered twice,
-and writes through an idempotent sink (``sinks``) with its own checkpoint, so
-a restart resumes from the saved source position and state without loss or
-double counting.
+Every job reads a topic stream (``sources``) and writes through an idempotent
+sink (``sinks``) with its own checkpoint, so a restart resumes from the saved
+source position and state without loss or double counting.
 
 * Per-batch reports (``recharge_hourly_job`` and the per-batch variants)
   aggregate each micro-batch inside ``foreachBatch`` and store the rows under
@@ -15,12 +14,7 @@ double counting.
   function, or by a stateless companion query where the main query is an
   aggregation.
 
-A record read twice is recognised by its key. By default the deduplication
-state keeps every key (RocksDB, on executor disk and in the checkpoint), which
-is exact for any arrival order. A ``dedup_horizon`` such as "1 day" bounds the
-state by forgetting keys that much arrival time (``record_ts``) behind the
-newest record; Spark then also drops records older than that watermark, so it
-is only safe where no partition lags the others by more than the horizon.
+The jobs expect a stream that gives each record once, as the sources do.
 """
 
 from __future__ import annotations
@@ -45,8 +39,6 @@ from feedtally.streaming.sources import TRIGGER_SECONDS
 
 #: Default trigger of the live jobs.
 TRIGGER = f"{TRIGGER_SECONDS} seconds"
-#: Default time a record key is remembered for deduplication: always (exact).
-DEDUP_HORIZON = None
 #: Trigger value that processes everything available, then stops (backfills, tests).
 AVAILABLE_NOW = "available-now"
 
@@ -88,18 +80,6 @@ class RunningJob:
             q.stop()
 
 
-def dedup_stream(stream: DataFrame, horizon: str | None = DEDUP_HORIZON) -> DataFrame:
-    """Drop records seen before (same topic, partition and offset).
-
-    Copies are identical rows; with no horizon every key seen is kept in the
-    state store, otherwise keys expire ``horizon`` of arrival time behind the
-    newest record.
-    """
-    if horizon is None:
-        return stream.dropDuplicates(RECORD_KEY)
-    return stream.withWatermark("record_ts", horizon).dropDuplicatesWithinWatermark(RECORD_KEY)
-
-
 def start(writer, checkpoint: str, trigger: str | None, name: str | None = None) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     if name:
@@ -137,8 +117,7 @@ def _publish_counters(store: CounterStore):
 # ------------------------------------------------------------ recharge jobs
 
 def recharge_hourly_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
-                        trigger: str | None = TRIGGER,
-                        dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
+                        trigger: str | None = TRIGGER) -> RunningJob:
     """The live recharge job: per batch, hourly attempts and fee total, plus rejects.
 
     Rows are stored under the batch id, so a replayed batch replaces its rows;
@@ -157,7 +136,7 @@ def recharge_hourly_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: s
         finally:
             checked.unpersist()
 
-    q = start(dedup_stream(stream, dedup_horizon).writeStream.foreachBatch(per_batch),
+    q = start(stream.writeStream.foreachBatch(per_batch),
               f"{out_dir}/checkpoint", trigger)
     return RunningJob([q], {"report": report, "rejects": rejects})
 
@@ -171,7 +150,6 @@ def hourly_from_batches(report: DataFrame) -> DataFrame:
 def recharge_per_batch_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
                            report: Callable[[DataFrame], DataFrame],
                            trigger: str | None = TRIGGER,
-                           dedup_horizon: str | None = DEDUP_HORIZON,
                            schema: str | None = None) -> RunningJob:
     """Any recharge report computed per micro-batch and appended under the batch id.
 
@@ -190,7 +168,7 @@ def recharge_per_batch_job(stream: DataFrame, dictionary: CheckedLookup, out_dir
         finally:
             checked.unpersist()
 
-    q = start(dedup_stream(stream, dedup_horizon).writeStream.foreachBatch(per_batch),
+    q = start(stream.writeStream.foreachBatch(per_batch),
               f"{out_dir}/checkpoint", trigger)
     return RunningJob([q], {"report": table, "rejects": rejects})
 
@@ -212,26 +190,22 @@ def sum_counters(rows: DataFrame, keys: list[str], value_type: str) -> DataFrame
 
 
 def recharge_control_counters_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
-                                  trigger: str | None = TRIGGER,
-                                  dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
+                                  trigger: str | None = TRIGGER) -> RunningJob:
     """All-time orders, fee total and successes, and orders per request day, as counters."""
-    deduped = dedup_stream(stream, dedup_horizon)
-    facts = R.facts_from_checked(_recharge_checked(deduped), dictionary, dedup=False)
+    facts = R.facts_from_checked(_recharge_checked(stream), dictionary, dedup=False)
     counters = sum_counters(control_counter_rows(facts), ["field"], "decimal(38,2)")
     store = CounterStore(f"{out_dir}/counters", ["field"], schema="field string, value decimal(38,2)")
     q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
               f"{out_dir}/checkpoint", trigger)
-    rq, rejects = _quarantine(dedup_stream(stream, dedup_horizon), _recharge_checked,
+    rq, rejects = _quarantine(stream, _recharge_checked,
                               R.REJECT_REASONS, out_dir, trigger)
     return RunningJob([q, rq], {"counters": store, "rejects": rejects})
 
 
 def recharge_hourly_upsert_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
-                               trigger: str | None = TRIGGER,
-                               dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
+                               trigger: str | None = TRIGGER) -> RunningJob:
     """Keep a keyed hourly table current by merging each batch's absolute totals."""
-    deduped = dedup_stream(stream, dedup_horizon)
-    facts = R.facts_from_checked(_recharge_checked(deduped), dictionary, dedup=False)
+    facts = R.facts_from_checked(_recharge_checked(stream), dictionary, dedup=False)
     hourly = R.recharge_hourly(facts)
     target = SnapshotTable(f"{out_dir}/hourly", ["hour"])
 
@@ -244,8 +218,7 @@ def recharge_hourly_upsert_job(stream: DataFrame, dictionary: CheckedLookup, out
 
 
 def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
-                         trigger: str | None = TRIGGER,
-                         dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
+                         trigger: str | None = TRIGGER) -> RunningJob:
     """Decode the topic once per batch and feed all five recharge reports.
 
     The batch's facts are cached once and feed, each stored under the batch
@@ -277,7 +250,7 @@ def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir:
         finally:
             checked.unpersist()
 
-    q = start(dedup_stream(stream, dedup_horizon).writeStream.foreachBatch(per_batch),
+    q = start(stream.writeStream.foreachBatch(per_batch),
               f"{out_dir}/checkpoint", trigger)
     return RunningJob([q], tables)
 
@@ -294,7 +267,7 @@ def recharge_hourly_watermarked(stream: DataFrame, dictionary: CheckedLookup, ou
     facts = R.facts_from_checked(checked, dictionary, extra=["requestId"], dedup=False)
     timed = facts.withColumn("request_ts", F.timestamp_millis(C.millis_of_text("requestId"))) \
         .where(F.col("request_ts").isNotNull()) \
-        .withWatermark("request_ts", lateness).dropDuplicatesWithinWatermark(RECORD_KEY)
+        .withWatermark("request_ts", lateness)
     hourly = timed.groupBy(F.window("request_ts", "1 hour").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("amount"))
     closed = hourly.select(C.utc_hour_key("w.start").alias("hour"),
@@ -322,10 +295,8 @@ def topup_counter_rows(facts: DataFrame, topic: str = TOPUP_TOPIC) -> DataFrame:
     return facts.select(F.explode(parts).alias("c")).select("c.hash", "c.field", "c.value")
 
 
-def topup_counters_job(stream: DataFrame, out_dir: str, trigger: str | None = TRIGGER,
-                       dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
-    deduped = dedup_stream(stream, dedup_horizon)
-    checked = TP.classify(TP.decode(deduped)).where(F.col("outcome") == "fact")
+def topup_counters_job(stream: DataFrame, out_dir: str, trigger: str | None = TRIGGER) -> RunningJob:
+    checked = TP.classify(TP.decode(stream)).where(F.col("outcome") == "fact")
     facts = checked.select(F.col("phoneNum").alias("phone"), C.to_money("money").alias("money"),
                            C.time_key("date", 10).alias("day"), C.time_key("date", 7).alias("month"))
     counters = sum_counters(topup_counter_rows(facts), ["hash", "field"], "decimal(38,2)")
@@ -333,7 +304,7 @@ def topup_counters_job(stream: DataFrame, out_dir: str, trigger: str | None = TR
                          schema="hash string, field string, value decimal(38,2)")
     q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
               f"{out_dir}/checkpoint", trigger)
-    rq, rejects = _quarantine(dedup_stream(stream, dedup_horizon),
+    rq, rejects = _quarantine(stream,
                               lambda b: TP.classify(TP.decode(b)), TP.REJECT_REASONS, out_dir, trigger)
     return RunningJob([q, rq], {"counters": store, "rejects": rejects})
 
@@ -350,15 +321,13 @@ def order_counter_rows(located: DataFrame) -> DataFrame:
 
 
 def order_sales_counters_job(stream: DataFrame, index: RangeIndex, out_dir: str,
-                             trigger: str | None = TRIGGER,
-                             dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
+                             trigger: str | None = TRIGGER) -> RunningJob:
     """Total sales, sales per category and per buyer province, as running counters.
 
     The range index is checked and built once at start; each batch joins it
     as a static (broadcast when small enough) side.
     """
-    deduped = dedup_stream(stream, dedup_horizon)
-    usable = O.classify(deduped).where(F.col("outcome") == "fact")
+    usable = O.classify(stream).where(F.col("outcome") == "fact")
     f = F.col("_f")
     facts = usable.select(C.ip_number(F.get(f, 1)).alias("ip_num"), F.get(f, 2).alias("category"),
                           F.get(f, 4).cast("bigint").alias("money"))
@@ -368,7 +337,7 @@ def order_sales_counters_job(stream: DataFrame, index: RangeIndex, out_dir: str,
                          schema="hash string, field string, value bigint")
     q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
               f"{out_dir}/checkpoint", trigger)
-    rq, rejects = _quarantine(dedup_stream(stream, dedup_horizon), O.classify, O.REJECT_REASONS,
+    rq, rejects = _quarantine(stream, O.classify, O.REJECT_REASONS,
                               out_dir, trigger)
     return RunningJob([q, rq], {"counters": store, "rejects": rejects})
 
@@ -402,8 +371,7 @@ def latest_batch(table: DataFrame) -> DataFrame:
 
 
 def topic_tap_job(stream: DataFrame, out_dir: str, group_id: str = "topic-tap",
-                  trigger: str | None = TRIGGER,
-                  dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
+                  trigger: str | None = TRIGGER) -> RunningJob:
     """Pass raw records through and save the next position of each partition per batch."""
     tap = BatchTable(f"{out_dir}/records",
                      "topic string, part_no int, record_offset bigint, value string")
@@ -420,7 +388,7 @@ def topic_tap_job(stream: DataFrame, out_dir: str, group_id: str = "topic-tap",
         finally:
             batch.unpersist()
 
-    q = start(dedup_stream(stream, dedup_horizon).writeStream.foreachBatch(per_batch),
+    q = start(stream.writeStream.foreachBatch(per_batch),
               f"{out_dir}/checkpoint", trigger)
     return RunningJob([q], {"records": tap, "positions": positions})
 
@@ -431,15 +399,14 @@ def saved_positions(positions: CounterStore, spark) -> DataFrame:
     return log.groupBy("group_id", "topic", "part_no").agg(F.max("next_offset").alias("next_offset"))
 
 
-def feed_archive_job(stream: DataFrame, out_dir: str, trigger: str | None = TRIGGER,
-                     dedup_horizon: str | None = DEDUP_HORIZON) -> RunningJob:
+def feed_archive_job(stream: DataFrame, out_dir: str, trigger: str | None = TRIGGER) -> RunningJob:
     """Archive each record once, in folders per topic and arrival day.
 
     The file sink commits each batch's files in its log, so a restarted job
     neither loses nor repeats files; readers of the folder see committed files
     only.
     """
-    rows = dedup_stream(stream, dedup_horizon).select(
+    rows = stream.select(
         *RECORD_KEY, "record_ts", C.utc_date("record_ts").alias("day"), "value")
     writer = rows.writeStream.format("parquet").option("path", f"{out_dir}/archive") \
         .partitionBy("topic", "day").outputMode("append")
