@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.llm.common import corpus_table, numbered, small_batches, stored
-from feedtally.llm.tokens import ByteTokenizer
+from feedtally.llm.tokens import byte_tokenizer
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -40,7 +40,7 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
 def pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """The pieces of every document: piece, start, length and the CRC-32 of its ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = ByteTokenizer(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        encode, end = byte_tokenizer(tokenizer).encode, np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

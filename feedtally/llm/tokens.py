@@ -20,7 +20,7 @@ import base64
 import os
 import re
 from collections.abc import Callable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -71,8 +71,8 @@ class ByteTokenizer:
         with open(f"{path}.tiktoken", "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.path, self.whole = path, None
-        self.ids = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
-        self.words = Known(lambda word: self._packed(self.ids(" " + word)))
+        ids = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.ids, self.words = ids, Known(lambda word: ByteTokenizer._packed(ids(" " + word)))
 
     @staticmethod
     def _packed(ids: list[int]) -> bytes:
@@ -91,6 +91,12 @@ class ByteTokenizer:
         return self._packed(self.ids(first)) + b"".join(map(self.words.__getitem__, words))
 
 
+@lru_cache(maxsize=1)
+def byte_tokenizer(path: str) -> ByteTokenizer:
+    """The tokenizer of this Python worker, which all of its tasks share."""
+    return ByteTokenizer(path)
+
+
 #: State map of a chunk: open span at its start, tokens emitted inside, open span at its end (None: no word starts inside).
 StateMap = tuple[str, int, str | None]
 
@@ -151,11 +157,17 @@ class CountingTransducer:
         return self.tokens(head) + inside + (self.tokens(tail) if tail else 0)
 
 
+@lru_cache(maxsize=1)
+def counting_transducer(model: str) -> CountingTransducer:
+    """The transducer of this Python worker, which all of its tasks share."""
+    return CountingTransducer(model)
+
+
 def count_tokens(docs: DataFrame, model: str, limit: int = 4096) -> DataFrame:
     """doc_id, n_bytes, n_tokens and whether the text exceeds ``limit`` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = CountingTransducer(model).count
+        count = counting_transducer(model).count
         for batch in batches:
             counts = pa.array([count(text.as_py() or "") for text in batch.column(2)], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts], names=["doc_id", "n_bytes", "n_tokens"])
