@@ -11,8 +11,9 @@ Lookup: Spark has no range join, and ``ip BETWEEN lo AND hi`` alone plans as a
 nested-loop join. Each range is therefore listed under every /16 block it
 covers (``ip >> 16``); disjoint IPv4 ranges add at most 65,536 such rows over
 the range count. Orders join on the block with a hash join and then test the
-bounds, so each order meets only the few ranges of its block. The block index
-is broadcast when its checked size allows, else shuffle-joined.
+bounds, so each order meets only the few ranges of its block. Where blocks are
+split into many small ranges, a smaller ``block_bits`` keeps them few. The index
+is a Parquet table, so Spark knows its size and chooses the join by it.
 """
 
 from __future__ import annotations
@@ -23,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtally.functions import columns as C
-from feedtally.operators.lookups import MAX_BROADCAST_ROWS
 from feedtally.operators.records import first_reason
 from feedtally.operators.scans import WIDE_SHIFTS, ordered_scan
+from feedtally.session import work_dir
 
 #: Province given to an address in no range ("lookup failed").
 LOOKUP_MISS = "查找失败"
@@ -99,34 +100,27 @@ def ip_range_rejects(lines: DataFrame) -> DataFrame:
 
 @dataclass
 class RangeIndex:
-    """Disjoint IPv4 ranges listed per /16 block, with the checked row count."""
+    """Disjoint IPv4 ranges listed under each block of addresses that they cover."""
 
     df: DataFrame
-    rows: int
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
+    block_bits: int = BLOCK_BITS
 
-    def for_join(self) -> DataFrame:
-        return F.broadcast(self.df) if self.rows <= self.max_broadcast_rows else self.df
 
+def block_index(ranges: DataFrame, block_bits: int = BLOCK_BITS) -> RangeIndex:
+    """List each range under the blocks of 2^``block_bits`` addresses it covers inside the IPv4 space.
 
-def block_index(ranges: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-                materialize: bool = True) -> RangeIndex:
-    """List each range under the /16 blocks it covers inside the IPv4 space.
-
-    The index is checkpointed (written to the session's checkpoint folder) so
-    a long-running stream reads it once instead of re-deriving it per batch.
+    The index is stored in the session's checkpoint folder, so a long-running
+    stream reads it instead of re-deriving it per batch.
     """
     v4 = ranges.where(F.col("lo") <= C.IPV4_MAX)
     hi = F.least(F.col("hi"), F.lit(C.IPV4_MAX))
     index = v4.select(
-        F.explode(F.sequence(F.shiftright("lo", BLOCK_BITS), F.shiftright(hi, BLOCK_BITS)))
+        F.explode(F.sequence(F.shiftright("lo", block_bits), F.shiftright(hi, block_bits)))
         .alias("_block"),
         F.col("lo").alias("_lo"), F.col("hi").alias("_hi"), F.col("province").alias("_province"))
-    if materialize:
-        from feedtally.session import checkpoint_root
-        checkpoint_root(index.sparkSession)
-        index = index.checkpoint(eager=True)
-    return RangeIndex(index, index.count(), max_broadcast_rows)
+    folder = work_dir(index.sparkSession, "ip-ranges")
+    index.write.parquet(folder)
+    return RangeIndex(index.sparkSession.read.schema(index.schema).parquet(folder), block_bits)
 
 
 def with_ip_province(df: DataFrame, index: RangeIndex, ip_col: str = "ip_num",
@@ -135,9 +129,9 @@ def with_ip_province(df: DataFrame, index: RangeIndex, ip_col: str = "ip_num",
 
     Ranges are disjoint, so every row keeps exactly one province.
     """
-    dim = index.for_join()
+    dim = index.df
     ip = df[ip_col]
-    cond = (F.shiftright(ip, BLOCK_BITS) == dim["_block"]) & (ip >= dim["_lo"]) & (ip <= dim["_hi"])
+    cond = (F.shiftright(ip, index.block_bits) == dim["_block"]) & (ip >= dim["_lo"]) & (ip <= dim["_hi"])
     joined = df.join(dim, cond, "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_province"), F.lit(miss_label))) \
         .drop("_block", "_lo", "_hi", "_province")

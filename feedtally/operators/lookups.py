@@ -1,9 +1,8 @@
-"""Checked lookup tables and size-checked broadcast joins.
+"""Checked lookup tables and the joins against them.
 
-A lookup is broadcast to every task only after its row count is known and
-below a limit; above the limit the join falls back to a shuffle join (with
-adaptive skew handling), so a lookup that grows never exhausts executor
-memory.
+Joins carry no broadcast hint. Spark knows a stored lookup's size in bytes and
+broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``; a lookup that
+grows beyond it is shuffled, with adaptive skew handling.
 """
 
 from __future__ import annotations
@@ -13,9 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Largest lookup (in rows) that is broadcast; larger ones are shuffle-joined.
-MAX_BROADCAST_ROWS = 2_000_000
-
 #: Name given to a recharge whose province code is missing or unknown ("none").
 UNKNOWN_PROVINCE = "无"
 
@@ -30,16 +26,9 @@ class CheckedLookup:
 
     df: DataFrame
     rows: int
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS
-
-    def for_join(self) -> DataFrame:
-        """The table, marked for broadcast when its size allows."""
-        if self.rows <= self.max_broadcast_rows:
-            return F.broadcast(self.df)
-        return self.df
 
 
-def province_dictionary(codes: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> CheckedLookup:
+def province_dictionary(codes: DataFrame) -> CheckedLookup:
     """Load and check the province dictionary (code -> province name).
 
     Identical lines count once. A code listed with two different names, or
@@ -61,13 +50,13 @@ def province_dictionary(codes: DataFrame, max_broadcast_rows: int = MAX_BROADCAS
         raise LookupCheckError(
             f"province dictionary: code {summary['first_bad']!r} has two names or none "
             f"({summary['bad_codes']} such codes)")
-    return CheckedLookup(pairs, int(summary["rows"]), max_broadcast_rows)
+    return CheckedLookup(pairs, int(summary["rows"]))
 
 
 def with_province(df: DataFrame, dictionary: CheckedLookup, code_col: str = "provinceCode",
                   out_col: str = "province", miss_label: str = UNKNOWN_PROVINCE) -> DataFrame:
     """Left-join a province name by exact code; a missing or unknown code gets ``miss_label``."""
-    dim = dictionary.for_join().select(F.col("code").alias("_dict_code"),
+    dim = dictionary.df.select(F.col("code").alias("_dict_code"),
                                        F.col("province").alias("_dict_province"))
     joined = df.join(dim, df[code_col] == dim["_dict_code"], "left")
     return joined.withColumn(out_col, F.coalesce(F.col("_dict_province"), F.lit(miss_label))) \

@@ -91,9 +91,12 @@ def fact_rows(feed: DataFrame, dictionary: CheckedLookup, extra: list[str] | Non
     return facts_from_checked(checked, dictionary, extra, dedup=dedup)
 
 
-def facts_from_checked(checked: DataFrame, dictionary: CheckedLookup,
+def facts_from_checked(checked: DataFrame, dictionary: CheckedLookup | None,
                        extra: list[str] | None = None, dedup: bool = True) -> DataFrame:
-    """Facts from classified rows (see ``classify``); ``dedup`` drops repeated records."""
+    """Facts from classified rows (see ``classify``); ``dedup`` drops repeated records.
+
+    Without a dictionary the facts have no province.
+    """
     extra = list(extra or [])
     usable = checked.where(F.col("outcome") == "fact")
     facts = with_outcome(usable).select(
@@ -103,6 +106,8 @@ def facts_from_checked(checked: DataFrame, dictionary: CheckedLookup,
         "provinceCode", "amount", "success", *[c for c in extra if c != "provinceCode"])
     if dedup:
         facts = distinct_records(facts)
+    if dictionary is None:
+        return facts.select(*RECORD_KEY, "day", "hour", "amount", "success", *extra)
     facts = with_province(facts, dictionary, "provinceCode", "province", UNKNOWN_PROVINCE)
     keep = ["day", "hour", "province", "amount", "success"] + extra
     return facts.select(*RECORD_KEY, *keep)
@@ -147,13 +152,18 @@ def recharge_failures(facts: DataFrame) -> DataFrame:
         (F.count(F.lit(1)) - F.sum("success")).cast("long").alias("failures"))
 
 
-def province_success(facts: DataFrame) -> DataFrame:
-    """Attempts and success percentage (half up, one decimal) per province."""
+def province_success_counts(facts: DataFrame) -> DataFrame:
+    """Attempts, successes and success percentage (half up, one decimal) per province."""
     m = _measures(facts, "province")
-    return m.select("province", "orders",
+    return m.select("province", "orders", "successes",
                     C.percent_half_up("successes", "orders").alias("success_pct"))
 
 
+def province_success(facts: DataFrame) -> DataFrame:
+    """Attempts and success percentage (half up, one decimal) per province."""
+    return province_success_counts(facts).drop("successes")
+
+
 def provinces_by_volume(report: DataFrame) -> DataFrame:
     """Rank province_success rows by attempts, busiest first, ties by name.
 
@@ -228,7 +238,7 @@ def recharge_failure_alerts(facts: DataFrame, min_orders: int = 10,
 
 def unknown_province_codes(facts_with_code: DataFrame, dictionary: CheckedLookup) -> DataFrame:
     """Facts per province code (as sent) that matches no dictionary code; NULL is its own row."""
-    dim = dictionary.for_join().select(F.col("code"))
+    dim = dictionary.df.select(F.col("code"))
     unmatched = facts_with_code.join(dim, facts_with_code["provinceCode"] == dim["code"], "left_anti")
     return unmatched.groupBy(F.col("provinceCode").alias("code")) \
         .agg(F.count(F.lit(1)).alias("orders"))

@@ -79,11 +79,10 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 
 def file_signature(spark: SparkSession, path: str) -> tuple:
-    """(path, modification time, length) of a file or folder, to notice changes."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    status = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p)
-    return path, status.getModificationTime(), status.getLen()
+    """The path with name, modification time and length of each of its files, to notice changes."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(p)
+    return path, *sorted((f.getPath().getName(), f.getModificationTime(), f.getLen()) for f in files)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:

@@ -34,7 +34,7 @@ from feedtally.operators import topups as TP
 from feedtally.operators.ipranges import RangeIndex, with_ip_province
 from feedtally.operators.lookups import CheckedLookup
 from feedtally.schemas import RECORD_KEY, TOPUP_TOPIC
-from feedtally.streaming.sinks import BatchTable, CounterStore, SnapshotTable
+from feedtally.streaming.sinks import BatchTable, CounterStore, SnapshotTable, Writer
 from feedtally.streaming.sources import TRIGGER_SECONDS
 
 #: Default trigger of the live jobs.
@@ -108,20 +108,15 @@ def _recharge_checked(batch: DataFrame) -> DataFrame:
     return R.classify(R.decode(batch))
 
 
-def _publish_counters(store: CounterStore):
-    def write(changed: DataFrame, batch_id: int) -> None:
-        store.write(changed, batch_id)
-    return write
-
-
 # ------------------------------------------------------------ recharge jobs
 
 def recharge_hourly_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
-                        trigger: str | None = TRIGGER) -> RunningJob:
+                        trigger: str | None = TRIGGER, publish: Writer | None = None) -> RunningJob:
     """The live recharge job: per batch, hourly attempts and fee total, plus rejects.
 
     Rows are stored under the batch id, so a replayed batch replaces its rows;
-    summing the table over batches gives the running hourly report.
+    summing the table over batches gives the running hourly report. ``publish``
+    (such as ``sinks.jdbc_sink``) takes the rows in place of the job's own table.
     """
     report = BatchTable(f"{out_dir}/report", HOURLY_SCHEMA)
     rejects = BatchTable(f"{out_dir}/rejects", REJECTS_SCHEMA)
@@ -132,7 +127,7 @@ def recharge_hourly_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: s
             rejects.write(checked.where(F.col("outcome").isin(*R.REJECT_REASONS))
                           .select(*RECORD_KEY, F.col("outcome").alias("reason"), "value"), batch_id)
             facts = R.facts_from_checked(checked, dictionary, dedup=False)
-            report.write(R.recharge_hourly(facts), batch_id)
+            (publish or report.write)(R.recharge_hourly(facts), batch_id)
         finally:
             checked.unpersist()
 
@@ -190,12 +185,15 @@ def sum_counters(rows: DataFrame, keys: list[str], value_type: str) -> DataFrame
 
 
 def recharge_control_counters_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
-                                  trigger: str | None = TRIGGER) -> RunningJob:
-    """All-time orders, fee total and successes, and orders per request day, as counters."""
+                                  trigger: str | None = TRIGGER, publish: Writer | None = None) -> RunningJob:
+    """All-time orders, fee total and successes, and orders per request day, as counters.
+
+    ``publish`` (such as ``sinks.hash_sink``) takes the changed counters in place of the job's own store.
+    """
     facts = R.facts_from_checked(_recharge_checked(stream), dictionary, dedup=False)
     counters = sum_counters(control_counter_rows(facts), ["field"], "decimal(38,2)")
     store = CounterStore(f"{out_dir}/counters", ["field"], schema="field string, value decimal(38,2)")
-    q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
+    q = start(counters.writeStream.outputMode("update").foreachBatch(publish or store.write),
               f"{out_dir}/checkpoint", trigger)
     rq, rejects = _quarantine(stream, _recharge_checked,
                               R.REJECT_REASONS, out_dir, trigger)
@@ -228,7 +226,7 @@ def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir:
     """
     tables = {name: BatchTable(f"{out_dir}/{name}", ddl) for name, ddl in (
         ("failures", FAILURES_SCHEMA),
-        ("province_success", "province string, orders bigint, success_pct decimal(4,1)"),
+        ("province_success", "province string, orders bigint, successes bigint, success_pct decimal(4,1)"),
         ("hourly", HOURLY_SCHEMA), ("rejects", REJECTS_SCHEMA),
         ("control", "field string, value decimal(38,2)"))}
 
@@ -243,7 +241,7 @@ def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir:
                 tables["control"].write(sum_counters(control_counter_rows(facts), ["field"],
                                                      "decimal(38,2)"), batch_id)
                 tables["failures"].write(R.recharge_failures(facts), batch_id)
-                tables["province_success"].write(R.province_success(facts), batch_id)
+                tables["province_success"].write(R.province_success_counts(facts), batch_id)
                 tables["hourly"].write(R.recharge_hourly(facts), batch_id)
             finally:
                 facts.unpersist()
@@ -295,14 +293,16 @@ def topup_counter_rows(facts: DataFrame, topic: str = TOPUP_TOPIC) -> DataFrame:
     return facts.select(F.explode(parts).alias("c")).select("c.hash", "c.field", "c.value")
 
 
-def topup_counters_job(stream: DataFrame, out_dir: str, trigger: str | None = TRIGGER) -> RunningJob:
+def topup_counters_job(stream: DataFrame, out_dir: str, trigger: str | None = TRIGGER,
+                       publish: Writer | None = None) -> RunningJob:
+    """Daily top-up totals and monthly sums per phone, as running counters (to ``publish``, if given)."""
     checked = TP.classify(TP.decode(stream)).where(F.col("outcome") == "fact")
     facts = checked.select(F.col("phoneNum").alias("phone"), C.to_money("money").alias("money"),
                            C.time_key("date", 10).alias("day"), C.time_key("date", 7).alias("month"))
     counters = sum_counters(topup_counter_rows(facts), ["hash", "field"], "decimal(38,2)")
     store = CounterStore(f"{out_dir}/counters", ["hash", "field"],
                          schema="hash string, field string, value decimal(38,2)")
-    q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
+    q = start(counters.writeStream.outputMode("update").foreachBatch(publish or store.write),
               f"{out_dir}/checkpoint", trigger)
     rq, rejects = _quarantine(stream,
                               lambda b: TP.classify(TP.decode(b)), TP.REJECT_REASONS, out_dir, trigger)
@@ -321,8 +321,8 @@ def order_counter_rows(located: DataFrame) -> DataFrame:
 
 
 def order_sales_counters_job(stream: DataFrame, index: RangeIndex, out_dir: str,
-                             trigger: str | None = TRIGGER) -> RunningJob:
-    """Total sales, sales per category and per buyer province, as running counters.
+                             trigger: str | None = TRIGGER, publish: Writer | None = None) -> RunningJob:
+    """Total sales, sales per category and per buyer province, as running counters (to ``publish``, if given).
 
     The range index is checked and built once at start; each batch joins it
     as a static (broadcast when small enough) side.
@@ -335,7 +335,7 @@ def order_sales_counters_job(stream: DataFrame, index: RangeIndex, out_dir: str,
     counters = sum_counters(order_counter_rows(located), ["hash", "field"], "bigint")
     store = CounterStore(f"{out_dir}/counters", ["hash", "field"],
                          schema="hash string, field string, value bigint")
-    q = start(counters.writeStream.outputMode("update").foreachBatch(_publish_counters(store)),
+    q = start(counters.writeStream.outputMode("update").foreachBatch(publish or store.write),
               f"{out_dir}/checkpoint", trigger)
     rq, rejects = _quarantine(stream, O.classify, O.REJECT_REASONS,
                               out_dir, trigger)
@@ -349,13 +349,15 @@ def word_count_job(lines: DataFrame, out_dir: str, trigger: str | None = None,
     """Running token counts; the complete table is emitted after each trigger.
 
     Each trigger's complete table is stored under its batch id (the newest is
-    the current result); ``console=True`` also prints it, as a development aid.
+    the current result; the one before stays for its readers);
+    ``console=True`` also prints it, as a development aid.
     """
     counts = X.word_count(X.word_tokens(lines))
     table = BatchTable(f"{out_dir}/counts", "word string, count bigint")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.write(batch, batch_id)
+        table.drop_before(batch.sparkSession, batch_id - 1)
         if console:
             batch.show(truncate=False)
 
@@ -376,7 +378,7 @@ def topic_tap_job(stream: DataFrame, out_dir: str, group_id: str = "topic-tap",
     tap = BatchTable(f"{out_dir}/records",
                      "topic string, part_no int, record_offset bigint, value string")
     positions = CounterStore(f"{out_dir}/positions", ["group_id", "topic", "part_no"], "next_offset",
-                             "group_id string, topic string, part_no int, next_offset bigint")
+                             "group_id string, topic string, part_no int, next_offset bigint", compact_after=None)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -12,16 +12,29 @@ is idempotent per batch id:
   into the previous version and writes the next one; a replayed batch rebuilds
   the same version.
 
-Adapters for JDBC databases and Redis-style hashes follow the same rule:
-delete-then-append by batch id, and absolute ``HSET`` values.
+What newer batches replace is removed as a job runs, as far as the same run wrote it.
+
+``jdbc_sink`` and ``hash_sink`` write to JDBC databases and Redis-style hashes by
+the same rule: delete-then-append by batch id, and absolute ``HSET`` values. The
+live jobs take them, or any function of (rows, batch id), in place of their own store.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedtally.session import checkpoint_root
+
+#: Writes a batch's rows under its batch id; the same batch may come again.
+Writer = Callable[[DataFrame, int], None]
+
+#: Batches that a counter store writes before it gathers them into one.
+COMPACT_AFTER = 100
+
 
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -61,6 +74,7 @@ class BatchTable:
     def __init__(self, path: str, schema: T.StructType | str | None = None):
         self.path = path
         self.schema = schema
+        self.made: set[int] = set()  # batches written by this run
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         rows = df.withColumn("batch_id", F.lit(batch_id).cast("long"))
@@ -68,6 +82,14 @@ class BatchTable:
             self.schema = df.schema
         (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("batch_id").parquet(self.path))
+        self.made.add(batch_id)
+
+    def drop_before(self, spark: SparkSession, batch_id: int) -> None:
+        """Remove this run's batches below ``batch_id``."""
+        for old in [b for b in self.made if b < batch_id]:
+            p, fs = _fs_path(spark, f"{self.path}/batch_id={old}")
+            fs.delete(p, True)
+            self.made.discard(old)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if _has_batches(spark, self.path):
@@ -80,15 +102,32 @@ class BatchTable:
 
 
 class CounterStore:
-    """Keyed counters holding absolute values, written as each batch changes them."""
+    """Keyed counters holding absolute values, written as each batch changes them.
+
+    After ``compact_after`` batches (None: never) the current values are gathered
+    in the newest finished batch and the ones before it go. A crash in between
+    only leaves values that newer ones replace.
+    """
 
     def __init__(self, path: str, keys: list[str], value: str = "value",
-                 schema: T.StructType | str | None = None):
+                 schema: T.StructType | str | None = None, compact_after: int | None = COMPACT_AFTER):
         self.table = BatchTable(path, schema)
         self.keys = keys
         self.value = value
+        self.compact_after = compact_after
+
+    def _compact(self, spark: SparkSession, before: int) -> None:
+        finished = max(b for b in self.table.made if b < before)
+        log = self.table.read(spark).where(F.col("batch_id") <= finished)
+        current = log.groupBy(*self.keys).agg(F.max_by(self.value, "batch_id").alias(self.value))
+        checkpoint_root(spark)
+        self.table.write(current.checkpoint(), finished)  # read in full before its own source is replaced
+        self.table.drop_before(spark, finished)
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
+        # A batch that has a successor is finished and does not come again.
+        if self.compact_after and sum(b < batch_id for b in self.table.made) >= self.compact_after:
+            self._compact(changed.sparkSession, batch_id)
         self.table.write(changed.select(*self.keys, self.value), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -104,7 +143,8 @@ class SnapshotTable:
     the version before, other keys are carried over. A small pointer file
     names the newest version and the one it was built from, so a merge never
     lists old versions, and a replayed batch rebuilds its version from the
-    same base. Batches without changes write nothing.
+    same base. Batches without changes write nothing. The newest version and its
+    base stay; older ones of the same run are removed.
     """
 
     POINTER = "_latest"
@@ -112,6 +152,7 @@ class SnapshotTable:
     def __init__(self, path: str, keys: list[str]):
         self.path = path
         self.keys = keys
+        self.made: set[int] = set()  # versions written by this run
 
     def _read_pointer(self, spark: SparkSession) -> tuple[int | None, int | None]:
         p, fs = _fs_path(spark, f"{self.path}/{self.POINTER}")
@@ -127,12 +168,20 @@ class SnapshotTable:
         return int(latest), (int(base) if base else None)
 
     def _write_pointer(self, spark: SparkSession, latest: int, base: int | None) -> None:
-        p, fs = _fs_path(spark, f"{self.path}/{self.POINTER}")
-        out = fs.create(p, True)
+        p, _ = _fs_path(spark, f"{self.path}/{self.POINTER}")
+        new, fs = _fs_path(spark, f"{self.path}/{self.POINTER}.new")
+        out = fs.create(new, True)
         try:
             out.write(bytearray(f"{latest},{'' if base is None else base}\n", "ascii"))
         finally:
             out.close()
+        # Replaced in one step, so that a crash leaves the old pointer or the new one.
+        sc = spark.sparkContext
+        kind = getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename")
+        how = sc._gateway.new_array(kind, 1)
+        how[0] = kind.OVERWRITE
+        files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+        files.rename(fs.makeQualified(new), fs.makeQualified(p), how)
 
     def merge(self, updates: DataFrame, batch_id: int) -> None:
         spark = updates.sparkSession
@@ -158,6 +207,11 @@ class SnapshotTable:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("version").parquet(self.path))
             self._write_pointer(spark, batch_id, prev_version)
+            self.made.add(batch_id)
+            for old in self.made - {batch_id, prev_version}:
+                p, fs = _fs_path(spark, f"{self.path}/version={old}")
+                fs.delete(p, True)
+            self.made &= {batch_id, prev_version}
         finally:
             updates.unpersist()
 
@@ -216,3 +270,21 @@ def hash_writer(client_factory, hash_col: str = "hash", field_col: str = "field"
                 client = client_factory()
             client.hset(row[hash_col], row[field_col], str(row[value_col]))
     return write_partition
+
+
+def jdbc_sink(url: str, table: str, properties: dict[str, str] | None = None) -> Writer:
+    """A writer of batches to a JDBC table."""
+    return lambda rows, batch_id: jdbc_replace_batch(rows, url, table, batch_id, properties)
+
+
+def hash_sink(client_factory, name: str | None = None) -> Writer:
+    """A writer of changed counters to a key-value store's hashes.
+
+    Counters without a ``hash`` column go to the hash ``name``. Values are
+    absolute, so a batch that comes again changes nothing.
+    """
+    def write(changed: DataFrame, batch_id: int) -> None:
+        rows = changed if name is None else changed.withColumn("hash", F.lit(name))
+        rows.select("hash", "field", "value").foreachPartition(hash_writer(client_factory))
+
+    return write

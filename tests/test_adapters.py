@@ -4,9 +4,11 @@ publishing on files."""
 
 from __future__ import annotations
 
+import os
+
 from feedtally.plans import jobs
 from feedtally.session import work_dir
-from feedtally.streaming.sinks import hash_writer
+from feedtally.streaming.sinks import hash_sink, hash_writer
 from feedtally.streaming.sources import kafka_options
 from tests.helpers import as_set, lines
 
@@ -17,7 +19,8 @@ def test_kafka_options_cap_intake_per_partition():
     assert opts["startingOffsets"] == "earliest"
     assert opts["failOnDataLoss"] == "true"
     assert opts["maxOffsetsPerTrigger"] == str(100 * 3 * 4)
-    assert "maxOffsetsPerTrigger" not in kafka_options("b:1", ["t"])
+    # with unknown partitions the cap stays on: one partition for each topic
+    assert kafka_options("b:1", ["t", "u"])["maxOffsetsPerTrigger"] == str(100 * 3 * 2)
 
 
 class FakeHashes:
@@ -39,6 +42,27 @@ def test_hash_writer_sets_absolute_values(spark):
     assert FakeHashes.store == {"h": {"a": "3", "b": "5"}, "g": {"a": "1"}}
 
 
+class HashFolder:
+    """A stand-in for a key-value client that tasks and test both see: one file a field, made up for the test."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def hset(self, name, key, value):
+        with open(os.path.join(self.folder, f"{name}-{key}"), "w") as file:
+            file.write(value)
+
+
+def test_hash_sink_writes_counters_once_however_often_a_batch_comes(spark, tmp_path):
+    folder = str(tmp_path)
+    write = hash_sink(lambda: HashFolder(folder), "recharge")
+    changed = spark.createDataFrame([("orders", 3), ("20260301", 2)], "field string, value long")
+    write(changed, 0)
+    write(changed, 0)
+    assert {name: (tmp_path / name).read_text() for name in os.listdir(folder)} == {
+        "recharge-orders": "3", "recharge-20260301": "2"}
+
+
 def test_publish_lines_keeps_every_line(spark):
     folder = work_dir(spark, "test-publish")
     src = lines(spark, ["a", "", "a", "  x "])

@@ -87,7 +87,7 @@ def test_consolidation_keeps_every_lookup(spark):
 def test_block_lookup_equals_between_join(spark, small_dir):
     facts = O.order_facts(read_feed(spark, small_dir, "order_feed"))
     ranges = I.ip_range_table(read_table(spark, small_dir, "ip_ranges"))
-    got = O.order_ip_province(facts, I.block_index(ranges, materialize=False))
+    got = O.order_ip_province(facts, I.block_index(ranges))
     plain = facts.join(ranges, (facts["ip_num"] >= ranges["lo"]) & (facts["ip_num"] <= ranges["hi"]), "left") \
         .select("topic", "part_no", "record_offset", "ip_num",
                 F.coalesce("province", F.lit(I.LOOKUP_MISS)).alias("province"))

@@ -14,7 +14,7 @@ from feedtally.operators import recharge as R
 from feedtally.operators.lookups import province_dictionary
 from feedtally.session import work_dir
 from feedtally.streaming import jobs as J
-from feedtally.streaming.sinks import BatchTable, CounterStore, SnapshotTable
+from feedtally.streaming.sinks import BatchTable, CounterStore, SnapshotTable, partition_values
 from feedtally.streaming.sources import read_topic_files
 from tests.helpers import as_set, feed, lines, provinces
 from tests.test_recharge_golden import BATCH0, BATCH1
@@ -121,6 +121,49 @@ def test_counter_store_latest_value(spark):
     assert as_set(s.read(spark)) == {("x", 4), ("y", 1)}
 
 
+def test_counter_store_gathers_old_batches(spark):
+    s = CounterStore(work_dir(spark, "test-compaction"), ["field"], compact_after=2)
+    for batch in range(7):
+        s.write(spark.createDataFrame([("x", batch), (f"only-{batch}", 1)], "field string, value long"), batch)
+        assert len(partition_values(spark, s.table.path, "batch_id")) <= 3
+    s.write(spark.createDataFrame([("x", 6), ("only-6", 1)], "field string, value long"), 6)  # comes again
+    assert as_set(s.read(spark)) == {("x", 6), *((f"only-{b}", 1) for b in range(7))}
+
+
+def test_counters_survive_a_crash_before_old_batches_go(spark, monkeypatch):
+    monkeypatch.setattr(BatchTable, "drop_before", lambda *args: None)
+    s = CounterStore(work_dir(spark, "test-compaction"), ["field"], compact_after=1)
+    for batch in range(3):
+        s.write(spark.createDataFrame([("x", batch), (f"only-{batch}", 1)], "field string, value long"), batch)
+    assert as_set(s.read(spark)) == {("x", 2), *((f"only-{b}", 1) for b in range(3))}
+
+
+def test_snapshot_table_keeps_two_versions(spark):
+    t = SnapshotTable(work_dir(spark, "test-snapshot"), ["hour"])
+    for batch in range(4):
+        t.merge(spark.createDataFrame([(str(batch), 1)], "hour string, orders long"), batch)
+    assert partition_values(spark, t.path, "version") == [2, 3]
+    assert as_set(t.read(spark), "hour") == {("0",), ("1",), ("2",), ("3",)}
+
+
+def test_jobs_publish_to_the_callers_writer(spark):
+    src = tempfile.mkdtemp(prefix="src-")
+    write_batches(spark, src, golden_frames(spark))
+    report, counters = {}, {}
+
+    def keep_report(rows, batch_id):  # stands in for a database: a batch that comes again replaces its rows
+        report[batch_id] = {(r["hour"], r["orders"], r["amount"]) for r in rows.collect()}
+
+    def keep_counters(rows, batch_id):  # stands in for a key-value store
+        counters.update({r["field"]: r["value"] for r in rows.collect()})
+
+    stream = lambda: read_topic_files(spark, src, max_files_per_trigger=1)
+    J.recharge_hourly_job(stream(), dictionary(spark), work_dir(spark, "test-job"), J.AVAILABLE_NOW, keep_report).await_all()
+    J.recharge_control_counters_job(stream(), dictionary(spark), work_dir(spark, "test-job"), J.AVAILABLE_NOW, keep_counters).await_all()
+    assert report[0] == {("2019082810", 3, Decimal("1000.00"))} and len(report) == 2
+    assert counters["订单数"] == 7 and counters["充值金额"] == Decimal("9000.00")
+
+
 def test_upsert_job_equals_batch(spark):
     src = tempfile.mkdtemp(prefix="src-")
     write_batches(spark, src, golden_frames(spark))

@@ -93,7 +93,7 @@ def test_orders_and_ranges(spark):
     assert as_set(rejects) == {("start|end|lo|hi|a|b|province", "bad_number"),
                                ("1.0.20.0|1.0.20.9|5|4|x|x|反", "reversed"),
                                ("short|line|1|2|x", "too_few_fields")}
-    index = I.block_index(table, materialize=False)
+    index = I.block_index(table)
     df = feed(spark, "order-log", ORDER_LINES + list(ORDER_REJECTS), copies=(0,))
     assert {r["value"]: r["reason"] for r in O.order_rejects(df).collect()} == ORDER_REJECTS
     facts = O.order_facts(df)
