@@ -78,7 +78,7 @@ def with_outcome(df: DataFrame) -> DataFrame:
         .withColumn("success", (F.col("amount") != 0).cast("int"))
 
 
-def fact_rows(feed: DataFrame, dictionary: CheckedLookup, extra: list[str] | None = None,
+def fact_rows(feed: DataFrame, dictionary: CheckedLookup | None, extra: list[str] | None = None,
               extra_fields: list[str] | None = None, dedup: bool = True) -> DataFrame:
     """Usable notifications, one per record, with day, hour, province, amount, success.
 
@@ -146,6 +146,21 @@ def recharge_daily_orders(facts: DataFrame) -> DataFrame:
     return facts.groupBy("day").agg(F.count(F.lit(1)).alias("orders"))
 
 
+def recharge_hour_revisions(facts: DataFrame) -> DataFrame:
+    """Each hour's attempts and fee total as known at its end, and as they are with all late notifications.
+
+    ``facts`` need record_ts. Hours that are no real yyyyMMddHH are left out.
+    """
+    start = F.when(F.col("hour").rlike(r"\A[0-9]{10}\z"), C.utc_timestamp("hour", "yyyyMMddHH"))
+    timed = facts.withColumn("_start", start).where(F.col("_start").isNotNull())
+    in_time = F.unix_micros("record_ts") < F.unix_micros("_start") + 3_600_000_000
+    return timed.groupBy("hour").agg(
+        F.count_if(in_time).alias("orders_at_end"),
+        F.sum(F.when(in_time, F.col("amount")).otherwise(F.lit(0))).cast("decimal(38,2)").alias("amount_at_end"),
+        F.count(F.lit(1)).alias("orders"), F.sum("amount").cast("decimal(38,2)").alias("amount"),
+        F.max("record_ts").alias("last_arrival"))
+
+
 def recharge_failures(facts: DataFrame) -> DataFrame:
     """Failed attempts per (hour, province); groups without failures are kept."""
     return facts.groupBy("hour", "province").agg(

@@ -127,3 +127,25 @@ def distinct_phones_monthly_approx(facts: DataFrame, rsd: float = 0.01) -> DataF
     return facts.groupBy("month").agg(
         F.approx_count_distinct("phone", rsd).cast("long").alias("phones"),
         F.count(F.lit(1)).alias("facts"))
+
+
+def topup_double_charges(feed: DataFrame, max_gap: int = 300) -> DataFrame:
+    """Top-ups that follow one of the same phone and amount within ``max_gap`` seconds.
+
+    Only zero-padded 'yyyy-MM-dd HH:mm:ss' times that exist are used. A
+    predecessor so near lies in the same stretch of that length or the one
+    before, so each top-up is compared within two stretches, and a busy phone is
+    spread over many tasks.
+    """
+    usable = classify(decode(feed)).where(F.col("outcome") == "fact")
+    time = F.when(F.col("date").rlike(FULL_TIME), F.unix_seconds(C.utc_timestamp("date", "yyyy-MM-dd HH:mm:ss")))
+    timed = distinct_records(usable.select(*RECORD_KEY, F.col("phoneNum").alias("phone"), C.to_money("money").alias("money"),
+                                           time.alias("_time"), F.sha2("value", 256).alias("_message"))
+                             .where(F.col("_time").isNotNull()))
+    stretch = F.floor(F.col("_time") / (max_gap + 1))
+    placed = timed.withColumn("_later", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("_stretch", stretch + F.col("_later"))
+    order = Window.partitionBy("phone", "money", "_stretch").orderBy("_time", *RECORD_KEY)
+    compared = placed.withColumn("gap_seconds", F.col("_time") - F.lag("_time").over(order)) \
+        .withColumn("same_message", F.col("_message") == F.lag("_message").over(order))
+    return compared.where((F.col("_later") == 0) & (F.col("gap_seconds") <= max_gap)) \
+        .select(*RECORD_KEY, "phone", "money", "gap_seconds", "same_message")

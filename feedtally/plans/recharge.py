@@ -156,3 +156,8 @@ def duplicate_request_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recharge_sliding_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts, successes and fee total in 10-minute windows sliding by 5 minutes."""
     return R.recharge_sliding_volume(facts(spark, tables_dir, ["requestId"]))
+
+
+def recharge_hour_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far late notifications changed each hour's figures after its end."""
+    return R.recharge_hour_revisions(R.fact_rows(read_feed(spark, tables_dir, "recharge_feed"), None, ["record_ts"]))

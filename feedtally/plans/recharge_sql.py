@@ -203,3 +203,13 @@ FROM f GROUP BY channelCode
 RECHARGE_FAILURE_MESSAGES_SQL = RECHARGE_FACTS_CTE + """
 SELECT retMsg, province, count(*) AS failures FROM f WHERE success = 0 GROUP BY retMsg, province
 """
+
+RECHARGE_HOUR_REVISIONS_SQL = RECHARGE_FACTS_CTE.replace("LEFT JOIN dict d ON d.code = c.provinceCode", "LEFT JOIN dict d ON false") + """
+, h AS (SELECT *, epoch_us(try_strptime(hour, '%Y%m%d%H')) + 3600000000 AS end_us FROM f
+        WHERE regexp_full_match(hour, '[0-9]{10}'))
+SELECT hour, count(*) FILTER (WHERE epoch_us(record_ts) < end_us) AS orders_at_end,
+       CAST(coalesce(sum(amount) FILTER (WHERE epoch_us(record_ts) < end_us), 0) AS DECIMAL(38,2)) AS amount_at_end,
+       count(*) AS orders, CAST(sum(amount) AS DECIMAL(38,2)) AS amount,
+       timezone('UTC', max(record_ts)) AS last_arrival
+FROM h WHERE end_us IS NOT NULL GROUP BY hour
+"""

@@ -102,3 +102,16 @@ TOPUP_HOURLY_TOTAL_SQL = TOPUP_FACTS_CTE + """
 SELECT substr(date, 1, 13) AS hour, count(*) AS topups, CAST(sum(money) AS DECIMAL(38,2)) AS amount
 FROM f GROUP BY 1
 """
+
+TOPUP_DOUBLE_CHARGES_SQL = TOPUP_FACTS_CTE + """
+, t AS (
+  SELECT DISTINCT f.*, cls.value, epoch(try_strptime(f.date, '%Y-%m-%d %H:%M:%S')) AS secs
+  FROM f JOIN cls USING (topic, part_no, record_offset)
+  WHERE regexp_full_match(f.date, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+), p AS (
+  SELECT *, secs - lag(secs) OVER w AS gap, value = lag(value) OVER w AS same_message
+  FROM t WHERE secs IS NOT NULL
+  WINDOW w AS (PARTITION BY phone, money ORDER BY secs, topic, part_no, record_offset)
+)
+SELECT topic, part_no, record_offset, phone, money, CAST(gap AS BIGINT) AS gap_seconds, same_message FROM p WHERE gap <= 300
+"""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import shutil
 
+import duckdb
 import pytest
 
 from feedtally.session import build_session
@@ -43,3 +45,15 @@ def odd_dir() -> str:
     if not os.path.isdir(odd):
         pytest.skip("no odd tables")
     return odd
+
+
+@pytest.fixture(scope="session")
+def odd_dir_one_name(odd_dir, tmp_path_factory) -> str:
+    """A copy of the odd tables whose province codes have one name each."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    for name in os.listdir(odd_dir):
+        if name.endswith(".parquet") and name != "province_codes.parquet":
+            shutil.copy(os.path.join(odd_dir, name), folder)
+    duckdb.sql(f"SELECT code, min(province) AS province FROM read_parquet('{odd_dir}/province_codes.parquet')"
+               " GROUP BY code HAVING min(province) IS NOT NULL").write_parquet(f"{folder}/province_codes.parquet")
+    return folder
