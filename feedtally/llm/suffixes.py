@@ -236,17 +236,18 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     seeds = text_segments(docs, length, contents=True).groupBy("seed").agg(
         F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("equal")).where("n > 1")
     seeds = stored(seeds.select("seed", "equal", F.ceil(F.col("n") / SEGMENTS_PER_SHARD).cast("int").alias("shards")))
-    # A row that is there twice repeats as a whole.
     live = stored(text_segments(docs, length, contents=False).join(sized_for_join(seeds), "seed")
-                  .groupBy("row_doc", "row_text", "at", "starts", "seed", "content", "shards", "equal").count()
-                  .withColumn("equal", F.col("equal") | (F.col("count") > 1)).drop("count"))
-    # One segment of each content is searched, however many copies there are.
-    place = F.struct("row_doc", "row_text", "at", "starts")
-    kinds = stored(live.where("not equal").groupBy("seed", "content", "shards").agg(F.min(place).alias("one"), (F.count("*") > 1).alias("copied")))
+                  .groupBy("row_doc", "row_text", "at", "starts", "seed", "content", "shards", "equal").agg(F.count("*").alias("copies")))
+    # One segment of each content is searched, however many copies there are; if possible from a row that is there once.
+    place = F.struct((F.col("copies") > 1).alias("again"), "row_doc", "row_text", "at", "starts")
+    kinds = stored(live.where("not equal").groupBy("seed", "content", "shards").agg(F.min(place).alias("one"), (F.sum("copies") > 1).alias("copied")))
     copied = live.where("not equal").join(sized_for_join(kinds.where("copied").select("seed", "content")), ["seed", "content"], "left_semi")
     asked = kinds.select("one.*", "seed", "shards", "copied")
+    once, again = (sized_for_join(asked.where(kind).drop("again")) for kind in ("not again", "again"))
     texts = docs.select(*row_id(), F.col("text").cast("binary").alias("text"))
-    pieces = texts.join(sized_for_join(asked), ["row_doc", "row_text"]).withColumn(
+    row = ["row_doc", "row_text"]
+    repeated_rows = texts.join(again, row, "left_semi").dropDuplicates(row)
+    pieces = texts.join(once, row).unionByName(repeated_rows.join(again, row)).withColumn(
         "segment", F.expr(f"substring(text, at + 1, starts + {length - 1})")).withColumn(
         "shard", F.pmod(F.xxhash64("segment"), "shards"))
     found = stored(search_shards(pieces, length))

@@ -101,11 +101,9 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs):
     assert max(loads.values()) - min(loads.values()) <= max(r.size for r in rows)
 
 
-@pytest.mark.parametrize("per_shard", [10_000, 2])
-def test_repeated_strings_match_brute_force(spark, docs, monkeypatch, per_shard):
-    """Also when the segments of a seed are spread over several shards."""
-    monkeypatch.setattr(suffixes, "SEGMENTS_PER_SHARD", per_shard)
-    length, rows = 40, [(i, t.encode()) for i, t in rows_of(docs)]
+def assert_repeats_gone(docs, length: int) -> None:
+    """Compares with a search of every string in all texts."""
+    rows = [(i, t.encode()) for i, t in rows_of(docs)]
     seen = Counter(t[i:i + length] for _, t in rows for i in range(len(t) - length + 1))
 
     def expected(text: bytes) -> tuple[int, int, bytes]:
@@ -119,6 +117,25 @@ def test_repeated_strings_match_brute_force(spark, docs, monkeypatch, per_shard)
     assert sorted((r[0] or -1, r[1], r[2], bytes(r[3])) for r in got) == sorted((i or -1, *expected(t)) for i, t in rows)
 
 
+@pytest.mark.parametrize("per_shard", [10_000, 2])
+def test_repeated_strings_match_brute_force(spark, docs, monkeypatch, per_shard):
+    """Also when the segments of a seed are spread over several shards."""
+    monkeypatch.setattr(suffixes, "SEGMENTS_PER_SHARD", per_shard)
+    assert_repeats_gone(docs, 40)
+
+
+@pytest.mark.parametrize("per_shard", [10_000, 1])
+def test_repeated_rows_are_partners_of_other_texts(spark, monkeypatch, per_shard):
+    """Each passage stands in a row that is there twice or more, with or without an id, and in one other text."""
+    monkeypatch.setattr(suffixes, "SEGMENTS_PER_SHARD", per_shard)
+    rng, rows = random.Random(6), []
+    for i in range(12):
+        passage = " ".join(words(rng, 20))[:45 + 5 * i]
+        around = lambda: f"{' '.join(words(rng, 15))} {passage} {' '.join(words(rng, 15))}"
+        rows += [(i if i % 2 else None, around())] * (2 + i % 3) + [(100 + i, around())]
+    assert_repeats_gone(spark.createDataFrame(rows, "doc_id long, text string"), 40)
+
+
 def test_suffix_array_orders_positions(spark):
     import numpy as np
 
