@@ -2,13 +2,14 @@
 
 Every text gets a few measures (symbols a word, repeated lines, repeated word
 triples, word length). A rule rejects a text whose measure exceeds a cutoff.
-The cutoffs come from labelled documents: for each stratum (language), rule and
-candidate cutoff the number of good documents that it would reject is tested
-with the exact binomial distribution. A cutoff is certified when so few
-rejections would be improbable if it rejected more than its share of the
-allowed rate; Bonferroni's correction covers all tests together. The strictest
-certified cutoff is used; a stratum with too few labels gets none and keeps its
-documents.
+The cutoffs come from labelled documents. In each stratum (language) sets of
+cutoffs for all rules are tested in a fixed order, each stricter than the one
+before: the number of good documents that a set would reject is held against the
+exact binomial distribution. A set is certified when so few rejections would be
+improbable if it rejected more than the allowed rate. The first set that fails
+ends the search, so the error is split over strata only, and the last certified
+set is used. With four strata, 217 good documents without a rejection certify a
+set; a stratum with too few labels gets no cutoffs and keeps its documents.
 
 Odd input: a null text counts as one without words and fails the base rules; a
 null language is a stratum of its own; labels that are null or contradict each
@@ -38,6 +39,11 @@ RULES = {
     "chars_per_word": (9.0, 10.0, 11.0, 12.0, 15.0, 20.0, 30.0),
 }
 
+#: Each step makes one rule stricter: first the looser half of all cutoffs, then the others.
+#: Rules on repetition come last in each half, since good texts repeat themselves now and then.
+STEPS = [(rule, cut) for strict in (False, True) for rule in ("symbols_per_word", "chars_per_word", "dup_line_share", "repeat_word_share")
+         for at, cut in reversed(list(enumerate(RULES[rule]))) if (at < len(RULES[rule]) // 2) == strict]
+
 
 def measure(docs: DataFrame) -> DataFrame:
     """Each document as ``row`` (all its columns) with the measures of its text."""
@@ -90,16 +96,18 @@ def fit_cutoffs(measured: DataFrame, labels: DataFrame, max_rejected: float = 0.
     """
     good = (labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id")
             .agg(F.min("quality").alias("low"), F.max("quality").alias("high")).where("low = 1 and high = 1").select("doc_id"))
-    values = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("value"),
-                                          F.array(*map(F.lit, cuts)).alias("cutoffs")) for r, cuts in RULES.items()]))
+    rejected_at = F.least(*[F.when(F.col(r) > cut, i) for i, (r, cut) in enumerate(STEPS)])
     seen = (measured.where(~F.col("base_failed")).withColumn("doc_id", F.col("row.doc_id")).join(good, "doc_id")
-            .select("stratum", values.alias("m")).select("stratum", "m.rule", "m.value", F.explode("m.cutoffs").alias("cutoff")))
-    tests = stored(seen.groupBy("stratum", "rule", "cutoff")
-                   .agg(F.count("*").alias("n"), F.count_if(F.col("value") > F.col("cutoff")).alias("k")))
-    share, level = max_rejected / len(RULES), error / max(1, tests.count())
-    # More rejections than the share itself never certify, so their sums are not needed.
-    certified = tests.where(F.col("k") <= F.col("n") * share).where(binomial_cdf(F.col("k"), F.col("n"), share) <= level)
-    return certified.groupBy("stratum").agg(*[F.min(F.when(F.col("rule") == r, F.col("cutoff"))).alias(f"{r}_cutoff") for r in RULES])
+            .select("stratum", rejected_at.alias("rejected_at")))
+    strata = stored(seen.groupBy("stratum").agg(
+        F.count("*").alias("n"), F.array(*[F.count_if(F.col("rejected_at") <= i) for i in range(len(STEPS))]).alias("rejected")))
+    level = error / max(1, strata.count())
+    tests = strata.select("stratum", "n", F.posexplode("rejected").alias("step", "k"))
+    # More rejections than the allowed rate itself never certify, so their sums are not needed.
+    certified = F.when(F.col("k") <= F.col("n") * max_rejected, binomial_cdf(F.col("k"), F.col("n"), max_rejected) <= level).otherwise(False)
+    ends = tests.groupBy("stratum").agg(F.coalesce(F.min(F.when(~certified, F.col("step"))), F.lit(len(STEPS))).alias("end"))
+    return ends.select("stratum", *[F.least(*[F.when(F.col("end") > i, cut) for i, (rule, cut) in enumerate(STEPS) if rule == r]).alias(f"{r}_cutoff")
+                                    for r in RULES])
 
 
 def judge(measured: DataFrame, cutoffs: DataFrame) -> DataFrame:

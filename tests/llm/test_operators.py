@@ -80,6 +80,31 @@ def test_cutoffs_hold_the_allowed_rejections(spark):
     assert kept >= {i for i, _, _ in few}  # no labels there, so no rule
 
 
+def test_few_hundred_labels_certify_cutoffs(spark):
+    """In each of four languages; texts with many symbols are made up as junk."""
+    rng, rows = random.Random(8), []
+    for lang in ("de", "en", "es", "fr"):
+        rows += [(len(rows) + i, " ".join(words(rng, 60)), lang, 1) for i in range(220)]
+        rows += [(len(rows) + i, " ".join(w + "$" * (i % 2) for i, w in enumerate(words(rng, 60))), lang, 0) for i in range(10)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, quality int")
+    measured = quality.measure(docs.drop("quality")).checkpoint()
+    kept = quality.judge(measured, quality.fit_cutoffs(measured, docs.select("doc_id", "quality"))).where("kept").select("row.doc_id")
+    assert {r.doc_id for r in kept.collect()} == {i for i, *_, good in rows if good}
+
+
+def test_all_rules_together_stay_below_the_allowed_rate(spark):
+    """Each rule alone would reject 1.5% of the good documents at its strictest cutoff."""
+    def row(i: int) -> tuple:
+        high = {rule: cuts[0] * 1.01 if i % 1000 // 15 == at else 0.0 for at, (rule, cuts) in enumerate(quality.RULES.items())}
+        return ((i,), False, 1, *high.values())
+
+    measured = spark.createDataFrame([row(i) for i in range(10_000)], "row struct<doc_id long>, base_failed boolean, stratum long, "
+                                     + ", ".join(f"{rule} double" for rule in quality.RULES))
+    cutoffs = quality.fit_cutoffs(measured, spark.range(10_000).selectExpr("id AS doc_id", "1 AS quality"))
+    rejected = quality.judge(measured, cutoffs).where("not kept").count()
+    assert 0 < rejected <= 200
+
+
 def test_binomial_tail(spark):
     from math import comb
 
