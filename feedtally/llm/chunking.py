@@ -1,12 +1,12 @@
 """Removes passages that other texts already hold, by content-defined chunks.
 
-A gear hash rolls over the bytes of a text, and a chunk ends where its low bits
-are zero. The hash depends on the last few bytes alone, so an insertion moves
+A gear hash rolls over the bytes of a text, and a chunk ends where four of its
+bits are zero. These depend on the last 12 bytes alone, so an insertion moves
 the bytes of later chunks but not their borders. Chunks are compared by 128-bit
 digest. The first occurrence of a chunk stays, in the order of document ids and
 positions; later ones go, if neighbouring ones add up to ``least`` bytes, so that a
-repeated line does not cut into a text. A repeated passage of 50 words or more
-holds several whole chunks.
+repeated line does not cut into a text. A repeated passage of 50 words holds about
+ten whole chunks; only its edges, about 20 bytes on each side, stay.
 
 Odd input: a null text counts as empty and has no chunks; rows without an id
 come first in the order; of repeated rows the first occurrence is in each of
@@ -29,15 +29,15 @@ from feedtally.llm.spans import without
 
 #: One random 32-bit number for each byte value.
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, dtype=np.uint32)
-#: A border about every 32 bytes beyond the smallest size.
-MASK = np.uint32(0xF8000000)
-SMALLEST, LARGEST = 16, 256
+#: A border about every 16 bytes beyond the smallest size. Bit 11, the highest, has seen 12 bytes.
+MASK = np.uint32(0x00000F00)
+SMALLEST, LARGEST = 8, 256
 
 
 def borders(data: np.ndarray) -> list[int]:
     """Ends of the chunks of a text."""
     rolled, shift = GEAR[data], 1
-    while shift < 32:  # doubles the number of bytes that the hash has seen
+    while shift < 12:  # doubles the number of bytes that the hash has seen
         ahead = rolled.copy()
         ahead[shift:] += rolled[:-shift] << np.uint32(shift)
         rolled, shift = ahead, 2 * shift

@@ -322,6 +322,16 @@ def test_later_copies_of_passages_go(spark, docs, texts):
     assert all(bytes(got[i].kept) == b"" for i in (31, 32))  # copies
 
 
+def test_passages_of_fifty_words_are_found_in_any_surroundings(spark):
+    rng, rows = random.Random(7), []
+    for i in range(400):
+        passage = " ".join(words(rng, 60))[:300]
+        rows += [(2 * i + k, f"{' '.join(words(rng, 20))} {passage} {' '.join(words(rng, 20))}") for k in range(2)]
+    got = chunking.without_copies(spark.createDataFrame(rows, "doc_id long, text string")).select("row.doc_id", "rest.n_removed").collect()
+    removed = [r.n_removed for r in got if r.doc_id % 2]
+    assert min(removed) > 0 and sum(removed) > 0.8 * 300 * len(removed)
+
+
 def test_borders_move_with_the_text():
     import numpy as np
 
