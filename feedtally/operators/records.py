@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedtally.schemas import RECORD_KEY
 
 #: Strict JSON: no single quotes, NaN, leading zeros or raw control characters.
 JSON_OPTIONS = {
@@ -38,6 +39,25 @@ def distinct_records(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+#: Field of the element that follows a parsed value; it holds the value's hash.
+END_MARK = "end of value"
+
+
+def sole_object(value: Column, kind: T.DataType) -> Column:
+    """``value`` parsed as ``kind``, NULL unless it is exactly one JSON object.
+
+    The value is read as the first element of an array that ends in an element
+    with the value's own hash. Only if the parser finds these two elements has it
+    read the value whole: a second object adds an element, and a value that closes
+    the array itself hides the mark. ``kind`` must be able to hold ``END_MARK``.
+    """
+    mark = F.xxhash64(value).cast("string")
+    text = F.concat(F.lit("["), value, F.lit(f'\n,{{"{END_MARK}":"'), mark, F.lit('"}]'))
+    array = F.from_json(text, T.ArrayType(kind), JSON_OPTIONS)
+    seen = F.try_variant_get(F.get(array, F.lit(1))[END_MARK], F.lit("$"), "string")
+    return F.when((F.size(array) == 2) & (seen == mark), F.get(array, F.lit(0)))
+
+
 def json_fields(value: Column, fields: list[str]) -> tuple[dict[str, Column], Column]:
     """Parse ``value`` as one JSON object and return (text of each field, ok flag).
 
@@ -46,15 +66,46 @@ def json_fields(value: Column, fields: list[str]) -> tuple[dict[str, Column], Co
     as NULL. ``ok`` is false for NULL, empty, cut-off or non-object values, and
     then every field is NULL.
     """
-    # As the only element of an array, so that a second object or other text after the first is an error.
-    schema = T.ArrayType(T.StructType([T.StructField(f, T.VariantType()) for f in fields]))
-    array = F.from_json(F.concat(F.lit("["), value, F.lit("\n]")), schema, JSON_OPTIONS)
-    found = F.get(array, F.lit(0))
-    ok = F.coalesce((F.size(array) == 1) & found.isNotNull()
-                    & F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), F.lit(False))
+    found = sole_object(value, T.StructType([T.StructField(f, T.VariantType()) for f in [*fields, END_MARK]]))
     # Variants keep a number's digits; read as text it could turn into 1.0E-4.
     parsed = {f: F.try_variant_get(found[f], F.lit("$"), "string") for f in fields}
-    return parsed, ok
+    return parsed, found.isNotNull()
+
+
+def json_kinds(value: Column) -> Column:
+    """Name and JSON kind of every top-level field of ``value``, sorted; NULL unless it is one JSON object.
+
+    Kinds are 'string', 'number', 'boolean', 'object', 'array' and 'null'. Of a
+    field that is named twice the last value counts.
+    """
+    entries = F.map_entries(sole_object(value, T.MapType(T.StringType(), T.VariantType())))
+    names = entries["key"]
+    last = F.filter(entries, lambda e, i: ~F.array_contains(F.slice(names, i + 2, F.size(names)), e["key"]))
+    once = F.when(F.size(F.array_distinct(names)) == F.size(names), entries).otherwise(last)
+
+    def kind(v: Column) -> Column:
+        held = F.substring_index(F.substring_index(F.schema_of_variant(v), "<", 1), "(", 1)
+        known = {"STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array", "VOID": "null"}
+        found = F.lit("number")
+        for spark_type, name in known.items():
+            found = F.when(held == spark_type, F.lit(name)).otherwise(found)
+        return F.when(v.isNull(), F.lit("null")).otherwise(found)
+
+    return F.array_sort(F.transform(once, lambda e: F.struct(e["key"].alias("field"), kind(e["value"]).alias("kind"))))
+
+
+def field_profile(feed: DataFrame) -> DataFrame:
+    """How many records of each topic have a field with a kind of value, and when they were first and last seen.
+
+    Records with the same fields and kinds are counted together first, so that
+    only one row for each such form is taken apart, however many records there are.
+    """
+    forms = distinct_records(feed.select(*RECORD_KEY, "record_ts", json_kinds(F.col("value")).alias("form")))
+    counted = forms.where(F.col("form").isNotNull()).groupBy("topic", "form").agg(
+        F.count(F.lit(1)).alias("records"), F.min("record_ts").alias("first_seen"), F.max("record_ts").alias("last_seen"))
+    return counted.select("topic", F.explode("form").alias("f"), "records", "first_seen", "last_seen") \
+        .groupBy("topic", "f.field", "f.kind").agg(
+            F.sum("records").alias("records"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"))
 
 
 def decode_json(df: DataFrame, fields: list[str], keep: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from feedtally.operators import orders as O
 from feedtally.operators import positions as P
 from feedtally.operators import recharge as R
 from feedtally.operators import topups as T
-from feedtally.operators.records import distinct_records
+from feedtally.operators.records import distinct_records, field_profile
 from feedtally.schemas import RECORD_KEY
 from feedtally.session import checkpoint_root
 from feedtally.sources.tables import read_feed, read_table
@@ -80,3 +80,9 @@ def feed_quality_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records per feed that were used, filtered out or rejected, by reason."""
     return P.feed_quality_summary(record_outcomes(spark, tables_dir)) \
         .where(F.col("records") > 0)
+
+
+def feed_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every field that occurs in the JSON feeds, with its kinds of value and the times it was seen."""
+    columns = [*RECORD_KEY, "record_ts", "value"]
+    return field_profile(P.union_feeds(*[read_feed(spark, tables_dir, f) for f in ("recharge_feed", "topup_feed")], cols=columns))

@@ -64,3 +64,21 @@ SELECT topic, outcome, count(*) AS records FROM (
   UNION ALL SELECT * FROM (""" + ORDER_FACTS_CTE + """ SELECT topic, outcome FROM cls)
 ) GROUP BY topic, outcome
 """
+
+FEED_FIELD_PROFILE_SQL = """
+WITH feed AS (
+  SELECT DISTINCT topic, part_no, record_offset, record_ts, value
+  FROM (SELECT * FROM recharge_feed UNION ALL SELECT * FROM topup_feed)
+), objects AS (
+  SELECT topic, part_no, record_offset, record_ts, value::JSON AS v FROM feed
+  WHERE CASE WHEN value IS NOT NULL AND json_valid(value) THEN json_type(value::JSON) = 'OBJECT' ELSE false END
+), fields AS (
+  SELECT o.topic, o.part_no, o.record_offset, o.record_ts, e.key AS field, e.type AS t FROM objects o, json_each(o.v) e
+), kinds AS (
+  SELECT DISTINCT * REPLACE (CASE t WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'OBJECT' THEN 'object'
+                             WHEN 'ARRAY' THEN 'array' WHEN 'NULL' THEN 'null' ELSE 'number' END AS t) FROM fields
+)
+SELECT topic, field, t AS kind, count(*) AS records, timezone('UTC', min(record_ts)) AS first_seen,
+       timezone('UTC', max(record_ts)) AS last_seen
+FROM kinds GROUP BY topic, field, t
+"""

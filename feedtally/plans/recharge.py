@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtally.operators import recharge as R
 from feedtally.operators import lookups as L
 from feedtally.operators.lookups import CheckedLookup
+from feedtally.operators.outages import channel_outages
 from feedtally.session import LoadedOnce
 from feedtally.sources.tables import read_feed, read_table, table_path
 
@@ -161,3 +162,9 @@ def recharge_sliding_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recharge_hour_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How far late notifications changed each hour's figures after its end."""
     return R.recharge_hour_revisions(R.fact_rows(read_feed(spark, tables_dir, "recharge_feed"), None, ["record_ts"]))
+
+
+def recharge_channel_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outages of payment channels: runs of at least five failed recharges without a success."""
+    feed = read_feed(spark, tables_dir, "recharge_feed")
+    return channel_outages(R.fact_rows(feed, None, ["requestId", "channelCode"], extra_fields=["channelCode"]))

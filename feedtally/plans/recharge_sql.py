@@ -213,3 +213,11 @@ SELECT hour, count(*) FILTER (WHERE epoch_us(record_ts) < end_us) AS orders_at_e
        timezone('UTC', max(record_ts)) AS last_arrival
 FROM h WHERE end_us IS NOT NULL GROUP BY hour
 """
+
+RECHARGE_CHANNEL_OUTAGES_SQL = RECHARGE_FACTS_CTE.replace("LEFT JOIN dict d ON d.code = c.provinceCode", "LEFT JOIN dict d ON false") + """
+, runs AS (
+  SELECT *, coalesce(sum(success) OVER (PARTITION BY channelCode ORDER BY requestId, success, topic, part_no, record_offset
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS run FROM f)
+SELECT channelCode, min(requestId) AS first_request, max(requestId) AS last_request, count(*) AS failures
+FROM runs WHERE success = 0 GROUP BY channelCode, run HAVING count(*) >= 5
+"""
