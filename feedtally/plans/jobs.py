@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import recharge as R
+from feedtally.operators.positions import latest_saves
 from feedtally.plans.recharge import load_dictionary
 from feedtally.plans.sales import load_index
 from feedtally.session import work_dir
 from feedtally.sources.tables import read_feed, read_table
 from feedtally.streaming import jobs as J
-from feedtally.streaming.sources import read_table_stream
+from feedtally.streaming.sources import from_positions, read_table_stream
 
 
 def _run(job: J.RunningJob) -> J.RunningJob:
@@ -67,10 +68,32 @@ def recharge_hourly_upsert_job(spark: SparkSession, tables_dir: str) -> DataFram
     job = _run(J.recharge_hourly_upsert_job(
         read_table_stream(spark, tables_dir, "recharge_feed"), load_dictionary(spark, tables_dir),
         work_dir(spark, "recharge-hourly-upsert"), J.AVAILABLE_NOW))
-    target = job.stores["target"].read(spark)
-    if target is None:
-        return spark.createDataFrame([], "hour string, orders bigint, amount decimal(38,2)")
-    return target.select("hour", "orders", "amount")
+    return job.stores["target"].read(spark)
+
+
+def recharge_resume_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: the hourly report of what group 'recharge-monitor' had not read at its latest saves."""
+    saves = read_table(spark, tables_dir, "stream_positions").where(F.col("group_id") == "recharge-monitor")
+    stream = from_positions(read_table_stream(spark, tables_dir, "recharge_feed"), latest_saves(saves))
+    job = _run(J.recharge_resume_job(stream, work_dir(spark, "recharge-resume"), trigger=J.AVAILABLE_NOW))
+    return job.stores["hourly"].hourly(spark)
+
+
+def live_publishing_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: what the report table and the key-value store hold, one row for each value."""
+    job = _run(J.live_publishing_job(
+        lambda: read_table_stream(spark, tables_dir, "recharge_feed"), read_table_stream(spark, tables_dir, "topup_feed"),
+        read_table_stream(spark, tables_dir, "order_feed"), load_index(spark, tables_dir),
+        work_dir(spark, "live-publishing"), J.AVAILABLE_NOW))
+    hourly = J.hourly_from_batches(job.stores["reports-report"].read(spark))
+    reports = hourly.unpivot("hour", [F.col("orders").cast("decimal(38,2)").alias("orders"), "amount"], "name", "value") \
+        .select(F.lit("reports").alias("store"), "name", F.col("hour").alias("field"), "value")
+    counters = [job.stores["recharge-counters"].read(spark).withColumn("hash", F.lit(J.RECHARGE_HASH)),
+                job.stores["topups-counters"].read(spark), job.stores["orders-counters"].read(spark)]
+    for kept in counters:
+        reports = reports.unionByName(kept.select(F.lit("counters").alias("store"), F.col("hash").alias("name"), "field",
+                                                  F.col("value").cast("decimal(38,2)").alias("value")))
+    return reports
 
 
 def recharge_reports_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -58,3 +58,20 @@ FROM (SELECT * FROM recharge_feed UNION ALL SELECT * FROM topup_feed UNION ALL S
 PUBLISH_LINES_JOB_SQL = """
 SELECT 'chat-lines' AS topic, value FROM chat_lines
 """
+
+RECHARGE_RESUME_JOB_SQL = RECHARGE_FACTS_CTE.replace("LEFT JOIN dict d ON d.code = c.provinceCode", "LEFT JOIN dict d ON false") + """
+, starts AS (
+  SELECT topic, part_no, arg_max(next_offset, (saved_ts, next_offset)) AS start_offset
+  FROM stream_positions WHERE group_id = 'recharge-monitor' GROUP BY topic, part_no)
+SELECT hour, count(*) AS orders, CAST(sum(amount) AS DECIMAL(38,2)) AS amount
+FROM f LEFT JOIN starts s USING (topic, part_no) WHERE record_offset >= coalesce(start_offset, record_offset) GROUP BY hour
+"""
+
+LIVE_PUBLISHING_JOB_SQL = f"""
+SELECT 'reports' AS store, u.name, u.hour AS field, u.value FROM (
+  UNPIVOT (SELECT hour, CAST(orders AS DECIMAL(38,2)) AS orders, amount FROM ({RECHARGE_HOURLY_SQL.replace("LEFT JOIN dict d ON d.code = c.provinceCode", "LEFT JOIN dict d ON false")}))
+  ON orders, amount INTO NAME name VALUE value) u
+UNION ALL SELECT 'counters', 'recharge', field, value FROM ({RECHARGE_CONTROL_COUNTERS_JOB_SQL.replace("LEFT JOIN dict d ON d.code = c.provinceCode", "LEFT JOIN dict d ON false")})
+UNION ALL SELECT 'counters', hash, field, value FROM ({TOPUP_COUNTERS_JOB_SQL})
+UNION ALL SELECT 'counters', hash, field, CAST(value AS DECIMAL(38,2)) FROM ({ORDER_SALES_COUNTERS_JOB_SQL})
+"""

@@ -22,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -34,7 +34,7 @@ from feedtally.operators import topups as TP
 from feedtally.operators.ipranges import RangeIndex, with_ip_province
 from feedtally.operators.lookups import CheckedLookup
 from feedtally.schemas import RECORD_KEY, TOPUP_TOPIC
-from feedtally.streaming.sinks import BatchTable, CounterStore, SnapshotTable, Writer
+from feedtally.streaming.sinks import BatchTable, CounterStore, Writer, hash_sink
 from feedtally.streaming.sources import TRIGGER_SECONDS
 
 #: Default trigger of the live jobs.
@@ -60,6 +60,8 @@ SALES_TOTAL_HASH = "问题1"
 SALES_TOTAL_FIELD = "总成交量"
 SALES_CATEGORY_HASH = "问题2"
 SALES_PROVINCE_HASH = "问题3"
+#: Name of the recharge control counters in a store that holds others too.
+RECHARGE_HASH = "recharge"
 
 
 @dataclass
@@ -110,7 +112,7 @@ def _recharge_checked(batch: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------ recharge jobs
 
-def recharge_hourly_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
+def recharge_hourly_job(stream: DataFrame, dictionary: CheckedLookup | None, out_dir: str,
                         trigger: str | None = TRIGGER, publish: Writer | None = None) -> RunningJob:
     """The live recharge job: per batch, hourly attempts and fee total, plus rejects.
 
@@ -184,17 +186,21 @@ def sum_counters(rows: DataFrame, keys: list[str], value_type: str) -> DataFrame
     return rows.groupBy(*keys).agg(F.sum("value").cast(value_type).alias("value"))
 
 
-def recharge_control_counters_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
-                                  trigger: str | None = TRIGGER, publish: Writer | None = None) -> RunningJob:
+def recharge_control_counters_job(stream: DataFrame, dictionary: CheckedLookup | None, out_dir: str,
+                                  trigger: str | None = TRIGGER, publish: Writer | None = None,
+                                  quarantine: bool = True) -> RunningJob:
     """All-time orders, fee total and successes, and orders per request day, as counters.
 
     ``publish`` (such as ``sinks.hash_sink``) takes the changed counters in place of the job's own store.
+    Another job over the same topic may keep the ``quarantine``.
     """
     facts = R.facts_from_checked(_recharge_checked(stream), dictionary, dedup=False)
     counters = sum_counters(control_counter_rows(facts), ["field"], "decimal(38,2)")
     store = CounterStore(f"{out_dir}/counters", ["field"], schema="field string, value decimal(38,2)")
     q = start(counters.writeStream.outputMode("update").foreachBatch(publish or store.write),
               f"{out_dir}/checkpoint", trigger)
+    if not quarantine:
+        return RunningJob([q], {"counters": store})
     rq, rejects = _quarantine(stream, _recharge_checked,
                               R.REJECT_REASONS, out_dir, trigger)
     return RunningJob([q, rq], {"counters": store, "rejects": rejects})
@@ -202,19 +208,62 @@ def recharge_control_counters_job(stream: DataFrame, dictionary: CheckedLookup,
 
 def recharge_hourly_upsert_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
                                trigger: str | None = TRIGGER) -> RunningJob:
-    """Keep a keyed hourly table current by merging each batch's absolute totals."""
+    """Keep a keyed hourly table current: each batch writes the new totals of the hours that it changed."""
     facts = R.facts_from_checked(_recharge_checked(stream), dictionary, dedup=False)
-    hourly = R.recharge_hourly(facts)
-    target = SnapshotTable(f"{out_dir}/hourly", ["hour"])
-
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        target.merge(changed, batch_id)
-
-    q = start(hourly.writeStream.outputMode("update").foreachBatch(merge),
+    target = CounterStore(f"{out_dir}/hourly", ["hour"], ("orders", "amount"), HOURLY_SCHEMA)
+    q = start(R.recharge_hourly(facts).writeStream.outputMode("update").foreachBatch(target.write),
               f"{out_dir}/checkpoint", trigger)
     return RunningJob([q], {"target": target})
 
 
+@dataclass
+class ResumableReport:
+    """An hourly report whose batches count once the positions after them are saved.
+
+    The save is the last thing that a batch writes. If a job stops before it, readers
+    leave the batch's rows out, and the records are read again by whoever goes on from
+    the saved positions.
+    """
+
+    report: BatchTable
+    positions: CounterStore
+
+    def hourly(self, spark: SparkSession) -> DataFrame:
+        """The report summed over the batches whose positions are saved."""
+        saved = self.positions.table.read(spark).select("batch_id").distinct()
+        return hourly_from_batches(self.report.read(spark).join(saved, "batch_id", "left_semi"))
+
+
+def recharge_resume_job(stream: DataFrame, out_dir: str, group_id: str = "recharge-monitor",
+                        trigger: str | None = TRIGGER) -> RunningJob:
+    """The hourly recharge report of a consumer group that goes on where it stopped.
+
+    ``stream`` starts at the group's saved positions (``sources.from_positions``, or
+    ``sources.starting_offsets`` for Kafka). Each batch writes its rejects and hourly
+    rows under its batch id and then the next position of each partition. Started again
+    with the same ``out_dir``, the job repeats the batch that it was in, which replaces
+    what that batch has written.
+    """
+    report = BatchTable(f"{out_dir}/report", HOURLY_SCHEMA)
+    rejects = BatchTable(f"{out_dir}/rejects", REJECTS_SCHEMA)
+    positions = CounterStore(f"{out_dir}/positions", ["group_id", "topic", "part_no"], ("next_offset", "saved_ts"),
+                             "group_id string, topic string, part_no int, next_offset bigint, saved_ts timestamp")
+
+    def per_batch(batch: DataFrame, batch_id: int) -> None:
+        checked = _recharge_checked(batch).persist()
+        try:
+            rejects.write(checked.where(F.col("outcome").isin(*R.REJECT_REASONS))
+                          .select(*RECORD_KEY, F.col("outcome").alias("reason"), "value"), batch_id)
+            report.write(R.recharge_hourly(R.facts_from_checked(checked, None, dedup=False)), batch_id)
+            read_to = checked.groupBy("topic", "part_no").agg((F.max("record_offset") + 1).alias("next_offset"))
+            positions.write(read_to.select(F.lit(group_id).alias("group_id"), "*", F.current_timestamp().alias("saved_ts")), batch_id)
+        finally:
+            checked.unpersist()
+
+    q = start(stream.writeStream.foreachBatch(per_batch), f"{out_dir}/checkpoint", trigger)
+    return RunningJob([q], {"hourly": ResumableReport(report, positions), "positions": positions, "rejects": rejects})
+
+
 def recharge_reports_job(stream: DataFrame, dictionary: CheckedLookup, out_dir: str,
                          trigger: str | None = TRIGGER) -> RunningJob:
     """Decode the topic once per batch and feed all five recharge reports.
@@ -342,6 +391,29 @@ def order_sales_counters_job(stream: DataFrame, index: RangeIndex, out_dir: str,
     return RunningJob([q, rq], {"counters": store, "rejects": rejects})
 
 
+def live_publishing_job(recharges: Callable[[], DataFrame], topups: DataFrame, orders: DataFrame, index: RangeIndex, out_dir: str,
+                        trigger: str | None = TRIGGER, report: Writer | None = None,
+                        key_value_client: Callable | None = None) -> RunningJob:
+    """Publish the hourly recharge report to a relational table and all running counters to a key-value store.
+
+    ``report`` (such as ``sinks.jdbc_sink``) replaces the rows of a batch that comes
+    again; ``key_value_client`` makes a client with ``hset(name, field, value)`` and gets
+    absolute values, so neither store changes when a batch is replayed. Without them the
+    rows go to tables below ``out_dir``. ``recharges`` opens the recharge stream, which two
+    queries read. The recharge counters get the name 'recharge', others that of their hash.
+    """
+    def counters(name: str | None = None) -> Writer | None:
+        return None if key_value_client is None else hash_sink(key_value_client, name)
+
+    jobs = {
+        "reports": recharge_hourly_job(recharges(), None, f"{out_dir}/reports", trigger, report),
+        "recharge": recharge_control_counters_job(recharges(), None, f"{out_dir}/recharge", trigger, counters(RECHARGE_HASH), quarantine=False),
+        "topups": topup_counters_job(topups, f"{out_dir}/topups", trigger, counters()),
+        "orders": order_sales_counters_job(orders, index, f"{out_dir}/orders", trigger, counters())}
+    return RunningJob([q for job in jobs.values() for q in job.queries],
+                      {f"{name}-{store}": kept for name, job in jobs.items() for store, kept in job.stores.items()})
+
+
 # ------------------------------------------------------------------- text and taps
 
 def word_count_job(lines: DataFrame, out_dir: str, trigger: str | None = None,
@@ -377,8 +449,8 @@ def topic_tap_job(stream: DataFrame, out_dir: str, group_id: str = "topic-tap",
     """Pass raw records through and save the next position of each partition per batch."""
     tap = BatchTable(f"{out_dir}/records",
                      "topic string, part_no int, record_offset bigint, value string")
-    positions = CounterStore(f"{out_dir}/positions", ["group_id", "topic", "part_no"], "next_offset",
-                             "group_id string, topic string, part_no int, next_offset bigint", compact_after=None)
+    positions = CounterStore(f"{out_dir}/positions", ["group_id", "topic", "part_no"], ("next_offset",),
+                             "group_id string, topic string, part_no int, next_offset bigint")
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()

@@ -5,14 +5,9 @@ is idempotent per batch id:
 
 * ``BatchTable`` keeps one folder per batch; rewriting a batch replaces its
   rows (dynamic partition overwrite), so replays never add rows.
-* ``CounterStore`` records absolute counter values; the current value of a
-  key is the one written by the latest batch that changed it, so replaying a
+* ``CounterStore`` keeps keyed rows with absolute values; the current values of a
+  key are those written by the latest batch that changed it, so replaying a
   batch rewrites the same values.
-* ``SnapshotTable`` keeps a keyed table in which each batch merges its rows
-  into the previous version and writes the next one; a replayed batch rebuilds
-  the same version.
-
-What newer batches replace is removed as a job runs, as far as the same run wrote it.
 
 ``jdbc_sink`` and ``hash_sink`` write to JDBC databases and Redis-style hashes by
 the same rule: delete-then-append by batch id, and absolute ``HSET`` values. The
@@ -27,15 +22,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedtally.session import checkpoint_root
-
 #: Writes a batch's rows under its batch id; the same batch may come again.
 Writer = Callable[[DataFrame, int], None]
 
-#: Batches that a counter store writes before it gathers them into one.
-COMPACT_AFTER = 100
-
-
 def _fs_path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -102,124 +91,24 @@ class BatchTable:
 
 
 class CounterStore:
-    """Keyed counters holding absolute values, written as each batch changes them.
+    """Keyed rows with absolute values: each batch adds the keys that it changed, reading takes the newest of each key.
 
-    After ``compact_after`` batches (None: never) the current values are gathered
-    in the newest finished batch and the ones before it go. A crash in between
-    only leaves values that newer ones replace.
+    Batches pile up with the stream's age; gather old ones as any other Parquet table.
     """
 
-    def __init__(self, path: str, keys: list[str], value: str = "value",
-                 schema: T.StructType | str | None = None, compact_after: int | None = COMPACT_AFTER):
+    def __init__(self, path: str, keys: list[str], values: tuple[str, ...] = ("value",),
+                 schema: T.StructType | str | None = None):
         self.table = BatchTable(path, schema)
         self.keys = keys
-        self.value = value
-        self.compact_after = compact_after
-
-    def _compact(self, spark: SparkSession, before: int) -> None:
-        finished = max(b for b in self.table.made if b < before)
-        log = self.table.read(spark).where(F.col("batch_id") <= finished)
-        current = log.groupBy(*self.keys).agg(F.max_by(self.value, "batch_id").alias(self.value))
-        checkpoint_root(spark)
-        self.table.write(current.checkpoint(), finished)  # read in full before its own source is replaced
-        self.table.drop_before(spark, finished)
+        self.values = values
 
     def write(self, changed: DataFrame, batch_id: int) -> None:
-        # A batch that has a successor is finished and does not come again.
-        if self.compact_after and sum(b < batch_id for b in self.table.made) >= self.compact_after:
-            self._compact(changed.sparkSession, batch_id)
-        self.table.write(changed.select(*self.keys, self.value), batch_id)
+        self.table.write(changed.select(*self.keys, *self.values), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """Current counters: per key the value of the latest batch that wrote it."""
-        log = self.table.read(spark)
-        return log.groupBy(*self.keys).agg(F.max_by(self.value, "batch_id").alias(self.value))
-
-
-class SnapshotTable:
-    """A keyed table kept current by merging each batch into the previous version.
-
-    Version N holds every key once: rows of batch N replace the same keys of
-    the version before, other keys are carried over. A small pointer file
-    names the newest version and the one it was built from, so a merge never
-    lists old versions, and a replayed batch rebuilds its version from the
-    same base. Batches without changes write nothing. The newest version and its
-    base stay; older ones of the same run are removed.
-    """
-
-    POINTER = "_latest"
-
-    def __init__(self, path: str, keys: list[str]):
-        self.path = path
-        self.keys = keys
-        self.made: set[int] = set()  # versions written by this run
-
-    def _read_pointer(self, spark: SparkSession) -> tuple[int | None, int | None]:
-        p, fs = _fs_path(spark, f"{self.path}/{self.POINTER}")
-        if not fs.exists(p):
-            return None, None
-        stream = fs.open(p)
-        try:
-            reader = spark.sparkContext._jvm.java.io.BufferedReader(
-                spark.sparkContext._jvm.java.io.InputStreamReader(stream))
-            latest, base = (reader.readLine() or "").split(",")
-        finally:
-            stream.close()
-        return int(latest), (int(base) if base else None)
-
-    def _write_pointer(self, spark: SparkSession, latest: int, base: int | None) -> None:
-        p, _ = _fs_path(spark, f"{self.path}/{self.POINTER}")
-        new, fs = _fs_path(spark, f"{self.path}/{self.POINTER}.new")
-        out = fs.create(new, True)
-        try:
-            out.write(bytearray(f"{latest},{'' if base is None else base}\n", "ascii"))
-        finally:
-            out.close()
-        # Replaced in one step, so that a crash leaves the old pointer or the new one.
-        sc = spark.sparkContext
-        kind = getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename")
-        how = sc._gateway.new_array(kind, 1)
-        how[0] = kind.OVERWRITE
-        files = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
-        files.rename(fs.makeQualified(new), fs.makeQualified(p), how)
-
-    def merge(self, updates: DataFrame, batch_id: int) -> None:
-        spark = updates.sparkSession
-        latest, base = self._read_pointer(spark)
-        if latest is not None and latest >= batch_id:
-            # batch_id was written before and is being replayed: rebuild it
-            # from the version it was built from
-            prev_version = base
-        else:
-            prev_version = latest
-        # The batch is read more than once below; cache it so its plan (which
-        # may hold stateful streaming steps) runs once.
-        updates = updates.persist()
-        try:
-            if updates.isEmpty():
-                return
-            merged = updates
-            if prev_version is not None:
-                prev = spark.read.parquet(f"{self.path}/version={prev_version}")
-                merged = prev.join(updates.select(*self.keys), self.keys, "left_anti") \
-                    .unionByName(updates)
-            (merged.withColumn("version", F.lit(batch_id).cast("long"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("version").parquet(self.path))
-            self._write_pointer(spark, batch_id, prev_version)
-            self.made.add(batch_id)
-            for old in self.made - {batch_id, prev_version}:
-                p, fs = _fs_path(spark, f"{self.path}/version={old}")
-                fs.delete(p, True)
-            self.made &= {batch_id, prev_version}
-        finally:
-            updates.unpersist()
-
-    def read(self, spark: SparkSession) -> DataFrame | None:
-        latest, _ = self._read_pointer(spark)
-        if latest is None:
-            return None
-        return spark.read.parquet(f"{self.path}/version={latest}")
+        """Each key with the values of the latest batch that wrote it."""
+        newest = F.max_by(F.struct(*self.values), "batch_id").alias("_newest")
+        return self.table.read(spark).groupBy(*self.keys).agg(newest).select(*self.keys, "_newest.*")
 
 
 def jdbc_replace_batch(df: DataFrame, url: str, table: str, batch_id: int,

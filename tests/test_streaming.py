@@ -14,8 +14,8 @@ from feedtally.operators import recharge as R
 from feedtally.operators.lookups import province_dictionary
 from feedtally.session import work_dir
 from feedtally.streaming import jobs as J
-from feedtally.streaming.sinks import BatchTable, CounterStore, SnapshotTable, partition_values
-from feedtally.streaming.sources import read_topic_files
+from feedtally.streaming.sinks import BatchTable, CounterStore
+from feedtally.streaming.sources import from_positions, read_table_stream, read_topic_files, starting_offsets
 from tests.helpers import as_set, feed, lines, provinces
 from tests.test_recharge_golden import BATCH0, BATCH1
 
@@ -106,14 +106,6 @@ def test_batch_table_replay_replaces(spark):
     assert table.read(spark).count() == 2
 
 
-def test_snapshot_table_merge(spark):
-    t = SnapshotTable(work_dir(spark, "test-snapshot"), ["hour"])
-    t.merge(spark.createDataFrame([("a", 1), ("b", 2)], "hour string, orders long"), 0)
-    t.merge(spark.createDataFrame([("b", 5), ("c", 1)], "hour string, orders long"), 1)
-    t.merge(spark.createDataFrame([("b", 5), ("c", 1)], "hour string, orders long"), 1)
-    assert as_set(t.read(spark), "hour", "orders") == {("a", 1), ("b", 5), ("c", 1)}
-
-
 def test_counter_store_latest_value(spark):
     s = CounterStore(work_dir(spark, "test-counters"), ["field"])
     s.write(spark.createDataFrame([("x", 1), ("y", 1)], "field string, value long"), 0)
@@ -121,29 +113,40 @@ def test_counter_store_latest_value(spark):
     assert as_set(s.read(spark)) == {("x", 4), ("y", 1)}
 
 
-def test_counter_store_gathers_old_batches(spark):
-    s = CounterStore(work_dir(spark, "test-compaction"), ["field"], compact_after=2)
-    for batch in range(7):
-        s.write(spark.createDataFrame([("x", batch), (f"only-{batch}", 1)], "field string, value long"), batch)
-        assert len(partition_values(spark, s.table.path, "batch_id")) <= 3
-    s.write(spark.createDataFrame([("x", 6), ("only-6", 1)], "field string, value long"), 6)  # comes again
-    assert as_set(s.read(spark)) == {("x", 6), *((f"only-{b}", 1) for b in range(7))}
+def test_keyed_rows_with_several_values(spark):
+    s = CounterStore(work_dir(spark, "test-hours"), ["hour"], ("orders", "amount"))
+    schema = "hour string, orders long, amount long"
+    s.write(spark.createDataFrame([("a", 1, None), ("b", 2, 5)], schema), 0)
+    for _ in range(2):  # the second batch comes again
+        s.write(spark.createDataFrame([("b", 5, None), ("c", 1, 1)], schema), 1)
+    assert as_set(s.read(spark)) == {("a", 1, None), ("b", 5, None), ("c", 1, 1)}
 
 
-def test_counters_survive_a_crash_before_old_batches_go(spark, monkeypatch):
-    monkeypatch.setattr(BatchTable, "drop_before", lambda *args: None)
-    s = CounterStore(work_dir(spark, "test-compaction"), ["field"], compact_after=1)
-    for batch in range(3):
-        s.write(spark.createDataFrame([("x", batch), (f"only-{batch}", 1)], "field string, value long"), batch)
-    assert as_set(s.read(spark)) == {("x", 2), *((f"only-{b}", 1) for b in range(3))}
+def test_table_folder_is_read_in_several_batches(spark):
+    folder = work_dir(spark, "test-intake")
+    write_batches(spark, f"{folder.removeprefix('file:')}/recharge_feed.parquet", golden_frames(spark))
+    job = J.recharge_hourly_job(read_table_stream(spark, folder, "recharge_feed"), None, work_dir(spark, "test-job"), J.AVAILABLE_NOW)
+    job.await_all()
+    assert job.stores["report"].read(spark).select("batch_id").distinct().count() == 2
 
 
-def test_snapshot_table_keeps_two_versions(spark):
-    t = SnapshotTable(work_dir(spark, "test-snapshot"), ["hour"])
-    for batch in range(4):
-        t.merge(spark.createDataFrame([(str(batch), 1)], "hour string, orders long"), batch)
-    assert partition_values(spark, t.path, "version") == [2, 3]
-    assert as_set(t.read(spark), "hour") == {("0",), ("1",), ("2",), ("3",)}
+def test_resume_job_starts_at_saved_positions_and_counts_saved_batches(spark):
+    src = tempfile.mkdtemp(prefix="src-")
+    write_batches(spark, src, golden_frames(spark))  # offsets 0 to 4 and 100 on
+    starts = spark.createDataFrame([("recharge-notify", 0, 2), ("recharge-notify", 7, None)], "topic string, part_no int, start_offset long")
+    out = work_dir(spark, "test-resume")
+    job = J.recharge_resume_job(from_positions(read_topic_files(spark, src), starts), out, trigger=J.AVAILABLE_NOW)
+    job.await_all()
+    kept = job.stores["hourly"]
+    everything = as_set(kept.hourly(spark), "hour", "orders")
+    assert everything == {("2019082810", 3), ("2019082811", 1), ("2019082900", 1)}
+    last = len(BATCH1) + 1
+    assert as_set(job.stores["positions"].read(spark), "group_id", "part_no", "next_offset") == {("recharge-monitor", 0, 100 + last)}
+    # A batch that stopped before its positions were saved isn't counted; its replay is.
+    rows = spark.createDataFrame([("2019082810", 9, Decimal(1))], J.HOURLY_SCHEMA)
+    kept.report.write(rows, 2)
+    assert as_set(kept.hourly(spark), "hour", "orders") == everything
+    assert starting_offsets(starts) == '{"recharge-notify": {"0": 2, "7": -2}}'
 
 
 def test_jobs_publish_to_the_callers_writer(spark):
