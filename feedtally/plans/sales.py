@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtally.operators import ipranges as I
+from feedtally.operators import networks as N
 from feedtally.operators import orders as O
-from feedtally.session import LoadedOnce
+from feedtally.session import LoadedOnce, checkpoint_root
 from feedtally.sources.tables import read_feed, read_table, table_path
 
 
@@ -102,3 +103,10 @@ def unmatched_ip_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 def distinct_order_ips_daily_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct buyer addresses per order day."""
     return O.distinct_order_ips_daily_approx(O.order_fact_rows(_feed(spark, tables_dir), with_day=True))
+
+
+def sales_by_network(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The province ranges as the fewest address prefixes, each with its orders and sales."""
+    checkpoint_root(spark)
+    networks = N.networks_of(I.ip_range_table(_lines(spark, tables_dir))).checkpoint()
+    return N.sales_by_network(O.order_facts(_feed(spark, tables_dir)), networks)

@@ -31,7 +31,7 @@ WITH feed AS (
 )
 """
 
-_NORMALIZED_DAY = r"""
+NORMALIZED_DAY = r"""
 CASE WHEN regexp_matches(date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( |$)') THEN
   CAST(try_strptime(regexp_extract(date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( |$)', 1) || '-'
        || lpad(regexp_extract(date, '^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})( |$)', 2), 2, '0') || '-'
@@ -47,8 +47,8 @@ TOPUP_FACTS_SQL = TOPUP_FACTS_CTE + """
 SELECT topic, part_no, record_offset, phone, money, day, month FROM f
 """
 
-TOPUP_NORMALIZED_DAY_SQL = TOPUP_FACTS_CTE + """
-SELECT topic, part_no, record_offset, date AS raw_date, """ + _NORMALIZED_DAY + """ AS day
+TOPUPNORMALIZED_DAY_SQL = TOPUP_FACTS_CTE + """
+SELECT topic, part_no, record_offset, date AS raw_date, """ + NORMALIZED_DAY + """ AS day
 FROM fields WHERE ok AND date IS NOT NULL
 """
 
@@ -57,7 +57,7 @@ SELECT day, CAST(sum(money) AS DECIMAL(38,2)) AS amount FROM f GROUP BY day
 """
 
 TOPUP_DAILY_NORMALIZED_TOTAL_SQL = TOPUP_FACTS_CTE + """
-SELECT """ + _NORMALIZED_DAY + """ AS day, count(*) AS topups,
+SELECT """ + NORMALIZED_DAY + """ AS day, count(*) AS topups,
        CAST(sum(money) AS DECIMAL(38,2)) AS amount
 FROM f GROUP BY 1
 """

@@ -139,6 +139,41 @@ def jdbc_replace_batch(df: DataFrame, url: str, table: str, batch_id: int,
         .write.jdbc(url, table, mode="append", properties=properties)
 
 
+def in_one_transaction(connection, statements: list[str]) -> None:
+    """Run ``statements`` over a JDBC connection; all take effect, or none does."""
+    connection.setAutoCommit(False)
+    try:
+        for text in statements:
+            statement = connection.createStatement()
+            statement.executeUpdate(text)
+            statement.close()
+        connection.commit()
+    except Exception:
+        connection.rollback()
+        raise
+
+
+def jdbc_replace_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
+    """Replace the rows of a JDBC table by ``df``, so that an export can be repeated.
+
+    All tasks fill a staging table first. Its rows then take the place of the old ones in
+    one transaction, so readers see the old rows or the new ones, never a part.
+    """
+    properties, staging = dict(properties or {}), f"{table}_staging"
+    df.write.jdbc(url, staging, mode="overwrite", properties=properties)
+    df.limit(0).write.jdbc(url, table, mode="append", properties=properties)  # creates the table if there is none
+    jvm = df.sparkSession.sparkContext._jvm
+    settings = jvm.java.util.Properties()
+    for key, value in properties.items():
+        settings.setProperty(key, value)
+    connection = jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        columns = ", ".join(df.columns)
+        in_one_transaction(connection, [f"DELETE FROM {table}", f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}"])
+    finally:
+        connection.close()
+
+
 def export_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None) -> None:
     """Append a batch result to a JDBC table."""
     df.write.jdbc(url, table, mode="append", properties=dict(properties or {}))
