@@ -41,6 +41,23 @@ def sized_for_join(df: DataFrame, rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
 
 
+#: A key is heavy if it has more than one in so many rows, so there are fewer heavy keys than that.
+HEAVY_SHARE = 10_000
+
+
+def join_by_weight(rows: DataFrame, table: DataFrame, keys: list[str], weight: str, total: int) -> DataFrame:
+    """Inner join of ``rows`` with ``table``, which has one row for each key, however unevenly ``rows`` are spread.
+
+    ``weight`` is the column of ``table`` that says how many of the ``total`` rows have the
+    key. Heavy keys are fewer than ``HEAVY_SHARE``, so their part of ``table`` is broadcast
+    and their rows stay where they are; the others are shuffled. Both sides are read twice.
+    """
+    heavy = F.col(weight) * HEAVY_SHARE > total
+    few = F.broadcast(table.where(heavy))
+    rest = rows.join(F.broadcast(table.where(heavy).select(*keys)), keys, "left_anti")
+    return rows.join(few, keys).unionByName(rest.join(table.where(~heavy), keys))
+
+
 def text_hash(text: str = "text") -> Column:
     """64-bit hash of a text; null counts as an empty text."""
     return F.xxhash64(F.coalesce(F.col(text), F.lit("")))
