@@ -71,7 +71,8 @@ class ByteTokenizer:
         with open(f"{path}.tiktoken", "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
         self.path, self.whole = path, None
-        ids = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+        self.encoding = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+        ids = self.encoding.encode_ordinary
         self.ids, self.words = ids, Known(lambda word: ByteTokenizer._packed(ids(" " + word)))
 
     @staticmethod
