@@ -40,16 +40,17 @@ def cut(n: int, capacity: int) -> list[tuple[int, int]]:
 def pieces(docs: DataFrame, tokenizer: str, end_id: int = 2, capacity: int = 1024) -> DataFrame:
     """The pieces of every document: piece, start, length and the CRC-32 of its ids."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, end = byte_tokenizer(tokenizer).encode, np.array([end_id], "<u4").tobytes()
+        known, end = byte_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encode(text.as_py() or "") + end
+                ids = known.encode(text.as_py() or "") + end
                 rows += [(doc_id, i, start, n, zlib.crc32(memoryview(ids)[4 * start:4 * (start + n)]))
                          for i, (start, n) in enumerate(cut(len(ids) // 4, capacity))]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 zip(*rows) if rows else [[]] * 5, (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()))],
                 names=["doc_id", "piece", "start", "length", "ids_crc32"])
+        known.words.clear()  # the Python worker stays, so it should be small
 
     small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, PIECES)

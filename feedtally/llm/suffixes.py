@@ -35,21 +35,28 @@ from pyspark.sql import functions as F
 from feedtally.llm.common import corpus_table, row_id, sized_for_join, small_batches, stored
 from feedtally.llm.spans import without
 
-SEED = 16  # bytes
-SEGMENTS_PER_SHARD = 5_000
-SHARD_BYTES = 1 << 20
+SEGMENTS_PER_SHARD = 1_000
+SHARD_BYTES = 1 << 18
+
+
+def seed_size(length: int) -> int:
+    """Bytes of a seed in strings of ``length``: up to a third of them, since long seeds seldom repeat by chance."""
+    return 8 << max(0, (length // 24).bit_length() - 1)
 
 
 def segments(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(first start, number of starts, seed hash) of each segment of a text of at least ``length`` bytes."""
-    n = len(data) - SEED + 1
+    size = seed_size(length)
+    n = len(data) - size + 1
     padded = np.concatenate((data, np.zeros(8, np.uint8)))
     words = np.lib.stride_tricks.as_strided(padded, (len(data) + 1, 8), (1, 1)).copy().view("<u8").ravel()
-    seeds = words[:n] * np.uint64(0x9E3779B97F4A7C15) ^ (words[8:n + 8] + np.uint64(0x632BE59BD9B4E019)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    seeds ^= seeds >> np.uint64(31)
-    seeds *= np.uint64(0xD6E8FEB86659FD93)
-    seeds ^= seeds >> np.uint64(32)
-    width = length - SEED + 1
+    seeds, known = words, 8
+    while known < size:  # each hash takes in the one of the bytes after it
+        seeds = (seeds[:-known] ^ (seeds[known:] + np.uint64(0x632BE59BD9B4E019))) * np.uint64(0xD6E8FEB86659FD93)
+        seeds ^= seeds >> np.uint64(32)
+        known *= 2
+    seeds = seeds[:n]
+    width = length - size + 1
     keys = (seeds & np.uint64(0xFFFFFFFF00000000)) | np.arange(n, dtype=np.uint64)
     blocks = np.full(-(-n // width) * width, np.iinfo(np.uint64).max)
     blocks[:n] = keys
@@ -235,18 +242,18 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """row ids and the list of spans (start, end) that repeat, for each row with any."""
     seeds = text_segments(docs, length, contents=True).groupBy("seed").agg(
         F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("equal")).where("n > 1")
-    seeds = stored(seeds.select("seed", "equal", F.ceil(F.col("n") / SEGMENTS_PER_SHARD).cast("int").alias("shards")))
-    live = stored(text_segments(docs, length, contents=False).join(sized_for_join(seeds), "seed")
+    seeds = seeds.select("seed", "equal", F.ceil(F.col("n") / SEGMENTS_PER_SHARD).cast("int").alias("shards"))
+    live = stored(text_segments(docs, length, contents=False).join(seeds, "seed")
                   .groupBy("row_doc", "row_text", "at", "starts", "seed", "content", "shards", "equal").agg(F.count("*").alias("copies")))
     # One segment of each content is searched, however many copies there are; if possible from a row that is there once.
     place = F.struct((F.col("copies") > 1).alias("again"), "row_doc", "row_text", "at", "starts")
     kinds = stored(live.where("not equal").groupBy("seed", "content", "shards").agg(F.min(place).alias("one"), (F.sum("copies") > 1).alias("copied")))
-    copied = live.where("not equal").join(sized_for_join(kinds.where("copied").select("seed", "content")), ["seed", "content"], "left_semi")
+    copied = live.where("not equal").join(kinds.where("copied").select("seed", "content"), ["seed", "content"], "left_semi")
     asked = kinds.select("one.*", "seed", "shards", "copied")
-    once, again = (sized_for_join(asked.where(kind).drop("again")) for kind in ("not again", "again"))
-    texts = docs.select(*row_id(), F.col("text").cast("binary").alias("text"))
+    once, again = (asked.where(kind).drop("again") for kind in ("not again", "again"))
+    texts = docs.where(F.octet_length("text") >= length).select(*row_id(), F.col("text").cast("binary").alias("text"))
     row = ["row_doc", "row_text"]
-    repeated_rows = texts.join(again, row, "left_semi").dropDuplicates(row)
+    repeated_rows = texts.join(sized_for_join(again), row, "left_semi").dropDuplicates(row)
     pieces = texts.join(once, row).unionByName(repeated_rows.join(again, row)).withColumn(
         "segment", F.expr(f"substring(text, at + 1, starts + {length - 1})")).withColumn(
         "shard", F.pmod(F.xxhash64("segment"), "shards"))

@@ -53,11 +53,10 @@ class Known(dict):
 class ByteTokenizer:
     """Ids of a byte-level BPE vocabulary as little-endian 32-bit bytes.
 
-    ``path`` names the vocabulary without its ending: the .json file of the
-    tokenizers library and the same vocabulary as ranks in a .tiktoken file. Ids
-    equal those of the tokenizers library. Words are looked up one by one, since
-    a split never falls inside ' word'; a text with a special token's string in
-    it goes to that library as a whole.
+    ``path`` names the vocabulary's .tiktoken file without its ending. Ids equal those
+    that the tokenizers library gives for the same vocabulary, special token included.
+    Words are looked up one by one, since a split never falls inside ' word'; a text with
+    the special token's string in it is encoded as a whole.
     """
 
     SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,8 +69,7 @@ class ByteTokenizer:
 
         with open(f"{path}.tiktoken", "rb") as file:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
-        self.path, self.whole = path, None
-        self.encoding = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("ranks", pat_str=self.SPLIT, mergeable_ranks=ranks, special_tokens={self.SPECIAL: len(ranks)})
         ids = self.encoding.encode_ordinary
         self.ids, self.words = ids, Known(lambda word: ByteTokenizer._packed(ids(" " + word)))
 
@@ -81,11 +79,7 @@ class ByteTokenizer:
 
     def encode(self, text: str) -> bytes:
         if self.SPECIAL in text:
-            if self.whole is None:
-                from tokenizers import Tokenizer
-
-                self.whole = Tokenizer.from_file(f"{self.path}.json")
-            return self._packed(self.whole.encode(text, add_special_tokens=False).ids)
+            return self._packed(self.encoding.encode(text, allowed_special="all"))
         if self.RUNS.search(text):
             return self._packed(self.ids(text))
         first, *words = text.split(" ")

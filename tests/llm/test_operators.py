@@ -349,3 +349,24 @@ def test_empty_tables(spark, docs):
                    simhash.near_groups(none.select("doc_id", docs.doc_id.alias("fingerprint"))), tokens.count_tokens(none, model),
                    chunking.without_copies(none)):
         assert result.count() == 0
+
+
+@pytest.mark.parametrize("bucket_bytes", [8 << 20, 300])
+def test_later_chunks_match_brute_force(spark, docs, monkeypatch, bucket_bytes):
+    """Also when chunks are spread over many buckets and batches, and with a chunk that nearly all texts hold."""
+    import numpy as np
+
+    monkeypatch.setattr(chunking, "BUCKET_BYTES", bucket_bytes)
+    more = docs.select("doc_id", "text").unionByName(spark.createDataFrame(
+        [(1000 + i, "a very common line of text that all hold\n" * 2 + " ".join(words(random.Random(i), 30))) for i in range(50)], "doc_id long, text string"))
+    seen, expected = set(), {}
+    keys = {tuple(r) for r in more.select(*chunking.row_id(), "text").collect()}
+    for doc, text_hash, text in sorted(keys, key=lambda k: k[:2]):
+        data = (text or "").encode()
+        cuts = [0, *chunking.borders(np.frombuffer(data, np.uint8))] if data else []
+        for a, b in itertools.pairwise(cuts):
+            if data[a:b] in seen:
+                expected.setdefault((doc, text_hash), set()).add((a, b))
+            seen.add(data[a:b])
+    got = {(r.row_doc, r.row_text): {tuple(s) for s in r.spans} for r in chunking.later_copies(more.repartition(7)).collect()}
+    assert got == expected
