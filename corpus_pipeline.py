@@ -21,11 +21,14 @@ from feedtally.session import work_dir
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules."""
+    """Documents that pass the quality rules. Each text is measured once."""
     measured = quality.measure(docs)
-    small = stored(measured.withColumn("row", F.struct("row.doc_id")))
-    cutoffs = quality.fit_cutoffs(small, corpus_table(spark, tables_dir, "labels"))
-    return quality.judge(measured, cutoffs).where("kept").select("row.*")
+    row_doc, row_text = row_id_of_row()
+    small = stored(measured.withColumn("row", F.struct(row_doc.alias("row_doc"), row_text.alias("row_text"), "row.doc_id", "row.lang")))
+    judged = quality.judge(small, quality.fit_cutoffs(small, corpus_table(spark, tables_dir, "labels")))
+    rejected = stored(judged.where("not kept").select("row.row_doc", "row.row_text", F.struct("row.lang").alias("row_lang")).distinct())
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), *row_id(), F.struct("lang").alias("row_lang"))
+    return rows.join(sized_for_join(rejected), ["row_doc", "row_text", "row_lang"], "left_anti").select("row.*")
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
