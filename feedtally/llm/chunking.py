@@ -110,7 +110,7 @@ def chunks(docs: DataFrame, buckets: int) -> DataFrame:
 
 
 def compared(parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
-    """Spans of all but the first place of each digest of a bucket, for each text."""
+    """All but the first place of each digest of a bucket: row ids and span."""
     ids, places, digests, isnew, at = [], [], [], [], 0
     for texts, hashes, own in parts:
         own_ids, own, hashes = np.frombuffer(texts, "<i8").reshape(2, -1), np.frombuffer(own, PLACE).copy(), np.frombuffer(hashes, "<u8")
@@ -126,12 +126,8 @@ def compared(parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
     same = (rank[fresh["row"][order]] == rank[fresh["row"][first]]) & (fresh["start"][order] == fresh["start"][first])
     later = order[~same]
     copies = np.concatenate([fresh[later], place[~new]])
-    copies = copies[np.argsort(copies["row"], kind="stable")]
-    cuts = np.flatnonzero(np.diff(copies["row"], prepend=-1))
     spans = (copies["start"].astype(np.int64) << 32) | (copies["start"].astype(np.int64) + copies["size"])
-    own = copies["row"][cuts]
-    return pa.RecordBatch.from_arrays([pa.array(docs[own]), pa.array(texts[own]), pa.ListArray.from_arrays(
-        pa.array(np.append(cuts, len(copies)).astype(np.int32)), pa.array(spans))], names=["row_doc", "row_text", "spans"])
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in (docs[copies["row"]], texts[copies["row"]], spans)], names=["row_doc", "row_text", "span"])
 
 
 def later_copies(docs: DataFrame) -> DataFrame:
@@ -150,9 +146,9 @@ def later_copies(docs: DataFrame) -> DataFrame:
 
     size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     packed = chunks(docs, 1 + size // BUCKET_BYTES).repartition("bucket").sortWithinPartitions("bucket")
-    copies = packed.mapInArrow(run, "row_doc long, row_text long, spans array<long>")
+    copies = packed.mapInArrow(run, "row_doc long, row_text long, span long")
     span = lambda x: F.struct(F.shiftright(x, 32).cast("int").alias("start"), x.bitwiseAND(F.lit((1 << 32) - 1)).cast("int").alias("end"))
-    return copies.groupBy("row_doc", "row_text").agg(F.flatten(F.collect_list("spans")).alias("spans")) \
+    return copies.groupBy("row_doc", "row_text").agg(F.collect_list("span").alias("spans")) \
         .withColumn("spans", F.transform("spans", span))
 
 

@@ -43,19 +43,22 @@ def sized_for_join(df: DataFrame, rows: int | None = None) -> DataFrame:
 
 #: A key is heavy if it has more than one in so many rows, so there are fewer heavy keys than that.
 HEAVY_SHARE = 10_000
+#: Tasks over which the rows of a heavy key are dealt.
+SALTS = 64
 
 
 def join_by_weight(rows: DataFrame, table: DataFrame, keys: list[str], weight: str, total: int) -> DataFrame:
     """Inner join of ``rows`` with ``table``, which has one row for each key, however unevenly ``rows`` are spread.
 
-    ``weight`` is the column of ``table`` that says how many of the ``total`` rows have the
-    key. Heavy keys are fewer than ``HEAVY_SHARE``, so their part of ``table`` is broadcast
-    and their rows stay where they are; the others are shuffled. Both sides are read twice.
+    ``weight`` is the column of ``table`` (stored, since it is read twice) that says how many
+    of the ``total`` rows have the key. Heavy keys are fewer than ``HEAVY_SHARE``, so they can
+    be broadcast to mark their rows, which are then dealt over ``SALTS`` copies of the key.
     """
     heavy = F.col(weight) * HEAVY_SHARE > total
-    few = F.broadcast(table.where(heavy))
-    rest = rows.join(F.broadcast(table.where(heavy).select(*keys)), keys, "left_anti")
-    return rows.join(few, keys).unionByName(rest.join(table.where(~heavy), keys))
+    marked = rows.join(F.broadcast(table.where(heavy).select(*keys, F.lit(True).alias("_heavy"))), keys, "left")
+    salt = F.when(F.col("_heavy"), F.pmod(F.xxhash64(*rows.columns), F.lit(SALTS)).cast("int")).otherwise(F.lit(0))
+    copies = F.when(heavy, F.sequence(F.lit(0), F.lit(SALTS - 1))).otherwise(F.array(F.lit(0)))
+    return marked.withColumn("_salt", salt).drop("_heavy").join(table.withColumn("_salt", F.explode(copies)), [*keys, "_salt"]).drop("_salt")
 
 
 def text_hash(text: str = "text") -> Column:

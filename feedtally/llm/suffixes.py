@@ -32,10 +32,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table, row_id, sized_for_join, small_batches, stored
+from feedtally.llm.common import corpus_table, join_by_weight, row_id, sized_for_join, small_batches, stored
 from feedtally.llm.spans import without
 
-SEGMENTS_PER_SHARD = 1_000
+SEGMENTS_PER_SHARD = 5_000
 SHARD_BYTES = 1 << 18
 
 
@@ -242,8 +242,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """row ids and the list of spans (start, end) that repeat, for each row with any."""
     seeds = text_segments(docs, length, contents=True).groupBy("seed").agg(
         F.count("*").alias("n"), (F.min("content") == F.max("content")).alias("equal")).where("n > 1")
-    seeds = seeds.select("seed", "equal", F.ceil(F.col("n") / SEGMENTS_PER_SHARD).cast("int").alias("shards"))
-    live = stored(text_segments(docs, length, contents=False).join(seeds, "seed")
+    seeds = stored(seeds.select("seed", "equal", "n", F.ceil(F.col("n") / SEGMENTS_PER_SHARD).cast("int").alias("shards")))
+    total = seeds.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    live = stored(join_by_weight(text_segments(docs, length, contents=False), seeds, ["seed"], "n", total)
                   .groupBy("row_doc", "row_text", "at", "starts", "seed", "content", "shards", "equal").agg(F.count("*").alias("copies")))
     # One segment of each content is searched, however many copies there are; if possible from a row that is there once.
     place = F.struct((F.col("copies") > 1).alias("again"), "row_doc", "row_text", "at", "starts")
