@@ -62,7 +62,7 @@ class Aligner:
         tokens = self.model.encode(text)
         if b"".join([self.pieces[t] for t in tokens]) != (" " + text).encode():
             return 0, 0, 0, "", b""
-        a, b = self.bytes.encode_to_numpy(" " + text).astype(np.int64), np.array(tokens)
+        a, b = self.bytes.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64), np.array(tokens)
         a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
         at = np.searchsorted(b_ends, a_ends)
         linked = b_ends[at] == a_ends
