@@ -161,9 +161,10 @@ def examples_from(pieces: list[str], count: int = EXAMPLES, seed: int = 5) -> li
 def trained_on(docs: DataFrame) -> Tagger:
     """The tagger, trained on pieces of texts that a hash picks."""
     start = F.pmod(F.xxhash64("text"), F.length("text")).cast("int") + 1
-    pieces = docs.where("text <> ''").select(F.substring("text", start, F.lit(2 * WINDOW)).alias("piece")) \
-        .orderBy(F.xxhash64("piece"), "piece").limit(TRAINING_TEXTS)
-    return train(examples_from([r["piece"] for r in pieces.collect()] or [" "]), KINDS)
+    pieces = docs.where("text <> ''").select(F.substring("text", start, F.lit(2 * WINDOW)).alias("piece"))
+    hashed = F.xxhash64("piece")  # one piece of each hash bucket, so no task and not the driver gets more than that
+    picked = pieces.groupBy(F.pmod(hashed, F.lit(TRAINING_TEXTS))).agg(F.min(F.struct(hashed, "piece"))["piece"].alias("piece"))
+    return train(examples_from(sorted(r["piece"] for r in picked.collect()) or [" "]), KINDS)
 
 
 def find_personal_data(docs: DataFrame, tagger: Tagger) -> DataFrame:
