@@ -18,6 +18,7 @@ from feedtally.plans.recharge import load_dictionary
 from feedtally.plans.sales import load_index
 from feedtally.session import work_dir
 from feedtally.sources.tables import read_feed, read_table
+from feedtally.streaming import alarms as A
 from feedtally.streaming import jobs as J
 from feedtally.streaming.sources import from_positions, read_table_stream
 
@@ -248,3 +249,19 @@ def publish_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = work_dir(spark, "publish-lines") + "/chat-lines"
     publish_lines(read_table(spark, tables_dir, "chat_lines"), "chat-lines", folder=folder)
     return spark.read.parquet(folder).select("topic", "value")
+
+
+def recharge_live_alarm_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live job: an alarm for each time that a payment channel kept failing, and when it was cleared.
+
+    The files of a stored table are in no order of time, so they are taken in together.
+    The job is then started again with a clock that has moved on, which clears what is open.
+    """
+    out_dir = work_dir(spark, "recharge-alarms")
+    clock = f"{out_dir}/clock"
+    end = read_feed(spark, tables_dir, "recharge_feed").agg((F.max("record_ts") + F.expr("INTERVAL 1 DAY")).alias("record_ts"))
+    for times in (end.limit(0), end.where("record_ts IS NOT NULL")):
+        A.tell_time(times, clock)
+        job = _run(A.recharge_alarm_job(read_table_stream(spark, tables_dir, "recharge_feed", None), A.read_clock(spark, clock),
+                                        out_dir, trigger=J.AVAILABLE_NOW))
+    return job.stores["alarms"].read(spark)

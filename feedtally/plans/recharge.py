@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtally.operators import recharge as R
 from feedtally.operators import lookups as L
 from feedtally.operators.lookups import CheckedLookup
+from feedtally.operators.forecast import volume_forecast
 from feedtally.operators.outages import channel_outages
+from feedtally.operators.recovery import recharge_recovery as recovery
 from feedtally.session import LoadedOnce
 from feedtally.sources.tables import read_feed, read_table, table_path
 
@@ -168,3 +170,15 @@ def recharge_channel_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Outages of payment channels: runs of at least five failed recharges without a success."""
     feed = read_feed(spark, tables_dir, "recharge_feed")
     return channel_outages(R.fact_rows(feed, None, ["requestId", "channelCode"], extra_fields=["channelCode"]))
+
+
+def recharge_recovery(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed recharges that the same phone made good within a day, and lost customers, per day and channel."""
+    feed = read_feed(spark, tables_dir, "recharge_feed")
+    return recovery(R.fact_rows(feed, None, ["requestId", "phoneno", "channelCode"], extra_fields=["phoneno", "channelCode"]))
+
+
+def recharge_volume_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Forecast attempts per channel and hour of the latest week, beside those that came."""
+    feed = read_feed(spark, tables_dir, "recharge_feed")
+    return volume_forecast(R.fact_rows(feed, None, ["record_ts", "channelCode"], extra_fields=["channelCode"]))

@@ -22,6 +22,7 @@ WITH feed AS (
     CASE WHEN ok THEN json_extract_string(value, '$.requestId') END AS requestId,
     CASE WHEN ok THEN json_extract_string(value, '$.receiveNotifyTime') END AS receiveNotifyTime,
     CASE WHEN ok THEN json_extract_string(value, '$.channelCode') END AS channelCode,
+    CASE WHEN ok THEN json_extract_string(value, '$.phoneno') END AS phoneno,
     CASE WHEN ok THEN json_extract_string(value, '$.retMsg') END AS retMsg
   FROM dec
 ), cls AS (
@@ -40,7 +41,7 @@ WITH feed AS (
   SELECT DISTINCT code, province FROM province_codes
 ), facts AS (
   SELECT c.topic, c.part_no, c.record_offset, c.record_ts, c.requestId, c.receiveNotifyTime,
-         c.provinceCode, c.channelCode, c.retMsg,
+         c.provinceCode, c.channelCode, c.phoneno, c.retMsg,
          substr(c.requestId, 1, 8) AS day, substr(c.requestId, 1, 10) AS hour,
          coalesce(d.province, '无') AS province,
          CASE WHEN c.bussinessRst = '0000' THEN CAST(trim(c.chargefee) AS DECIMAL(18,2))
@@ -221,3 +222,14 @@ RECHARGE_CHANNEL_OUTAGES_SQL = RECHARGE_FACTS_CTE.replace("LEFT JOIN dict d ON d
 SELECT channelCode, min(requestId) AS first_request, max(requestId) AS last_request, count(*) AS failures
 FROM runs WHERE success = 0 GROUP BY channelCode, run HAVING count(*) >= 5
 """
+
+RECHARGE_RECOVERY_SQL = RECHARGE_FACTS_CTE.replace("LEFT JOIN dict d ON d.code = c.provinceCode", "LEFT JOIN dict d ON false") + """
+, t AS (SELECT * FROM f WHERE request_ms IS NOT NULL AND phoneno IS NOT NULL),
+r AS (
+  SELECT day, channelCode, phoneno, EXISTS (
+    SELECT 1 FROM t s WHERE s.success = 1 AND s.phoneno = t.phoneno AND s.request_ms BETWEEN t.request_ms AND t.request_ms + 86400000) AS recovered
+  FROM t WHERE success = 0)
+SELECT day, channelCode, count(*) AS failures, count(*) FILTER (WHERE recovered) AS recovered,
+       count(DISTINCT phoneno) FILTER (WHERE NOT recovered) AS lost_phones
+FROM r GROUP BY day, channelCode
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtally.operators import orders as O
+from feedtally.operators import settlement as S
 from feedtally.operators import warehouse as W
 from feedtally.plans.recharge import facts as recharge_facts
 from feedtally.plans.sales import load_index
@@ -58,3 +59,10 @@ def export_region_mart(spark: SparkSession, tables_dir: str, target: str, jdbc_u
 def region_mart_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Batch job: recharges and order sales side by side for each day and province, exported."""
     return export_region_mart(spark, tables_dir, work_dir(spark, "region-mart"))
+
+
+def channel_settlement_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batch job: every successful request paid once, settled per day of arrival and payment channel."""
+    target = work_dir(spark, "channel-settlement")
+    S.settle(read_feed(spark, tables_dir, "recharge_feed"), target)
+    return S.settlement_report(spark, target)

@@ -26,3 +26,12 @@ FROM (
     SELECT f.day, coalesce(r.province, '查找失败'), 0, 0, 1, money FROM f LEFT JOIN ranges r ON f.ip_num BETWEEN r.lo AND r.hi))
 GROUP BY day, province
 """
+
+CHANNEL_SETTLEMENT_JOB_SQL = f"""{_WITHOUT_DICTIONARY}
+, s AS (
+  SELECT *, CAST(timezone('UTC', record_ts) AS DATE) AS booked_day FROM f WHERE success = 1
+  QUALIFY row_number() OVER (PARTITION BY requestId ORDER BY record_ts, topic, part_no, record_offset) = 1)
+SELECT booked_day, channelCode, count(*) AS recharges, CAST(sum(amount) AS DECIMAL(38,2)) AS fees,
+       count(*) FILTER (WHERE day <> strftime(booked_day, '%Y%m%d')) AS other_day
+FROM s GROUP BY booked_day, channelCode
+"""
