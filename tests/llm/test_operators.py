@@ -288,11 +288,35 @@ def test_token_counts(spark, docs, monkeypatch):
     got = tokens.count_tokens(docs, model, 30).collect()
     expected = [(i or -1, len(t.encode()), len(library.encode(t)), len(library.encode(t)) > 30) for i, t in rows_of(docs)]
     assert sorted((r.doc_id or -1, *r[1:]) for r in got) == sorted(expected)
-    counter = tokens.CountingTransducer(model)
-    for size in (1, 2, 3, 7, 50):
-        monkeypatch.setattr(tokens, "CHUNK", size)
-        for _, text in rows_of(docs):
-            assert counter.count(text) == len(library.encode(text))
+    monkeypatch.setattr(tokens, "CHUNK", 7)
+    monkeypatch.setattr(tokens, "NEIGHBOURS", 16)
+    by_chunks = tokens.count_tokens(docs.union(docs), model, 30).collect()
+    assert sorted((r.doc_id or -1, *r[1:]) for r in by_chunks) == sorted(expected * 2)
+
+
+@pytest.mark.parametrize("size", [1, 2, 3, 7, 50])
+def test_state_maps_compose_in_any_grouping(docs, size):
+    counter = tokens.CountingTransducer(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    for _, text in rows_of(docs):
+        text = " " + text
+        maps = [counter.state_map(text[at:at + size]) for at in range(0, len(text), size)]
+        while len(maps) > 1:
+            maps = [counter.compose(*pair) if len(pair) > 1 else pair[0] for pair in (maps[at:at + 2] for at in range(0, len(maps), 2))]
+        assert counter.total(maps[0]) == counter.total(counter.state_map(text))
+
+
+def test_transducer_counts_like_the_library(monkeypatch):
+    """Runs of one character, mixed scripts and cut words, also while the table of states starts anew."""
+    import sentencepiece
+
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    library, counter = sentencepiece.SentencePieceProcessor(model_file=model), tokens.CountingTransducer(model)
+    monkeypatch.setattr(tokens, "STATES", 500)
+    source, alphabet = random.Random(5), "aeinorstth   ,.-=0012\n\t\0<>/éß漢字かЖд😀▁"
+    texts = [char * n for char in " a-=0.\n" for n in range(1, 70)]
+    texts += ["".join(source.choices(alphabet, k=source.randint(1, 60))) for _ in range(2000)]
+    for text in texts:
+        assert counter.total(counter.state_map(" " + text.replace("▁", " "))) == len(library.encode(text)), repr(text)
 
 
 def test_archives_round_trip(spark):
