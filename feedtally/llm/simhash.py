@@ -6,6 +6,7 @@ into 2 segments of 32 bits: in one of them such a pair differs in at most one
 bit. Every segment is indexed 32 times, each time with another bit left out, so
 the pair shares an index key. Rows of a key meet by an equality shuffle and are
 verified. Only distinct fingerprints are indexed, so copies cost nothing more.
+Keys that many fingerprints share are split over tasks.
 Within a key, rows of many near copies are linked by a search that leaves out
 what it has reached, instead of listing all pairs; each pair counts only under
 the first key that it shares. The links' connected components are the groups.
@@ -23,13 +24,13 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedtally.llm.common import corpus_table, small_batches, stored
+from feedtally.llm.common import corpus_table, sized_for_join, small_batches, stored
 from feedtally.llm.components import smallest_reachable
 
-#: Fingerprints of one key that are compared with all others of it; more are first split by the other segment's bytes.
+#: Fingerprints of one key that are compared with all others of it; keys with more are split by the other segment's bytes.
 COMPARED = 4096
 
 
@@ -103,18 +104,52 @@ def reached(left: np.ndarray, segment: int, bit: int, radius: int) -> list[tuple
     return found
 
 
+def crowded(fingerprints: DataFrame) -> DataFrame:
+    """segment, value and, as bits of ``split``, the places that may be left out of it only in parts.
+
+    A key holds the fingerprints of two segment values that differ in the bit left out. If it has more
+    than ``COMPARED``, one of the two has over half as many, so counting values finds every large key.
+    """
+    values = fingerprints.select(F.posexplode(F.array(*segments())).alias("segment", "value"))
+    large = values.groupBy("segment", "value").agg(F.count("*").alias("n")).where(F.col("n") * 2 > COMPARED)
+    both = F.expr("transform(sequence(-1, 31), i -> struct(if(i < 0, value, value ^ (1L << i)) as value, if(i < 0, 4294967295L, 1L << i) as split))")
+    return large.select("segment", F.explode(both).alias("near")).groupBy("segment", "near.value").agg(F.bit_or("near.split").alias("split"))
+
+
+def segments() -> list[Column]:
+    """The lower and the upper half of a fingerprint."""
+    return [F.expr("fingerprint & 4294967295L"), F.expr("shiftrightunsigned(fingerprint, 32)")]
+
+
+def keyed(fingerprints: DataFrame) -> DataFrame:
+    """Each fingerprint with its index keys: the left out bit's number (of 64) above the rest of its segment.
+
+    At most 3 bits differ, so one of the other segment's 4 bytes is equal. Large keys are therefore split
+    into one for each of these bytes and its value, which go to different tasks.
+    """
+    large, (low, high) = stored(crowded(fingerprints)), segments()
+    few = sized_for_join(large)
+    rows = fingerprints.select("fingerprint", low.alias("low"), high.alias("high"))
+    for number, name in enumerate(("low", "high")):
+        rows = rows.join(few.where(F.col("segment") == number).select(F.col("value").alias(name), F.col("split").alias(f"{name}_split")), name, "left")
+    key = "(cast(i as long) << 32) | (if(i < 32, low, high) & ~(1L << (i % 32)))"
+    parts = "if((shiftright(coalesce(if(i < 32, low_split, high_split), 0L), i % 32) & 1) = 1, sequence(0, 3), array(-1))"
+    part = "if(b < 0, 0L, 1 + 256L * b + (shiftright(if(i < 32, high, low), 8 * b) & 255)) << 38"
+    keys = F.expr(f"if(low_split is null and high_split is null, transform(sequence(0, 63), i -> {key}), "
+                  f"flatten(transform(sequence(0, 63), i -> transform({parts}, b -> ({part}) | {key}))))")
+    return rows.select("fingerprint", F.explode(keys).alias("key"))
+
+
 def linked(fingerprints: DataFrame, radius: int = 3) -> DataFrame:
-    """Links (a, b) between distinct ``fingerprint`` values that differ in at most ``radius`` (3 or less) bits."""
-    key = F.expr("transform(sequence(0, 63), i -> (cast(i as long) << 32) | ("
-                 "(if(i < 32, fingerprint, shiftrightunsigned(fingerprint, 32)) & 4294967295L) & ~(1L << (i % 32))))")
-    keys = fingerprints.select("fingerprint", F.explode(key).alias("key")).repartition("key").sortWithinPartitions("key", "fingerprint")
+    """Links (a, b) between distinct ``fingerprint`` values (stored) that differ in at most ``radius`` (3 or less) bits."""
+    keys = keyed(fingerprints).repartition("key").sortWithinPartitions("key", "fingerprint")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def verified(keys: np.ndarray, prints: np.ndarray) -> pa.RecordBatch:
             cuts = np.concatenate(([0], np.flatnonzero(np.diff(keys)) + 1, [len(keys)]))
             sizes, found = np.diff(cuts), []
             for at in np.flatnonzero(sizes > 1):
-                name = int(keys[cuts[at]]) >> 32
+                name = int(keys[cuts[at]]) >> 32 & 63
                 found += links(prints[cuts[at]:cuts[at + 1]], name // 32, name % 32, radius)
             pairs = np.array(found, np.uint64).reshape(-1, 2).view(np.int64)
             return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])

@@ -260,6 +260,22 @@ def test_near_duplicates(spark, docs, monkeypatch):
             assert r.component_id == first.get(group[r.fingerprint % 2**64])
 
 
+def test_large_keys_are_split_and_lose_no_link(spark, monkeypatch):
+    """600 fingerprints with one lower half, and some next to them."""
+    monkeypatch.setattr(simhash, "COMPARED", 100)
+    rng, half = random.Random(8), 0x9ABCDEF0
+    found = {rng.getrandbits(32) << 32 | half for _ in range(600)}
+    for one in sorted(found)[:200]:
+        found.add(one ^ sum(1 << bit for bit in rng.sample(range(64), rng.randint(1, 3))))
+    frame = spark.createDataFrame([(f - (f >> 63 << 64),) for f in found], "fingerprint long").checkpoint()
+    assert simhash.keyed(frame).groupBy("key").count().agg({"count": "max"}).first()[0] < 50
+    linked = {frozenset((r.a % 2**64, r.b % 2**64)) for r in simhash.linked(frame).collect()}
+    near = {frozenset(pair) for pair in itertools.combinations(found, 2) if (pair[0] ^ pair[1]).bit_count() <= 3}
+    assert linked <= near
+    joined = {r.node % 2**64: r.root for r in components.smallest_reachable(simhash.linked(frame)).collect()}
+    assert all(joined[a] == joined[b] for a, b in near)
+
+
 def near_prints() -> list[int]:
     """Chains and clouds of fingerprints that differ in a few bits."""
     rng, found = random.Random(3), []
