@@ -21,6 +21,7 @@ counted each; an empty table gives no rows. Only ``doc_id`` and ``text`` are rea
 from __future__ import annotations
 
 import base64
+import gc
 import math
 import os
 import re
@@ -119,6 +120,8 @@ class State(dict):
     the number of tokens up to it, compared with those up to the end. The last entry is the end.
     """
 
+    __slots__ = ("machine", "splits")
+
     def __init__(self, machine: PieceTransducer, splits: tuple[tuple[str, str | None, int], ...]):
         super().__init__()
         self.machine, self.splits = machine, splits
@@ -140,10 +143,14 @@ class PieceTransducer:
         self.scores = scores
         self.unfinished = {piece[:end] for piece in scores for end in range(1, len(piece))}
         self.inner = {piece[at:at + 2] for piece in scores for at in range(len(piece) - 1)}
-        self.stays = Known(lambda pair: self.merged(pair[0] + pair[1]) == [part for part in pair if part])
+        self.whole = {piece for piece in scores if self.merged(piece) == [piece]}
+        self.stays = Known(lambda pair: self.merged(pair[0] + pair[1]) == [*pair])
+        self.states = {}
         self.restart()
 
     def restart(self) -> None:
+        for state in self.states.values():
+            state.clear()  # states lead to each other, so they would stay in memory
         self.states = {}
         self.first = State(self, (("", None, 0),))
 
@@ -167,7 +174,7 @@ class PieceTransducer:
             text = since + char
             if not since and before and before[-1] + char not in self.inner:
                 before = None
-            if token is None and text in self.scores and self.stays[before or "", text]:
+            if token is None and text in self.whole and (before is None or self.stays[before, text]):
                 token, grown = text, count + 1
             if text in self.unfinished:
                 kept.append((text, before, count))
@@ -270,7 +277,11 @@ def whole_texts(texts: DataFrame, model: str) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = counting_transducer(model)
         for batch in batches:
-            counts = pa.array([counter.total(counter.state_map(chunk.as_py())) for chunk in batch.column(2)], pa.int64())
+            gc.disable()  # it would search all states again and again, a third of the time
+            try:
+                counts = pa.array([counter.total(counter.state_map(chunk.as_py())) for chunk in batch.column(2)], pa.int64())
+            finally:
+                gc.enable()
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), counts], names=["doc_id", "n_bytes", "n_tokens"])
 
     return texts.mapInArrow(run, "doc_id long, n_bytes long, n_tokens long")
