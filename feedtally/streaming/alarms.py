@@ -126,7 +126,7 @@ def recharge_alarm_job(stream: DataFrame, clock: DataFrame, out_dir: str, min_or
         ChannelAlarms(), "channelCode string, raised_ms long, cleared_ms long, failures long", "Append", "EventTime")
     rows = alarms.select("channelCode", F.timestamp_millis("raised_ms").alias("raised_at"), F.timestamp_millis("cleared_ms").alias("cleared_at"), "failures")
     store = CounterStore(f"{out_dir}/alarms", ["channelCode", "raised_at"], ("cleared_at", "failures"), ALARMS_SCHEMA)
-    q = start(rows.writeStream.outputMode("append").foreachBatch(store.write), f"{out_dir}/checkpoint", trigger)
+    q = start(stream.sparkSession, rows.writeStream.outputMode("append").foreachBatch(store.write), f"{out_dir}/checkpoint", trigger)
     return RunningJob([q], {"alarms": store})
 
 

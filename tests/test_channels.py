@@ -14,9 +14,10 @@ from feedtally.operators import recharge as R
 from feedtally.operators import settlement as S
 from feedtally.operators.forecast import volume_forecast
 from feedtally.operators.recovery import recharge_recovery
+from feedtally.plans.jobs import recharge_live_alarm_job
 from feedtally.plans.recharge import recharge_volume_forecast
 from feedtally.schemas import FEED_SCHEMA
-from feedtally.session import work_dir
+from feedtally.session import settings, work_dir
 from feedtally.streaming import alarms as A
 from feedtally.streaming.jobs import AVAILABLE_NOW
 from feedtally.streaming.sources import read_topic_files
@@ -102,6 +103,17 @@ def test_alarm_clears_by_time_alone():
     assert A.follow(alarm, [(5 * ten, True, 2)], 5 * ten)[1] == [(ten, 4 * ten, 4), (5 * ten, None, 2)]
 
 
+def test_alarms_run_whatever_the_session_keeps_state_in(spark, tmp_path):
+    key = "spark.sql.streaming.stateStore.providerClass"
+    in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    rows = [(DAY + i * dt.timedelta(seconds=1), notification("a", DAY, ok=False, number=i)) for i in range(12)]
+    records(spark, rows).write.parquet(f"{tmp_path}/recharge_feed.parquet")
+    with settings(spark, {key: in_memory}):
+        alarms = recharge_live_alarm_job(spark, str(tmp_path)).select("channelCode", "failures", "cleared_at").collect()
+        assert spark.conf.get(key) == in_memory
+    assert [(r["channelCode"], r["failures"], r["cleared_at"] is None) for r in alarms] == [("a", 12, False)]
+
+
 # -------------------------------------------------------------------- recoveries
 
 def test_recoveries_equal_plain_version(spark):
