@@ -15,7 +15,7 @@ from feedtally.operators.lookups import province_dictionary
 from feedtally.session import work_dir
 from feedtally.streaming import jobs as J
 from feedtally.streaming.sinks import BatchTable, CounterStore
-from feedtally.streaming.sources import from_positions, read_table_stream, read_topic_files, starting_offsets
+from feedtally.streaming.sources import REPLAY_BATCHES, from_positions, read_table_stream, read_topic_files, starting_offsets
 from tests.helpers import as_set, feed, lines, provinces
 from tests.test_recharge_golden import BATCH0, BATCH1
 
@@ -130,6 +130,16 @@ def test_table_folder_is_read_in_several_batches(spark):
     assert job.stores["report"].read(spark).select("batch_id").distinct().count() == 2
 
 
+def test_batches_of_a_stored_table_do_not_grow_in_number_with_its_files(spark, tmp_path):
+    values = [f'{{"n":"{i}"}}' for i in range(30)]
+    feed(spark, "recharge-notify", values).repartition(10).write.parquet(f"{tmp_path}/recharge_feed.parquet")
+    job = J.topic_tap_job(read_table_stream(spark, str(tmp_path), "recharge_feed"), work_dir(spark, "test-tap"), trigger=J.AVAILABLE_NOW)
+    job.await_all()
+    kept = job.stores["records"].read(spark)
+    assert 1 < kept.select("batch_id").distinct().count() <= REPLAY_BATCHES
+    assert sorted(r["value"] for r in kept.collect()) == sorted(values)
+
+
 def test_resume_job_starts_at_saved_positions_and_counts_saved_batches(spark):
     src = tempfile.mkdtemp(prefix="src-")
     write_batches(spark, src, golden_frames(spark))  # offsets 0 to 4 and 100 on
