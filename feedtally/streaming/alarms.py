@@ -7,9 +7,11 @@ holds only the open alarm. A timer clears it when the channel sends nothing more
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.stateful_processor import ExpiredTimerInfo, StatefulProcessor, StatefulProcessorHandle, TimerValues
@@ -26,6 +28,10 @@ CALM_MS = CALM_INTERVALS * INTERVAL_MINUTES * 60_000
 ALARMS_SCHEMA = "channelCode string, raised_at timestamp, cleared_at timestamp, failures bigint"
 CLOCK_SCHEMA = "record_ts timestamp"
 
+# Spark also starts the processor in a worker of its own beside the driver, which does not
+# see packages that only the driver's program has on its path. So its code goes along with it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 @dataclass
 class Alarm:

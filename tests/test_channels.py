@@ -4,11 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 import random
+import subprocess
+import sys
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
+from pyspark import cloudpickle
 
 from feedtally.operators import recharge as R
 from feedtally.operators import settlement as S
@@ -103,6 +107,14 @@ def test_alarm_clears_by_time_alone():
     assert A.follow(alarm, [(5 * ten, True, 2)], 5 * ten)[1] == [(ten, 4 * ten, 4), (5 * ten, None, 2)]
 
 
+def test_alarm_code_runs_where_the_package_is_not_installed(tmp_path):
+    (tmp_path / "processor").write_bytes(cloudpickle.dumps(A.ChannelAlarms()))
+    code = "import pickle; p = pickle.load(open('processor', 'rb')); print(p._go_on.__func__.__globals__['follow'](None, [(600000, True, 4)], 0)[1])"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    found = subprocess.run([sys.executable, "-P", "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True)
+    assert found.stdout == "[(600000, None, 4)]\n", found.stderr
+
+
 def test_alarms_run_whatever_the_session_keeps_state_in(spark, tmp_path):
     key = "spark.sql.streaming.stateStore.providerClass"
     in_memory = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
