@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedtally.operators import recharge as R
 from feedtally.operators.lookups import province_dictionary
-from feedtally.session import work_dir
+from feedtally.session import settings, work_dir
 from feedtally.streaming import jobs as J
 from feedtally.streaming.sinks import BatchTable, CounterStore
 from feedtally.streaming.sources import REPLAY_BATCHES, from_positions, read_table_stream, read_topic_files, starting_offsets
@@ -334,3 +334,15 @@ def test_fan_out_stores_sum_to_batch_reports(spark):
     assert as_set(failures) == as_set(R.recharge_failures(facts))
     assert job.stores["province_success"].read(spark).select("batch_id").distinct().count() == 2
     assert as_set(job.stores["rejects"].read(spark), "record_offset", "reason") == {(4, "unparsable")}
+
+
+def test_state_has_few_partitions_whatever_the_shuffles_have(spark):
+    src = tempfile.mkdtemp(prefix="src-")
+    write_batches(spark, src, golden_frames(spark)[:1])
+    for shuffles, expected in ((500, J.MIN_STATE_PARTITIONS), (3, 3)):
+        with settings(spark, {"spark.sql.shuffle.partitions": str(shuffles)}):
+            job = J.recharge_hourly_upsert_job(read_topic_files(spark, src), dictionary(spark), work_dir(spark, "test-partitions"), J.AVAILABLE_NOW)
+            job.await_all()
+            assert spark.conf.get("spark.sql.shuffle.partitions") == str(shuffles)
+        operators = job.queries[0].lastProgress.stateOperators
+        assert [o.numShufflePartitions for o in operators] == [expected] * 2
