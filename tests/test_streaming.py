@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from feedtally.operators import recharge as R
 from feedtally.operators.lookups import province_dictionary
-from feedtally.session import settings, work_dir
+from feedtally.session import STATE_SETTINGS, settings, work_dir
 from feedtally.streaming import jobs as J
 from feedtally.streaming.sinks import BatchTable, CounterStore
 from feedtally.streaming.sources import REPLAY_BATCHES, from_positions, read_table_stream, read_topic_files, starting_offsets
@@ -346,3 +346,9 @@ def test_state_has_few_partitions_whatever_the_shuffles_have(spark):
             assert spark.conf.get("spark.sql.shuffle.partitions") == str(shuffles)
         operators = job.queries[0].lastProgress.stateOperators
         assert [o.numShufflePartitions for o in operators] == [expected] * 2
+
+
+def test_write_buffers_of_idle_state_fit_into_the_shared_memory():
+    """The publishing job has six queries that remember records; write buffers have half of Spark's 500 MB."""
+    size = int(STATE_SETTINGS.get("spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", 64))
+    assert 6 * J.MIN_STATE_PARTITIONS * size <= 250
