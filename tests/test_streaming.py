@@ -352,3 +352,12 @@ def test_write_buffers_of_idle_state_fit_into_the_shared_memory():
     """The publishing job has six queries that remember records; write buffers have half of Spark's 500 MB."""
     size = int(STATE_SETTINGS.get("spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB", 64))
     assert 6 * J.MIN_STATE_PARTITIONS * size <= 250
+
+
+def test_state_looks_up_each_record_once(spark):
+    folder = work_dir(spark, "test-lookups")
+    feed(spark, "t", ["a", "b", "c"]).coalesce(1).write.parquet(folder)
+    query = J.start(spark, read_topic_files(spark, folder).writeStream.format("noop"), work_dir(spark, "test-lookups"), J.AVAILABLE_NOW)
+    query.awaitTermination()
+    lookups = [dict(p["stateOperators"][0]["customMetrics"])["rocksdbGetCount"] for p in query.recentProgress if p["numInputRows"]]
+    assert lookups == [3]
