@@ -35,11 +35,26 @@ def test_field_profile(spark):
     assert seen == {(1,)}
 
 
-def test_field_profile_parses_each_value_once(spark, capsys):
-    def parsers(df):
+@pytest.fixture
+def parsers(capsys):
+    """Counts the parsers in a frame's optimized plan."""
+    def count(df):
         df.explain("extended")
         return capsys.readouterr().out.split("== Optimized Logical Plan ==")[1].split("== Physical Plan ==")[0].count("from_json")
 
+    return count
+
+
+def test_fields_are_filtered_without_parsing_again(spark, parsers):
+    stored = work_dir(spark, "test-decode")
+    feed(spark, "t", ['{"a":"1"}', '{"a":"2"}', "{}", None]).write.parquet(stored)
+    decoded = decode_json(spark.read.parquet(stored), ["a"])
+    picked = decoded.where("ok AND a = '1'").select(F.concat("a", "a").alias("twice"))
+    assert parsers(picked) == parsers(decoded)
+    assert as_set(picked, "twice") == {("11",)}
+
+
+def test_field_profile_parses_each_value_once(spark, parsers):
     stored = work_dir(spark, "test-profile")
     feed(spark, "t", ['{"a":"1"}', "{}", None]).write.parquet(stored)
     records = spark.read.parquet(stored)
